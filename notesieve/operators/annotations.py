@@ -1,0 +1,89 @@
+"""Notes annotated with their sentences and matches, and what can be derived from those alone.
+
+Once annotations are stored, mentions, contexts of any width and instances follow without running a
+rule or a sentence model again. Mention and context rows may be filtered or corrected in between.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from notesieve.functions.sentences import Splitter, plain_sentences
+from notesieve.lexicon import Lexicon
+from notesieve.operators.documents import clean_sentences, distinct_documents, possible_matches, with_sentences
+from notesieve.operators.instances import NEAREST_SENTENCES, ContextShape, instance_id
+
+
+def annotate(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = plain_sentences) -> DataFrame:
+    """One row per note, with its ``sentences`` and ``matches`` in reading order; either may be empty."""
+    documents = with_sentences(distinct_documents(notes.select("doc_id", "text")), splitter)
+    return documents.withColumn("matches", _in_reading_order(lexicon.find_in_sentences()))
+
+
+def match_sentences(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = plain_sentences) -> DataFrame:
+    """The mentions of all notes, without splitting or shuffling the notes that have none."""
+    documents = with_sentences(possible_matches(notes.select("doc_id", "text"), lexicon), splitter)
+    return _mentions(documents, lexicon.find_in_sentences()).distinct()
+
+
+def project_mentions(annotated: DataFrame) -> DataFrame:
+    """One row per match. ``term`` has no outer spaces, while the span still includes them."""
+    return _mentions(annotated, F.array_compact("matches"))
+
+
+def mention_context(annotated: DataFrame, shape: ContextShape = NEAREST_SENTENCES) -> DataFrame:
+    """One row per matching sentence and each sentence of its context."""
+    windows = F.transform(
+        F.array_distinct("matches.sent_num"),
+        lambda number: F.struct(
+            number.alias("matched_sent"), shape.around(F.col("sentences"), number).alias("context")
+        ),
+    )
+    rows = annotated.select("doc_id", F.inline(windows)).select("doc_id", "matched_sent", F.inline("context"))
+    return clean_sentences(rows).select("doc_id", "matched_sent", "sent_num", F.col("text").alias("sentence"))
+
+
+def dedupe_context(context: DataFrame) -> DataFrame:
+    """Key context rows by ``instance_id`` and keep each sentence of an instance once.
+
+    Annotations that were stored by several runs or lexicons list the same sentence repeatedly.
+    """
+    return context.select(instance_id("matched_sent"), "doc_id", "matched_sent", "sent_num", "sentence").distinct()
+
+
+def order_context(context: DataFrame) -> DataFrame:
+    """Number the keyed context rows of each instance from 1, as ``reading_order``."""
+    by_sentence = Window.partitionBy("instance_id").orderBy("sent_num")
+    return context.withColumn("reading_order", F.row_number().over(by_sentence))
+
+
+def instance_text(context: DataFrame) -> DataFrame:
+    """Join the keyed context rows of each instance, of which there are a few, into its ``text``."""
+    sentences = F.sort_array(F.collect_list(F.struct("sent_num", "sentence")))["sentence"]
+    return context.groupBy("instance_id").agg(F.array_join(sentences, " ").alias("text"))
+
+
+def instance_spans(mentions: DataFrame) -> DataFrame:
+    """The smallest ``(span_start, span_end)`` among each instance's mentions."""
+    firsts = mentions.groupBy("doc_id", "sent_num").agg(F.min(F.struct("span_start", "span_end")).alias("span"))
+    return firsts.select(instance_id(), "doc_id", "sent_num", "span.*")
+
+
+def instance_terms(mentions: DataFrame) -> DataFrame:
+    """The distinct terms of each instance's one sentence, sorted and joined by spaces."""
+    terms = F.array_join(F.sort_array(F.collect_set("term")), " ")
+    return mentions.groupBy(instance_id()).agg(terms.alias("term"))
+
+
+def _mentions(documents: DataFrame, matches: Column) -> DataFrame:
+    rows = documents.select("doc_id", F.inline(matches))
+    return rows.withColumn("term", F.trim("matched_text")).drop("matched_text")
+
+
+def _in_reading_order(matches: Column) -> Column:
+    def keyed(match: Column) -> Column:
+        key = [match[name].alias(name) for name in ("span_start", "span_end", "rule_id")]
+        return F.struct(*key, match.alias("match"))
+
+    return F.sort_array(F.transform(matches, keyed))["match"]
