@@ -22,24 +22,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def running_totals(numbers: Column) -> Column:
-    """Inclusive prefix sums of an integer array.
-
-    Each pass adds the element twice as far back as the last, so a long note costs n log n steps
-    where appending to an accumulator would cost n squared.
-    """
-
-    def add_earlier(totals: Column, distance: Column) -> Column:
-        return F.transform(totals, lambda total, i: total + F.coalesce(F.get(totals, i - distance), F.lit(0)))
-
-    def scan(values: Column) -> Column:
-        last_pass = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")
-        distances = F.transform(F.sequence(F.lit(0), last_pass), lambda k: F.pow(F.lit(2), k).cast("int"))
-        return F.aggregate(distances, values, add_earlier)
-
-    return let(numbers, scan)
-
-
 def ratio(numerator: Column | str, denominator: Column | str, undefined: float | None = None) -> Column:
     """Divide, giving ``undefined`` when the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(undefined))

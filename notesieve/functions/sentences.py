@@ -1,23 +1,17 @@
-"""Sentence splitters.
-
-A splitter maps a column of lower-cased text to an array of ``struct<start, end, text>`` in reading
-order. Every operator that needs sentences takes one as a parameter.
-"""
+"""Sentence splitters. Every operator that needs sentences takes one as a parameter."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from notesieve.functions.expressions import let
 from notesieve.functions.patterns import WORD_START
-from notesieve.functions.text import fence_matches, fenced_spans
-
-Splitter = Callable[[Column], Column]
-
-SENTENCE_PATTERN = r"[^.!?\s][^.!?\n]*[.!?]*"
+from notesieve.functions.text import ASCII_WHITE_SPACE, running_lengths
 
 # Abbreviations whose periods do not end a sentence.
 CLINICAL_ABBREVIATIONS = ("dr.", "pt.", "vs.", "approx.", "e.g.", "y.o.", "b.i.d.", "t.i.d.", "p.r.n.")
@@ -26,31 +20,55 @@ CLINICAL_ABBREVIATIONS = ("dr.", "pt.", "vs.", "approx.", "e.g.", "y.o.", "b.i.d
 _PROTECTED_PERIOD = "P"
 
 
-def plain_sentences(text: Column, pattern: str = SENTENCE_PATTERN) -> Column:
-    """Take each match of ``pattern`` as a sentence: by default up to ``.``, ``!``, ``?`` or a line feed."""
-    return fenced_spans(fence_matches(text, pattern))
+@dataclass(frozen=True)
+class Splitter:
+    """A way to find the sentences of lower-cased text.
+
+    ``cut`` divides a text into consecutive pieces, each a run of ``gap`` characters followed by one
+    sentence. Since nothing between sentences is lost, the pieces' lengths add up to their positions.
+    """
+
+    cut: Callable[[Column], Column]
+    gap: str
+
+    def sentence_of(self, piece: Column | str) -> Column:
+        """A piece without its gap."""
+        return F.ltrim(piece, F.lit(self.gap))
+
+    def sentences(self, text: Column) -> Column:
+        """The text's sentences as ``struct<sent_num, sent_begin, sent_end, text>``; empty for null text."""
+
+        def numbered(pieces: Column) -> Column:
+            def sentence(stop: Column, i: Column) -> Column:
+                own = self.sentence_of(pieces[i])
+                return F.struct(i.alias("sent_num"), *sentence_bounds(own, stop), own.alias("text"))
 
+            return F.transform(running_lengths(pieces), sentence)
 
-def clinical_sentences(text: Column, abbreviations: Sequence[str] = CLINICAL_ABBREVIATIONS) -> Column:
-    """Split like :func:`plain_sentences`, but not inside decimals or at the periods of abbreviations."""
-    masked = F.regexp_replace(text, _protected_period(abbreviations), _PROTECTED_PERIOD)
-    return F.transform(
-        plain_sentences(masked),
-        lambda span: span.withField("text", F.replace(span["text"], F.lit(_PROTECTED_PERIOD), F.lit("."))),
-    )
+        return let(self.cut(F.coalesce(text, F.lit(""))), numbered)
 
 
-def numbered_sentences(text: Column, splitter: Splitter = plain_sentences) -> Column:
-    """The text's sentences as ``struct<sent_num, sent_begin, sent_end, text>``; empty for null text."""
-    return F.transform(
-        splitter(F.coalesce(text, F.lit(""))),
-        lambda span, i: F.struct(
-            i.alias("sent_num"),
-            span["start"].alias("sent_begin"),
-            span["end"].alias("sent_end"),
-            span["text"].alias("text"),
-        ),
-    )
+def sentence_bounds(sentence: Column, stop: Column) -> tuple[Column, Column]:
+    """``sent_begin`` and ``sent_end`` of a sentence that ends just before position ``stop``."""
+    return (stop - F.length(sentence)).alias("sent_begin"), (stop - 1).alias("sent_end")
+
+
+def plain_splitter(terminators: str = ".!?") -> Splitter:
+    """End a sentence after each run of ``terminators``, and at each line feed."""
+    ends = re.escape(terminators)
+    piece = rf"\G[{ends}\s]*+[^{ends}\n]+[{ends}]*"
+    return Splitter(lambda text: F.regexp_extract_all(text, F.lit(piece), 0), ASCII_WHITE_SPACE + terminators)
+
+
+def clinical_splitter(abbreviations: Sequence[str] = CLINICAL_ABBREVIATIONS) -> Splitter:
+    """Like :func:`plain_splitter`, but not inside decimals or at the periods of abbreviations."""
+    plain, protected = plain_splitter(), _protected_period(abbreviations)
+
+    def cut(text: Column) -> Column:
+        pieces = plain.cut(F.regexp_replace(text, protected, _PROTECTED_PERIOD))
+        return F.transform(pieces, lambda piece: F.replace(piece, F.lit(_PROTECTED_PERIOD), F.lit(".")))
+
+    return Splitter(cut, plain.gap)
 
 
 def _protected_period(abbreviations: Sequence[str]) -> str:
@@ -61,3 +79,7 @@ def _protected_period(abbreviations: Sequence[str]) -> str:
             head, tail = abbreviation[: period.end()], abbreviation[period.end() :]
             surroundings.append(f"(?<={WORD_START}{re.escape(head)})(?={re.escape(tail)})")
     return rf"\.(?:{'|'.join(surroundings)})"
+
+
+PLAIN = plain_splitter()
+CLINICAL = clinical_splitter()

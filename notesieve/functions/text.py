@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notesieve.functions.expressions import let, running_totals
+from notesieve.functions.expressions import let
 
 WORD_CHARACTER = r"[\p{L}\p{N}]"
 SEPARATOR = r"[^\p{L}\p{N}]"
@@ -47,28 +47,30 @@ def delete_carriage_returns(text: Column | str) -> Column:
     return F.replace(text, F.lit("\r"), F.lit(""))
 
 
-def fence_matches(text: Column, pattern: str) -> Column:
-    """Put a fence on both sides of every match, for :func:`fenced_spans` to locate."""
-    return F.regexp_replace(text, pattern, FENCED_MATCH)
+def running_lengths(pieces: Column) -> Column:
+    """For each string of an array, the total length of the array up to and including it.
+
+    Each pass adds the total twice as far back as the last, so a long note costs n log n steps where
+    appending to an accumulator would cost n squared.
+    """
+
+    def add_earlier(totals: Column, distance: Column) -> Column:
+        return F.transform(totals, lambda total, i: total + F.coalesce(F.get(totals, i - distance), F.lit(0)))
+
+    powers_of_two = F.expr(f"array({', '.join(str(1 << exponent) for exponent in range(31))})")
+    n_passes = F.ceil(F.log2(F.size(pieces) + 1)).cast("int")
+    return F.aggregate(F.slice(powers_of_two, 1, n_passes), F.transform(pieces, F.length), add_earlier)
 
 
 def fenced_spans(fenced: Column) -> Column:
-    """List the non-empty fenced stretches as ``struct<start, end, text>``.
+    """List the non-empty stretches between pairs of fences as ``struct<start, end, text>``.
 
     Spark has no function for the position of every match. Splitting at the fences gives gaps and
     matches in turn, and their lengths add up to the positions in the unfenced text.
     """
 
-    def locate(pieces: Column) -> Column:
-        def match(i: Column) -> Column:
-            return pieces[i * 2 + 1]
-
-        def span(stop: Column, i: Column) -> Column:
-            text = match(i)
-            return F.struct((stop - F.length(text)).alias("start"), (stop - 1).alias("end"), text.alias("text"))
-
-        one_per_match = F.array_repeat(F.lit(0), F.shiftright(F.size(pieces), 1))
-        strides = F.transform(one_per_match, lambda _, i: F.length(pieces[i * 2]) + F.length(match(i)))
-        return F.transform(running_totals(strides), span)
+    def span(piece: Column, stop: Column) -> Column:
+        return F.struct((stop - F.length(piece)).alias("start"), (stop - 1).alias("end"), piece.alias("text"))
 
-    return F.filter(let(F.split(fenced, FENCE), locate), lambda span: span["text"] != "")
+    spans = let(F.split(fenced, FENCE), lambda pieces: F.zip_with(pieces, running_lengths(pieces), span))
+    return F.filter(spans, lambda stretch, i: (i % 2 == 1) & (stretch["text"] != ""))

@@ -64,20 +64,18 @@ class Lexicon:
         """The ids of the rules that match."""
         return _matching_ids(self._patterns, text)
 
-    def find(self, text: str = "text") -> Column:
-        """Every match, as ``struct<rule_id, category, span_start, span_end, matched_text>``."""
-        return _located(F.expr(self._fenced_by_rule(text)), F.lit(0))
+    def find(self, text: str = "text", offset: Column | int = 0) -> Column:
+        """Every match, as ``struct<rule_id, category, span_start, span_end, matched_text>``.
 
-    def matching_sentences(self, sentences: str = "sentences") -> Column:
-        """The elements of an array of numbered sentences within which some rule matches."""
-        return F.expr(self._matching_sentences(sentences))
+        ``offset`` is the position of the text's first character.
+        """
+        return _located(F.expr(self._fenced_by_rule(text)), offset)
 
     def find_in_sentences(self, sentences: str = "sentences") -> Column:
         """Like :meth:`find` on each sentence, with its ``sent_num`` and positions in the whole note."""
-        fenced = F.expr(
-            f"transform({self._matching_sentences(sentences)},"
-            f" s -> struct(s AS sentence, {self._fenced_by_rule('s.text')} AS by_rule))"
-        )
+        suspects = f"filter({sentences}, s -> {any_pattern(self._patterns.values(), 's.text', exact=False)})"
+        by_rule = self._fenced_by_rule("s.text")
+        fenced = F.expr(f"transform({suspects}, s -> struct(s AS sentence, {by_rule} AS by_rule))")
 
         def matches_within(item: Column) -> Column:
             sentence = item["sentence"]
@@ -85,9 +83,6 @@ class Lexicon:
 
         return F.flatten(F.transform(fenced, matches_within))
 
-    def _matching_sentences(self, sentences: str) -> str:
-        return f"filter({sentences}, s -> {any_pattern(self._patterns.values(), 's.text')})"
-
     def _fenced_by_rule(self, text: str) -> str:
         """SQL for a copy of the text with its matches fenced off, for each rule whose guard it passes."""
         copies = []
@@ -134,7 +129,7 @@ def _values_where(cases: Iterable[tuple[str, str]], element_type: str) -> str:
     return f"array_compact(CAST(array({values}) AS array<{element_type}>))"
 
 
-def _located(fenced_by_rule: Column, offset: Column, *leading: Column) -> Column:
+def _located(fenced_by_rule: Column, offset: Column | int, *leading: Column) -> Column:
     """Read the matches out of each rule's fenced text, with positions moved by ``offset``."""
 
     def matches_of(rule: Column) -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from notesieve.classes import CLASSES
 from notesieve.functions.scores import default_activation, named_activation
 from notesieve.functions.sentences import Splitter
-from notesieve.functions.text import fence_matches, fenced_spans
+from notesieve.functions.text import ASCII_WHITE_SPACE
 from notesieve.models import onnx_batches
+from notesieve.operators.documents import carried_columns
 from notesieve.sources import files
 from notesieve.sources.scratch import new_folder
 
@@ -105,7 +106,7 @@ class TransformerModel:
 
     def _apply(self, function: Callable[[str], Column], contexts: DataFrame) -> DataFrame:
         """Replace ``text`` with the function's fields. Contexts are small but slow, so every core gets some."""
-        keys = [name for name in contexts.columns if name != "text"]
+        keys = carried_columns(contexts)
         spread = contexts.repartition(self._spark.sparkContext.defaultParallelism)
         return spread.select(*keys, function("text").alias("_output")).select(*keys, "_output.*")
 
@@ -134,11 +135,11 @@ def model_splitter(spark: SparkSession, path: str, threshold: float = 0.5, candi
             texts = [text or "" for text in batch.to_pylist()]
             yield pa.array(onnx_batches.mark_sentence_ends(session, texts, candidates, threshold, end), batch.type)
 
-    def split(text: Column) -> Column:
-        fenced = fence_matches(with_ends(text), rf"[^\s{end}](?:[^{end}]*[^\s{end}])?")
-        return fenced_spans(F.replace(fenced, F.lit(end), F.lit("")))
+    def cut(text: Column) -> Column:
+        pieces = F.regexp_extract_all(with_ends(text), F.lit(rf"\G[\s{end}]*+[^{end}]*[^\s{end}]"), 0)
+        return F.transform(pieces, lambda piece: F.replace(piece, F.lit(end), F.lit("")))
 
-    return split
+    return Splitter(cut, ASCII_WHITE_SPACE)
 
 
 def ship_model(

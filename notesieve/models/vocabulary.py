@@ -15,6 +15,7 @@ from notesieve.classes import CLASSES
 from notesieve.functions.expressions import once
 from notesieve.functions.scores import SOFTMAX
 from notesieve.functions.text import words
+from notesieve.operators.documents import carried_columns
 from notesieve.sources.frames import collect_bounded
 
 START, END, UNKNOWN = "[CLS]", "[SEP]", "[UNK]"
@@ -47,24 +48,24 @@ class VocabularyModel:
 
     def tokenize(self, contexts: DataFrame) -> DataFrame:
         """Replace ``text`` with ``token_ids``, ``n_words``, ``n_unknown`` and ``truncated``."""
-        keys = _keys(contexts)
+        keys = carried_columns(contexts)
         counted = contexts.select(*keys, once(_words()).alias("_words")).withColumn("n_words", F.size("_words"))
         tokens = self._look_up(counted, [*keys, "n_words"], F.col("_words"), "token_id")
         in_order = F.sort_array(F.collect_list(F.struct("_place", "_value")))["_value"]
-        unknown = F.count_if(F.col("_value") == self._unknown.token_id)
+        unknown = F.count_if(F.col("_value") == self._unknown.token_id).cast("int")
         tokenized = tokens.groupBy(*keys, "n_words").agg(in_order.alias("token_ids"), unknown.alias("n_unknown"))
         truncated = (F.col("n_words") > self._max_words).alias("truncated")
         return tokenized.select(*keys, "token_ids", "n_words", "n_unknown", truncated)
 
     def score_contexts(self, contexts: DataFrame) -> DataFrame:
         """Replace ``text`` with ``logits`` in class order."""
-        keys = _keys(contexts)
+        keys = carried_columns(contexts)
         logits = elementwise(F.sum, "_value", len(self.labels))
         return self._look_up(contexts, keys, _words(), "weights").groupBy(keys).agg(logits.alias("logits"))
 
     def encode(self, contexts: DataFrame) -> DataFrame:
         """Replace ``text`` with ``n_tokens`` and the mean of their embeddings, ``features``."""
-        keys = _keys(contexts)
+        keys = carried_columns(contexts)
         return self._look_up(contexts, keys, _words(), "embedding").groupBy(keys).agg(
             F.count("*").cast("int").alias("n_tokens"),
             elementwise(F.avg, "_value", len(self._unknown.embedding)).alias("features"),
@@ -86,7 +87,3 @@ def elementwise(aggregate: Callable[[Column], Column], column: str, length: int)
 
 def _words() -> Column:
     return words(F.lower(F.coalesce("text", F.lit(""))))
-
-
-def _keys(contexts: DataFrame) -> list[str]:
-    return [name for name in contexts.columns if name != "text"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from notesieve.lexicon import Lexicon
 from notesieve.models.features import with_words
+from notesieve.operators.documents import carried_columns
 from notesieve.operators.partitioning import lookup_join, number_rows, stable_partitions, task_count
 from notesieve.sources.frames import small_frame
 from notesieve.sources.scratch import materialize
@@ -73,7 +74,7 @@ class WordVectors:
 
     def encode(self, contexts: DataFrame) -> DataFrame:
         """Replace ``text`` with its number of known words, ``n_tokens``, and their mean vector or zeros."""
-        keys = [name for name in contexts.columns if name != "text"]
+        keys = carried_columns(contexts)
         if self.model is None:
             zeros = F.array_repeat(F.lit(0.0), self.size)
             return contexts.select(*keys, F.lit(0).alias("n_tokens"), zeros.alias("features"))

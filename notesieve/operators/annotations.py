@@ -9,39 +9,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notesieve.functions.sentences import Splitter, plain_sentences
+from notesieve.functions.expressions import once
+from notesieve.functions.sentences import PLAIN, Splitter
 from notesieve.lexicon import Lexicon
-from notesieve.operators.documents import clean_sentences, distinct_documents, possible_matches, with_sentences
-from notesieve.operators.instances import NEAREST_SENTENCES, ContextShape, instance_id
+from notesieve.operators.documents import clean_sentences, distinct_documents
+from notesieve.operators.instances import NEAREST_SENTENCES, ContextShape, instance_id, matching_sentences
 
 
-def annotate(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = plain_sentences) -> DataFrame:
+def annotate(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = PLAIN) -> DataFrame:
     """One row per note, with its ``sentences`` and ``matches`` in reading order; either may be empty."""
-    documents = with_sentences(distinct_documents(notes.select("doc_id", "text")), splitter)
-    return documents.withColumn("matches", _in_reading_order(lexicon.find_in_sentences()))
+    documents = distinct_documents(notes.select("doc_id", "text")).withColumn("suspect", once(lexicon.may_match()))
+    split = documents.withColumn("sentences", once(splitter.sentences(F.col("text"))))
+    matches = F.when(F.col("suspect"), _in_reading_order(lexicon.find_in_sentences())).otherwise(F.array())
+    return split.select("doc_id", "sentences", matches.alias("matches"))
 
 
-def match_sentences(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = plain_sentences) -> DataFrame:
+def match_sentences(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = PLAIN) -> DataFrame:
     """The mentions of all notes, without splitting or shuffling the notes that have none."""
-    documents = with_sentences(possible_matches(notes.select("doc_id", "text"), lexicon), splitter)
-    return _mentions(documents, lexicon.find_in_sentences()).distinct()
+    sentences = matching_sentences(notes.select("doc_id", "text"), lexicon, splitter, positions=True)
+    matches = sentences.select("doc_id", "sent_num", F.inline(lexicon.find(offset=F.col("sent_begin"))))
+    return _with_term(matches).distinct()
 
 
 def project_mentions(annotated: DataFrame) -> DataFrame:
     """One row per match. ``term`` has no outer spaces, while the span still includes them."""
-    return _mentions(annotated, F.array_compact("matches"))
+    return _with_term(annotated.select("doc_id", F.inline_outer("matches")).dropna(subset="rule_id"))
 
 
 def mention_context(annotated: DataFrame, shape: ContextShape = NEAREST_SENTENCES) -> DataFrame:
     """One row per matching sentence and each sentence of its context."""
-    windows = F.transform(
-        F.array_distinct("matches.sent_num"),
-        lambda number: F.struct(
-            number.alias("matched_sent"), shape.around(F.col("sentences"), number).alias("context")
-        ),
-    )
-    rows = annotated.select("doc_id", F.inline(windows)).select("doc_id", "matched_sent", F.inline("context"))
-    return clean_sentences(rows).select("doc_id", "matched_sent", "sent_num", F.col("text").alias("sentence"))
+
+    def context_of(number: Column) -> Column:
+        texts = F.array([F.get("sentences", number + distance)["text"] for distance in shape.distances])
+        return F.struct(number.alias("matched_sent"), texts.alias("context"))
+
+    instances = annotated.select("doc_id", F.inline(F.transform(F.array_distinct("matches.sent_num"), context_of)))
+    rows = instances.select("doc_id", "matched_sent", F.posexplode("context").alias("place", "sentence")).dropna()
+    sent_num = (F.col("matched_sent") + F.col("place") - shape.before).alias("sent_num")
+    return clean_sentences(rows.select("doc_id", "matched_sent", sent_num, "sentence"), "sentence")
 
 
 def dedupe_context(context: DataFrame) -> DataFrame:
@@ -76,9 +81,8 @@ def instance_terms(mentions: DataFrame) -> DataFrame:
     return mentions.groupBy(instance_id()).agg(terms.alias("term"))
 
 
-def _mentions(documents: DataFrame, matches: Column) -> DataFrame:
-    rows = documents.select("doc_id", F.inline(matches))
-    return rows.withColumn("term", F.trim("matched_text")).drop("matched_text")
+def _with_term(matches: DataFrame) -> DataFrame:
+    return matches.withColumn("term", F.trim("matched_text")).drop("matched_text")
 
 
 def _in_reading_order(matches: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from notesieve.classes import IRRELEVANT
 from notesieve.functions.expressions import once, ratio
-from notesieve.functions.sentences import Splitter, plain_sentences
+from notesieve.functions.sentences import PLAIN, Splitter
 from notesieve.functions.text import words
 from notesieve.lexicon import Keywords, Lexicon
 from notesieve.operators.documents import (
@@ -16,6 +16,7 @@ from notesieve.operators.documents import (
     possible_matches,
     prepare_documents,
     regex_filter_documents,
+    sentence_rows,
 )
 from notesieve.operators.examples import has_class
 from notesieve.sources.frames import small_frame
@@ -140,10 +141,9 @@ def rule_label_precision(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
     return _for_every_rule(counts, lexicon).withColumn("relevant_share", ratio(relevant, "n_examples"))
 
 
-def context_word_lift(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = plain_sentences) -> DataFrame:
+def context_word_lift(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = PLAIN) -> DataFrame:
     """How much more often each word stands in a matching sentence than in any sentence."""
-    documents = distinct_documents(notes.select("doc_id", "text"))
-    sentences = documents.select(F.explode(splitter(F.col("text"))["text"]).alias("text"))
+    sentences = sentence_rows(distinct_documents(notes.select("doc_id", "text")), splitter)
     # Every sentence also holds the empty word, whose counts are then the totals.
     occurrences = sentences.withColumn("is_instance", lexicon.matches()).select(
         "is_instance", F.explode(F.array_union(words("text"), F.lit([""]))).alias("word")

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesieve.functions.expressions import once, ratio
-from notesieve.functions.sentences import Splitter, plain_sentences
+from notesieve.functions.sentences import PLAIN, Splitter
 from notesieve.lexicon import Keywords, Lexicon
-from notesieve.operators.documents import prepare_documents, with_sentences
+from notesieve.operators.documents import note_and_sentence_rows, prepare_documents
 
 # A note's depth is the place here of the last step that it survives.
 STEPS = ("all", "keyword", "regex", "instance")
@@ -26,14 +26,14 @@ def with_filter_depth(notes: DataFrame, keywords: Keywords, lexicon: Lexicon) ->
 
 
 def funnel_counts(
-    notes: DataFrame, keywords: Keywords, lexicon: Lexicon, splitter: Splitter = plain_sentences
+    notes: DataFrame, keywords: Keywords, lexicon: Lexicon, splitter: Splitter = PLAIN
 ) -> DataFrame:
     """Notes and patients left after each step, and the share of notes that the step keeps, in one scan."""
     depth = F.col("depth")
     filtered = with_filter_depth(notes.select("doc_id", "patient_id", "text"), keywords, lexicon)
-    split = with_sentences(filtered.withColumn("text", F.when(depth == REGEX, F.col("text"))), splitter)
-    full_depth = F.when(F.size(lexicon.matching_sentences()) > 0, INSTANCE).otherwise(depth)
-    per_note = split.select("doc_id", "patient_id", full_depth.alias("depth")).distinct()
+    parts = note_and_sentence_rows(filtered.withColumn("text", F.when(depth == REGEX, F.col("text"))), splitter)
+    part_depth = F.when((F.col("part") > 0) & lexicon.matches(), INSTANCE).otherwise(depth)
+    per_note = parts.withColumn("depth", part_depth).groupBy("doc_id", "patient_id").agg(F.max(depth).alias("depth"))
     per_patient = per_note.groupBy("patient_id").agg(_survivors(STEPS).alias("n"))
     known = F.col("patient_id").isNotNull()
     totals = per_patient.agg(

@@ -1,23 +1,24 @@
 """Step 3: sentences that mention a term, with the sentences around them.
 
 An instance is a sentence within which some rule matches, however many matches it has. Its context
-is its neighbours and itself, cut short at the ends of the note. All of this is worked out inside the
-note's own row, in time close to linear in its length. Columns of ``notes`` other than ``text``, such
+is its neighbours and itself, cut short at the ends of the note. All of this is worked out where the
+note is scanned, in time close to linear in its length. Columns of ``notes`` other than ``text``, such
 as ``patient_id``, are carried along.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesieve.functions.expressions import once
-from notesieve.functions.sentences import Splitter, plain_sentences
+from notesieve.functions.sentences import PLAIN, Splitter
 from notesieve.functions.text import delete_carriage_returns
 from notesieve.lexicon import Lexicon
-from notesieve.operators.documents import possible_matches, with_sentences
+from notesieve.operators.documents import carried_columns, possible_matches, sentence_rows
 
 
 @dataclass(frozen=True)
@@ -26,16 +27,16 @@ class ContextShape:
 
     before: int = 1
     after: int = 1
-    splitter: Splitter = plain_sentences
+    splitter: Splitter = PLAIN
 
     def __post_init__(self) -> None:
         if self.before < 0 or self.after < 0:
             raise ValueError("a context cannot take a negative number of sentences")
 
-    def around(self, sentences: Column, sent_num: Column) -> Column:
-        """The sentences that form the context of sentence ``sent_num``, in reading order."""
-        first = F.greatest(sent_num - self.before, F.lit(0))
-        return F.slice(sentences, first + 1, sent_num - first + 1 + self.after)
+    @property
+    def distances(self) -> range:
+        """How far each sentence of a context is from the matching one, in reading order."""
+        return range(-self.before, self.after + 1)
 
 
 NEAREST_SENTENCES = ContextShape()
@@ -57,14 +58,15 @@ def instances_of_each_row(
     """:func:`extract_instances` before repeats are removed. It keeps no state, so it suits streams."""
     first = _first_span()
     terms = F.transform("matches.matched_text", lambda match: F.trim(match))
-    return _with_matches(notes, lexicon, shape).select(
-        instance_id("own.sent_num"),
-        *_carried(notes),
-        "own.sent_num",
-        (F.col("own.sent_begin") + first["span_start"]).alias("span_start"),
-        (F.col("own.sent_begin") + first["span_end"]).alias("span_end"),
+    sentences = matching_sentences(notes, lexicon, shape.splitter, positions=True, neighbours=shape.distances)
+    return sentences.withColumn("matches", once(lexicon.find())).select(
+        instance_id(),
+        *carried_columns(notes),
+        "sent_num",
+        (F.col("sent_begin") + first["span_start"]).alias("span_start"),
+        (F.col("sent_begin") + first["span_end"]).alias("span_end"),
         F.array_join(F.sort_array(F.array_distinct(terms)), " ").alias("term"),
-        _joined(F.col("context.text")).alias("text"),
+        _joined("context").alias("text"),
     )
 
 
@@ -77,64 +79,55 @@ def contexts_of_each_row(
     notes: DataFrame, lexicon: Lexicon, shape: ContextShape = NEAREST_SENTENCES
 ) -> DataFrame:
     """:func:`extract_contexts` before repeats are removed. It keeps no state, so it suits streams."""
-    return _matching_sentences(notes, lexicon, shape).select(
-        *_carried(notes), "own.sent_num", _joined(F.col("context.text")).alias("text")
-    )
+    sentences = matching_sentences(notes, lexicon, shape.splitter, neighbours=shape.distances)
+    return sentences.select(*carried_columns(notes), "sent_num", _joined("context").alias("text"))
 
 
 def term_positions(notes: DataFrame, lexicon: Lexicon, shape: ContextShape = NEAREST_SENTENCES) -> DataFrame:
     """:func:`contexts_of_each_row`, plus the ``term_position`` of the first match within ``text``."""
-    earlier = F.filter("context", lambda sentence: sentence["sent_num"] < F.col("own.sent_num"))["text"]
-    lead_in = F.left("own.text", _first_span()["span_start"])
-    return _with_matches(notes, lexicon, shape).select(
-        *_carried(notes),
-        "own.sent_num",
-        _joined(F.col("context.text")).alias("text"),
-        F.length(_joined(F.array_append(earlier, lead_in))).alias("term_position"),
+    sentences = matching_sentences(notes, lexicon, shape.splitter, neighbours=shape.distances)
+    lead_in = F.left("text", F.array_min(lexicon.find()["span_start"]))
+    return sentences.select(
+        *carried_columns(notes),
+        "sent_num",
+        _joined("context").alias("text"),
+        F.length(_joined(F.slice("context", 1, shape.before), lead_in)).alias("term_position"),
     )
 
 
 def context_window(notes: DataFrame, lexicon: Lexicon, shape: ContextShape = NEAREST_SENTENCES) -> DataFrame:
     """One row per instance and sentence of its context, with its ``reading_order`` from 1."""
-    instances = _matching_sentences(notes.select("doc_id", "text"), lexicon, shape)
-    rows = instances.select(
-        "doc_id", F.col("own.sent_num").alias("matched_sent"), F.posexplode("context").alias("place", "member")
+    sentences = matching_sentences(notes.select("doc_id", "text"), lexicon, shape.splitter, neighbours=shape.distances)
+    rows = sentences.select(
+        "doc_id", F.col("sent_num").alias("matched_sent"), F.posexplode_outer("context").alias("place", "sentence")
     )
-    return rows.select(
+    first = F.col("matched_sent") - shape.before
+    sent_num = first + F.col("place")
+    members = rows.where(F.col("sentence").isNotNull()).select(
         instance_id("matched_sent"),
         "doc_id",
         "matched_sent",
-        "member.sent_num",
-        (F.col("place") + 1).alias("reading_order"),
-        delete_carriage_returns("member.text").alias("sentence"),
-    ).distinct()
-
-
-def _matching_sentences(notes: DataFrame, lexicon: Lexicon, shape: ContextShape) -> DataFrame:
-    """One row per matching sentence: its ``own`` struct and the array of its ``context``."""
-    documents = with_sentences(possible_matches(notes, lexicon), shape.splitter)
-    instances = F.transform(
-        lexicon.matching_sentences(),
-        lambda own: F.struct(own.alias("own"), shape.around(F.col("sentences"), own["sent_num"]).alias("context")),
+        sent_num.alias("sent_num"),
+        (sent_num - F.greatest(first, F.lit(0)) + 1).alias("reading_order"),
+        delete_carriage_returns("sentence").alias("sentence"),
     )
-    return documents.select(*_carried(notes), F.inline(instances))
+    return members.distinct()
 
 
-def _with_matches(notes: DataFrame, lexicon: Lexicon, shape: ContextShape) -> DataFrame:
-    """Add the ``matches`` of each matching sentence, with positions counted from its beginning."""
-    return _matching_sentences(notes, lexicon, shape).withColumn("matches", once(lexicon.find("own.text")))
+def matching_sentences(
+    notes: DataFrame,
+    lexicon: Lexicon,
+    splitter: Splitter = PLAIN,
+    positions: bool = False,
+    neighbours: Sequence[int] = (),
+) -> DataFrame:
+    """The :func:`sentence_rows` within which some rule matches. Repeated notes give repeated rows."""
+    return sentence_rows(possible_matches(notes, lexicon), splitter, positions, neighbours).where(lexicon.matches())
 
 
 def _first_span() -> Column:
-    def span(match: Column) -> Column:
-        return F.struct(match["span_start"].alias("span_start"), match["span_end"].alias("span_end"))
-
-    return F.array_min(F.transform("matches", span))
-
-
-def _joined(sentence_texts: Column) -> Column:
-    return delete_carriage_returns(F.array_join(sentence_texts, " "))
+    return F.array_min(F.arrays_zip("matches.span_start", "matches.span_end"))
 
 
-def _carried(notes: DataFrame) -> list[str]:
-    return [name for name in notes.columns if name != "text"]
+def _joined(*sentences: Column | str) -> Column:
+    return delete_carriage_returns(F.concat_ws(" ", *sentences))

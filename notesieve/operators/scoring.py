@@ -39,8 +39,10 @@ def output_labels(model: Classifier) -> Sequence[str]:
 
 
 def label_contexts(contexts: DataFrame, model: Classifier) -> DataFrame:
-    """Replace ``text`` with the model's ``logits`` and its ``prediction``."""
-    return model.score_contexts(contexts).withColumn("prediction", best_label(F.col("logits"), model.labels))
+    """Replace ``text`` with the model's ``logits`` and its ``prediction``; ties go by class order."""
+    labels = [label for label in output_labels(model) if label in model.labels]
+    in_class_order = F.array(*(F.col("logits")[model.labels.index(label)] for label in labels))
+    return model.score_contexts(contexts).withColumn("prediction", best_label(in_class_order, labels))
 
 
 def predict(contexts: DataFrame, model: Classifier) -> DataFrame:

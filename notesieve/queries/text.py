@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notesieve.functions.sentences import clinical_sentences
+from notesieve.functions.sentences import CLINICAL
 from notesieve.operators import annotations, cohort, documents, instances
 from notesieve.queries.study import Study
 from notesieve.sources.e_cigarette import e_cigarette_lexicon
@@ -41,7 +41,7 @@ def split_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_sentences_clinical(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sentences that do not break at decimals or clinical abbreviations."""
-    return documents.split_sentences(Study(spark, sf_dir).notes(), clinical_sentences)
+    return documents.split_sentences(Study(spark, sf_dir).notes(), CLINICAL)
 
 
 def match_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def extract_instances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def e_cigarette_instances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Step 3 with no set-up: the bundled e-cigarette lexicon over clinical sentences."""
-    shape = instances.ContextShape(splitter=clinical_sentences)
+    shape = instances.ContextShape(splitter=CLINICAL)
     return instances.extract_instances(Study(spark, sf_dir).notes(), e_cigarette_lexicon(), shape)
 
 

@@ -12,8 +12,15 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Cluster size, memory and ``spark.checkpoint.dir`` are the deployment's."""
     builder = SparkSession.builder.appName("notesieve").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # The streams remember every note that they have counted, which outgrows the default store on the heap.
+    if not spark.sparkContext.getConf().contains(_STATE_STORE):
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    return spark

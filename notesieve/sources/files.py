@@ -40,11 +40,11 @@ def read_text(spark: SparkSession, path: str) -> str:
     return read_bytes(spark, path).decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; an existing one is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; an existing one is an error."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:

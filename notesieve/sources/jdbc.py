@@ -6,12 +6,14 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from notesieve.sources.frames import conform, small_frame
 from notesieve.sources.scratch import materialize, runs_in_one_process
@@ -59,6 +61,13 @@ class Database:
             properties.setProperty(name, value)
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
+    def reports_missing_table(self, error: Py4JJavaError) -> bool:
+        """Whether the database's own error behind a failed read says that the table does not exist."""
+        cause = error.java_exception
+        while cause and not is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            cause = cause.getCause()
+        return cause is not None and self.dialect.isObjectNotFoundException(cause)
+
     @cached_property
     def dialect(self):
         """Spark's description of this kind of database."""
@@ -77,7 +86,7 @@ class DatabaseTable:
         try:
             return bool(self.database.query(self.name).columns)
         except Py4JJavaError as error:
-            if self.database.dialect.isObjectNotFoundException(error.java_exception):
+            if self.database.reports_missing_table(error):
                 return False
             raise
 
@@ -98,10 +107,17 @@ class DatabaseTable:
     def read_listed_in(self, cohort: DatabaseTable, schema: str) -> DataFrame:
         """Read the rows whose ``doc_id`` a work list names, with one task per slice of its ``row_id``.
 
-        The database only tests membership, so repeated listings do not multiply the text that it sends.
+        Each slice joins its distinct ids, so repeated listings do not multiply the text that is sent.
         """
-        listed = f"{self.column('doc_id')} IN (SELECT {cohort.column('doc_id')} FROM {cohort.name} WHERE"
-        return self.read(schema, [f"{listed} {row_ids})" for row_ids in cohort.slices("row_id")])
+        wanted = ", ".join(f"n.{self.column(name)}" for name in StructType.fromDDL(schema).names)
+        parts = (
+            self.database.query(
+                f"(SELECT {wanted} FROM (SELECT DISTINCT {cohort.column('doc_id')} AS id FROM {cohort.name}"
+                f" WHERE {row_ids}) listed JOIN {self.name} n ON n.{self.column('doc_id')} = listed.id) part"
+            )
+            for row_ids in cohort.slices("row_id")
+        )
+        return conform(reduce(DataFrame.union, parts), schema)
 
     def slices(self, id_column: str) -> list[str]:
         """SQL conditions that cut the table into half-open id ranges of similar size.

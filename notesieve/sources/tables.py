@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from notesieve.sources import schemas
+from notesieve.sources.frames import conform
 from notesieve.sources.jdbc import DatabaseOutput, DatabaseTable
 from notesieve.sources.versioned import VersionedTable
 
@@ -17,12 +20,19 @@ def read_table(spark: SparkSession, location: Location, schema: str | None = Non
     """Read a table with the given schema, or with its own if none is given."""
     if isinstance(location, DatabaseTable):
         return location.read(schema)
-    versioned = VersionedTable(spark, location, schema)
-    if versioned.exists():
-        return versioned.read()
+    versioned = VersionedTable(spark, location)
+    if versioned.was_started():
+        return conform(versioned.read(), schema) if schema else versioned.read()
     return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 
+def require_columns(spark: SparkSession, location: Location, names: Sequence[str]) -> None:
+    """Fail unless the table has all the named columns."""
+    present = {name.lower() for name in read_table(spark, location).columns}
+    if missing := [name for name in names if name not in present]:
+        raise ValueError(f"{location} lacks the columns {', '.join(missing)}")
+
+
 def read_texts(spark: SparkSession, location: Location, schema: str) -> DataFrame:
     """Read a table whose rows are costly to process, spreading it if it would leave most cores idle.
 

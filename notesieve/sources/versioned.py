@@ -52,6 +52,10 @@ class VersionedTable:
         """Whether anything has been committed."""
         return self._latest() is not None
 
+    def was_started(self) -> bool:
+        """Whether the folder belongs to such a table, even if its first commit never finished."""
+        return any(self._attempts())
+
     def last_tag(self) -> str | None:
         """The tag of the latest commit, by which a restarted writer recognizes work already done."""
         latest = self._latest()
@@ -119,7 +123,7 @@ class VersionedTable:
         if not _FOLDER.fullmatch(name):
             raise ValueError("tags and key names may hold only letters, digits and underscores")
         rows.write.parquet(f"{self.path}/{name}")
-        files.write_text(self.spark, f"{self.path}/{name}/{_MARKER}", "")
+        files.write_bytes(self.spark, f"{self.path}/{name}/{_MARKER}", b"")
 
     def _holds_other_data(self) -> bool:
         return not all(map(_FOLDER.fullmatch, files.child_names(self.spark, self.path, "[!_.]*")))
