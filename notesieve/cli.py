@@ -116,6 +116,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: str) -> None:
             add("--range-size", type=int, default=RangeGrid.size, help="row ids per ledger range")
             add("--listings-per-commit", type=int, default=Batching.listings_per_commit)
             add("--max-commits", type=int, help="stop after this many commits")
+            add("--commits-per-scan", type=int, help="scan the notes anew after this many commits")
         case "shape":
             add("--before", type=int, default=ContextShape.before, help="context sentences before a mention")
             add("--after", type=int, default=ContextShape.after, help="context sentences after a mention")
@@ -123,6 +124,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: str) -> None:
         case "pace":
             add("--files-per-batch", type=int, default=Pace.files_per_batch)
             add("--interval", help='keep running and look for files this often, as in "5 minutes"')
+            add("--spread", action="store_true", help="shuffle micro-batches of few files over all cores")
         case "stage":
             add("--stage", choices=STAGES, help="read the log as this stage's tab-separated text file")
         case "name":
@@ -134,12 +136,13 @@ def _add_options(command: argparse.ArgumentParser, parameter: str) -> None:
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):
     match parameter.name:
         case "batching":
-            return Batching(RangeGrid(options.range_size), options.listings_per_commit, options.max_commits)
+            grid = RangeGrid(options.range_size)
+            return Batching(grid, options.listings_per_commit, options.max_commits, options.commits_per_scan)
         case "shape":
             by_rule = {"plain": PLAIN, "clinical": CLINICAL}.get(options.sentences)
             return ContextShape(options.before, options.after, by_rule or model_splitter(spark, options.sentences))
         case "pace":
-            return Pace(options.files_per_batch, options.interval)
+            return Pace(options.files_per_batch, options.interval, options.spread)
         case name if parameter.annotation in (str, str | None):
             return getattr(options, name)
         case name:

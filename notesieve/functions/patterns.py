@@ -32,6 +32,7 @@ _BOUNDARIES = {
     r"\B": f"(?:(?<={_W})(?={_W})|(?<!{_W})(?!{_W}))",
 }
 _ESCAPE = re.compile(r"\\Q.*?(?:\\E|\Z)|\\b\{g\}|\\c?.", re.DOTALL)
+_LEADING_LETTERS = re.compile(rf"(?:\\b|{re.escape(WORD_START)})?(?P<letters>\w+)(?![*+?{{])")
 
 _CONTROL_CHARACTERS = {r"\r": "\r", r"\n": "\n", r"\t": "\t", r"\f": "\f"}
 _ESCAPED_CHARACTER = r"\\[rntf]|\\[^A-Za-z0-9]"
@@ -53,6 +54,9 @@ _TOKEN = re.compile(
 # Shorter substrings occur in nearly every note and reject too little.
 _SELECTIVE_LENGTH = 3
 
+# The letters in order of their frequency in English.
+_COMMON_TO_RARE = "etaoinsrhldcumfpgwybvkxjqz"
+
 Clause = tuple[str, ...]
 
 
@@ -75,15 +79,12 @@ class GuardedPattern:
 
 def guard(pattern: str) -> GuardedPattern:
     """Prepare a Java pattern for matching, with Unicode word boundaries and its guard."""
-    regex = _ESCAPE.sub(lambda escape: _BOUNDARIES.get(escape[0], escape[0]), pattern)
     branches = _outline(pattern)
     if branches is None:
-        return GuardedPattern(regex, ())
-    openers, may_be_empty = _openers(branches)
-    if not may_be_empty:
-        regex = f"(?={'|'.join(sorted(openers))})(?:{regex})"
+        return GuardedPattern(_with_unicode_boundaries(pattern), ())
     clauses = sorted(set(_required(branches)), key=_cost)
     selective = [clause for clause in clauses if min(map(len, clause)) >= _SELECTIVE_LENGTH]
+    regex = _with_unicode_boundaries(_quick_to_fail(pattern, branches))
     return GuardedPattern(regex, tuple(selective or clauses[:1]))
 
 
@@ -100,7 +101,7 @@ def any_pattern(patterns: Iterable[GuardedPattern], text: str, exact: bool = Tru
     alternatives = []
     for stem, members in families.items():
         leads, tests = zip(*members)
-        shared = f"{_contains(text, commonprefix(leads))} AND " if stem and len(members) > 1 else ""
+        shared = f"{_contains(text, _from_rarest_letter(commonprefix(leads)))} AND " if stem else ""
         alternatives.append(f"{shared}({' OR '.join(tests)})")
     return f"coalesce({' OR '.join(alternatives) or 'false'}, false)"
 
@@ -109,6 +110,27 @@ def _contains(text: str, substring: str) -> str:
     return f"contains({text}, {sql_string(substring)})"
 
 
+def _from_rarest_letter(substring: str) -> str:
+    """A tail of the substring that is quick to scan for: Spark stops to compare at each first letter."""
+    starts = range(len(substring) - _SELECTIVE_LENGTH + 1)
+    return substring[max(starts, key=lambda start: _COMMON_TO_RARE.find(substring[start])) :]
+
+
+def _with_unicode_boundaries(pattern: str) -> str:
+    return _ESCAPE.sub(lambda escape: _BOUNDARIES.get(escape[0], escape[0]), pattern)
+
+
+def _quick_to_fail(pattern: str, branches: list[list[_Element]]) -> str:
+    """An equivalent pattern that tests a word boundary only where the first characters fit.
+
+    Java skips through the text quickly when a pattern starts with letters, so those are put first.
+    """
+    if len(branches) == 1 and (lead := _LEADING_LETTERS.match(pattern)):
+        return f"{lead['letters']}(?<={lead[0]}){pattern[lead.end() :]}"
+    openers, may_be_empty = _openers(branches)
+    return pattern if may_be_empty else f"(?={'|'.join(sorted(openers))})(?:{pattern})"
+
+
 @dataclass(frozen=True)
 class _Element:
     """One character, character class or group of a pattern, with how it repeats."""

@@ -64,6 +64,15 @@ class Lexicon:
         """The ids of the rules that match."""
         return _matching_ids(self._patterns, text)
 
+    def extract(self, text: str = "text") -> Column:
+        """What each matching rule finds, as ``struct<rule_id, category, texts>``; cheaper than :meth:`find`."""
+        found = self._by_rule(text, "texts: array<string>", "array_remove(regexp_extract_all({}, {}, 0), '')")
+        return F.expr(f"filter({found}, rule -> size(rule.texts) > 0)")
+
+    def matched_texts(self, text: str = "text") -> Column:
+        """The text of every match of every rule."""
+        return F.flatten(self.extract(text)["texts"])
+
     def find(self, text: str = "text", offset: Column | int = 0) -> Column:
         """Every match, as ``struct<rule_id, category, span_start, span_end, matched_text>``.
 
@@ -84,13 +93,16 @@ class Lexicon:
         return F.flatten(F.transform(fenced, matches_within))
 
     def _fenced_by_rule(self, text: str) -> str:
-        """SQL for a copy of the text with its matches fenced off, for each rule whose guard it passes."""
-        copies = []
+        return self._by_rule(text, "fenced: string", f"regexp_replace({{}}, {{}}, {sql_string(FENCED_MATCH)})")
+
+    def _by_rule(self, text: str, field: str, call: str) -> str:
+        """SQL for an array of each rule whose guard the text passes, with ``call`` on the text and its pattern."""
+        cases = []
         for rule_id, _, category in self.rules:
             pattern = self._patterns[rule_id]
-            fenced = f"regexp_replace({text}, {sql_string(pattern.regex)}, {sql_string(FENCED_MATCH)})"
-            copies.append((pattern.may_match(text), f"struct({rule_id}L, {sql_string(category)}, {fenced})"))
-        return _values_where(copies, "struct<rule_id: bigint, category: string, fenced: string>")
+            result = call.format(text, sql_string(pattern.regex))
+            cases.append((pattern.may_match(text), f"struct({rule_id}L, {sql_string(category)}, {result})"))
+        return _values_where(cases, f"struct<rule_id: bigint, category: string, {field}>")
 
 
 class Keywords:

@@ -97,10 +97,12 @@ class TransformerModel:
             session = onnx_batches.open_session(fetch())
             tokenizer = onnx_batches.open_tokenizer(definition, max_length)
             for texts in batches:
-                encodings = [tokenizer.encode(text or "") for text in texts.to_pylist()]
+                # Templates repeat their wording in many notes, so each distinct text is run once.
+                distinct = texts.fill_null("").dictionary_encode()
+                encodings = [tokenizer.encode(text) for text in distinct.dictionary.to_pylist()]
                 lengths = pa.array([len(encoding) for encoding in encodings], pa.int32())
                 vectors = pa.array(run(session, encodings, batch_size, pad_id), pa.list_(pa.float64()))
-                yield pa.StructArray.from_arrays([lengths, vectors], ["n_tokens", name])
+                yield pa.StructArray.from_arrays([lengths, vectors], ["n_tokens", name]).take(distinct.indices)
 
         return self._apply(outputs, contexts)
 

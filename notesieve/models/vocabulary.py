@@ -6,8 +6,6 @@ Spark broadcasts the table when its size allows and shuffles it otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +58,7 @@ class VocabularyModel:
     def score_contexts(self, contexts: DataFrame) -> DataFrame:
         """Replace ``text`` with ``logits`` in class order."""
         keys = carried_columns(contexts)
-        logits = elementwise(F.sum, "_value", len(self.labels))
+        logits = _elementwise("sum", len(self.labels))
         return self._look_up(contexts, keys, _words(), "weights").groupBy(keys).agg(logits.alias("logits"))
 
     def encode(self, contexts: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ class VocabularyModel:
         keys = carried_columns(contexts)
         return self._look_up(contexts, keys, _words(), "embedding").groupBy(keys).agg(
             F.count("*").cast("int").alias("n_tokens"),
-            elementwise(F.avg, "_value", len(self._unknown.embedding)).alias("features"),
+            _elementwise("avg", len(self._unknown.embedding)).alias("features"),
         )
 
     def _look_up(self, contexts: DataFrame, keys: list[str], text_words: Column, field: str) -> DataFrame:
@@ -80,9 +78,9 @@ class VocabularyModel:
         return tokens.join(entries, "_token", "left").withColumn("_value", value)
 
 
-def elementwise(aggregate: Callable[[Column], Column], column: str, length: int) -> Column:
-    """Aggregate arrays place by place, in a fixed-size buffer that is combined before the shuffle."""
-    return F.array(*(aggregate(F.col(column)[i]) for i in range(length)))
+def _elementwise(aggregate: str, length: int) -> Column:
+    """Aggregate the tokens' arrays place by place, in a fixed-size buffer that is combined before the shuffle."""
+    return F.expr(f"array({', '.join(f'{aggregate}(_value[{i}])' for i in range(length))})")
 
 
 def _words() -> Column:

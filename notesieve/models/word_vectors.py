@@ -9,6 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,14 +45,11 @@ class WordVectors:
 
     @classmethod
     def fit(
-        cls, texts: DataFrame, key: str, size: int = 100, window: int = 5, min_count: int = MIN_WORD_COUNT
+        cls, texts: DataFrame, key: str | None, size: int = 100, window: int = 5, min_count: int = MIN_WORD_COUNT
     ) -> WordVectors:
-        """Learn from the ``text`` of rows with a unique ``key``; the same rows give the same vectors."""
-        sentences = materialize(with_words(texts.select(key, "text")))
-        counts = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-        n_words = counts.where(F.col("count") >= min_count).agg(F.sum("count")).first()[0]
-        if not n_words:
-            return cls(texts.sparkSession, None, size)
+        """Learn from the rows' ``text``. Naming a unique ``key`` makes the result reproducible, for one shuffle."""
+        sentences = materialize(with_words(texts))
+        n_words = sentences.agg(F.sum(F.size("words"))).first()[0] or 1
         tasks = task_count(texts.sparkSession, n_words, *_WORDS_PER_TASK)
         learner = Word2Vec(
             inputCol="words",
@@ -64,7 +62,13 @@ class WordVectors:
             stepSize=_STEP_SIZE,
             seed=1,
         )
-        return cls(texts.sparkSession, learner.fit(stable_partitions(sentences, key, tasks)), size)
+        try:
+            model = learner.fit(stable_partitions(sentences, key, tasks) if key else sentences)
+        except IllegalArgumentException as refusal:
+            if "vocabulary size should be > 0" not in str(refusal):
+                raise
+            model = None
+        return cls(texts.sparkSession, model, size)
 
     def table(self) -> DataFrame:
         """Each ``word`` with its ``vector`` as an array."""
@@ -94,7 +98,7 @@ def similar_terms(notes: DataFrame, lexicon: Lexicon, count: int = 10, size: int
     The narrow window favours words that can take each other's place over words of the same topic.
     """
     texts = notes.select("doc_id", "text").dropna().distinct()
-    vectors = WordVectors.fit(texts, "doc_id", size, window).table()
+    vectors = WordVectors.fit(texts.select("text"), None, size, window).table()
     return nearest_words(vectors.withColumn("in_lexicon", lexicon.matches("word")), count)
 
 

@@ -32,14 +32,9 @@ _SKETCH_BITS = 15
 def rule_hit_stats(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per rule: its matches, its notes, and the notes that the filter would lose without it."""
     documents = possible_matches(notes.select("doc_id", "text"), lexicon)
-    found = documents.select("doc_id", once(lexicon.find()["rule_id"]).alias("found"))
-    rules = F.array_distinct("found")
-
-    def tally(rule_id: Column) -> Column:
-        n = F.size("found") - F.size(F.array_remove("found", rule_id))
-        return F.struct(rule_id.alias("rule_id"), n.alias("n"), (n == F.size("found")).alias("sole"))
-
-    per_note = found.select("doc_id", F.inline(F.transform(rules, tally))).distinct()
+    found = documents.select("doc_id", once(lexicon.extract()).alias("by_rule"))
+    hits = found.select("doc_id", (F.size("by_rule") == 1).alias("sole"), F.inline("by_rule"))
+    per_note = hits.select("doc_id", "rule_id", "sole", F.size("texts").alias("n")).distinct()
     counts = per_note.groupBy("rule_id").agg(
         F.sum("n").alias("n_matches"), F.count("*").alias("n_notes"), F.count_if("sole").alias("n_sole_notes")
     )
@@ -75,8 +70,8 @@ def rule_overlap(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
 def term_frequencies(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Every spelling that the lexicon finds, with its matches, notes and patients."""
     documents = possible_matches(notes.select("doc_id", "patient_id", "text"), lexicon)
-    matches = documents.select("doc_id", "patient_id", F.inline(lexicon.find())).distinct()
-    return matches.groupBy("category", F.trim("matched_text").alias("term")).agg(
+    hits = documents.select("doc_id", "patient_id", F.inline(lexicon.extract())).distinct()
+    return hits.withColumn("term", F.explode("texts")).groupBy("category", F.trim("term").alias("term")).agg(
         F.count("*").alias("n_matches"),
         F.count_distinct("doc_id").alias("n_notes"),
         F.count_distinct("patient_id").alias("n_patients"),
@@ -103,7 +98,7 @@ def keyword_yield(notes: DataFrame, search_terms: DataFrame, lexicon: Lexicon) -
 def prefilter_misses(notes: DataFrame, keywords: Keywords, lexicon: Lexicon) -> DataFrame:
     """The notes that the lexicon matches but no key term hits, with the ``terms`` that would find them."""
     missed = regex_filter_documents(notes.select("doc_id", "text"), lexicon).where(~keywords.hit())
-    found = F.transform(lexicon.find(), lambda match: F.trim(match["matched_text"]))
+    found = F.transform(lexicon.matched_texts(), lambda match: F.trim(match))
     return (
         missed.select("doc_id", once(found).alias("found"))
         .select(
@@ -120,11 +115,16 @@ def lexicon_change_impact(notes: DataFrame, old: Lexicon, new: Lexicon) -> DataF
 
     Only a note that an added or removed pattern matches can differ, so only those are compared.
     """
-    altered = {rule.pattern for rule in old.rules} ^ {rule.pattern for rule in new.rules}
-    alterations = Lexicon((i, pattern, "") for i, pattern in enumerate(sorted(altered)))
-    documents = possible_matches(notes.select("doc_id", "text"), alterations)
-    both = F.struct(_distinct_spans(old).alias("old"), _distinct_spans(new).alias("new"))
-    differing = documents.select("doc_id", F.inline(F.array(both))).where(F.col("old") != F.col("new"))
+    before, after = ({rule.pattern for rule in lexicon.rules} for lexicon in (old, new))
+    documents = possible_matches(notes.select("doc_id", "text"), _lexicon_of(before ^ after))
+    parts = {"kept": before & after, "removed": before - after, "added": after - before}
+    spans = F.struct(*(_spans(_lexicon_of(patterns)).alias(name) for name, patterns in parts.items()))
+    differing = (
+        documents.select("doc_id", F.inline(F.array(spans)))
+        .withColumn("old", F.sort_array(F.array_union("kept", "removed")))
+        .withColumn("new", F.sort_array(F.array_union("kept", "added")))
+        .where(F.col("old") != F.col("new"))
+    )
     n_old, n_new = F.size("old").cast("long"), F.size("new").cast("long")
     change = F.when(n_old == 0, "gained").when(n_new == 0, "lost").otherwise("changed")
     return differing.select("doc_id", n_old.alias("n_old"), n_new.alias("n_new"), change.alias("change")).distinct()
@@ -211,6 +211,10 @@ def _for_every_rule(counts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return rules.join(counts, "rule_id", "left").fillna(0)
 
 
-def _distinct_spans(lexicon: Lexicon) -> Column:
-    spans = F.transform(lexicon.find(), lambda match: F.concat_ws("-", match["span_start"], match["span_end"]))
-    return F.sort_array(F.array_distinct(spans))
+def _lexicon_of(patterns: set[str]) -> Lexicon:
+    return Lexicon((rule_id, pattern, "") for rule_id, pattern in enumerate(sorted(patterns)))
+
+
+def _spans(lexicon: Lexicon) -> Column:
+    """The spans of all matches as strings, which Spark's set functions hash where they would scan structs."""
+    return F.transform(lexicon.find(), lambda match: F.concat_ws("-", match["span_start"], match["span_end"]))

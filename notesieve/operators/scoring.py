@@ -41,17 +41,16 @@ def output_labels(model: Classifier) -> Sequence[str]:
 def label_contexts(contexts: DataFrame, model: Classifier) -> DataFrame:
     """Replace ``text`` with the model's ``logits`` and its ``prediction``; ties go by class order."""
     labels = [label for label in output_labels(model) if label in model.labels]
-    in_class_order = F.array(*(F.col("logits")[model.labels.index(label)] for label in labels))
+    in_class_order = F.array(*(F.get("logits", model.labels.index(label)) for label in labels))
     return model.score_contexts(contexts).withColumn("prediction", best_label(in_class_order, labels))
 
 
 def predict(contexts: DataFrame, model: Classifier) -> DataFrame:
     """Replace ``text`` with the ``prediction`` and one ``prob_`` column per class."""
     scores = once(activate(F.col("logits"), model.activation()))
-    labels = F.lit(list(model.labels))
-    probabilities = {
-        class_column("prob", label): score_of(F.col("scores"), labels, label) for label in output_labels(model)
-    }
+    own = {label: F.get("scores", place) for place, label in enumerate(model.labels)}
+    absent = F.lit(None).cast("double")
+    probabilities = {class_column("prob", label): own.get(label, absent) for label in output_labels(model)}
     scored = label_contexts(contexts, model).withColumn("scores", scores)
     return scored.withColumns(probabilities).drop("logits", "scores")
 

@@ -7,31 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from notesieve.operators.usage import patient_status
 from notesieve.queries.study import Study
 from notesieve.sources.scratch import new_folder
+from notesieve.sources.tables import has_few_splits
 from notesieve.streaming import jobs
+from notesieve.streaming.micro_batches import Pace
 
 
 def stream_regex_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Steps 1 and 2 on notes as they arrive, with each candidate appended once."""
-    locations = _note_stream(Study(spark, sf_dir), "search_terms", "lexicon_rules")
-    return jobs.stream_candidates(spark, *locations).result()
+    arguments = _note_stream(Study(spark, sf_dir), "search_terms", "lexicon_rules")
+    return jobs.stream_candidates(spark, *arguments).result()
 
 
 def stream_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Steps 3 and 4 on notes as they arrive, with each prediction appended once."""
-    locations = _note_stream(Study(spark, sf_dir), "lexicon_rules", "model_vocab")
-    return jobs.stream_predictions(spark, *locations).result()
+    arguments = _note_stream(Study(spark, sf_dir), "lexicon_rules", "model_vocab")
+    return jobs.stream_predictions(spark, *arguments).result()
 
 
 def stream_daily_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily counts of notes and of those that pass each filter, corrected as late notes come in."""
-    locations = _note_stream(Study(spark, sf_dir), "search_terms", "lexicon_rules")
-    return jobs.stream_daily_funnel(spark, *locations).result()
+    arguments = _note_stream(Study(spark, sf_dir), "search_terms", "lexicon_rules")
+    return jobs.stream_daily_funnel(spark, *arguments).result()
 
 
 def stream_patient_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each patient's latest usage status, kept current as notes arrive out of order."""
-    locations = _note_stream(Study(spark, sf_dir), "lexicon_rules", "model_vocab")
-    return patient_status(jobs.stream_patient_history(spark, *locations).result())
+    arguments = _note_stream(Study(spark, sf_dir), "lexicon_rules", "model_vocab")
+    return patient_status(jobs.stream_patient_history(spark, *arguments).result())
 
 
 def stream_edit_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,8 +43,9 @@ def stream_edit_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.stream_edited_candidates(spark, *inputs, *_table_and_checkpoint(spark)).result()
 
 
-def _note_stream(study: Study, *static_tables: str) -> list[str]:
-    return [study.stream_path("notes"), *map(study.path, static_tables), *_table_and_checkpoint(study.spark)]
+def _note_stream(study: Study, *static_tables: str) -> tuple:
+    pace = Pace(spread=has_few_splits(study.table("notes")))
+    return study.stream_path("notes"), *map(study.path, static_tables), *_table_and_checkpoint(study.spark), pace
 
 
 def _table_and_checkpoint(spark: SparkSession) -> tuple[str, str]:

@@ -39,8 +39,12 @@ def read_texts(spark: SparkSession, location: Location, schema: str) -> DataFram
     Only an input of very few splits is shuffled; a large one is processed where it is scanned.
     """
     table = read_table(spark, location, schema)
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() * 2 <= cores else table
+    return table.repartition(spark.sparkContext.defaultParallelism) if has_few_splits(table) else table
+
+
+def has_few_splits(table: DataFrame) -> bool:
+    """Whether a scan of the table would use at most half of the cores."""
+    return table.rdd.getNumPartitions() * 2 <= table.sparkSession.sparkContext.defaultParallelism
 
 
 def read_notes_for(spark: SparkSession, notes: Location, cohort: Location) -> DataFrame:

@@ -106,7 +106,7 @@ class VersionedTable:
         self._commit(self.read(), "compact", self.last_tag() or "")
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned commit folders, which a retention policy may remove."""
+        """Superseded and abandoned commit folders, which may be removed while no job uses the table."""
         live = self._live()
         used = {commit.folder for commit in live}
         older = (commit for commit in self._attempts() if live and commit.number <= live[0].number)

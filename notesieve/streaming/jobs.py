@@ -152,7 +152,7 @@ def stream_edited_candidates(
 
 
 def _match_count(lexicon: Lexicon) -> Column:
-    return F.size(lexicon.find())
+    return F.size(lexicon.matched_texts())
 
 
 def _accumulate(

@@ -18,11 +18,13 @@ class Pace:
     """How a stream takes in files.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps looking for new ones. Without, it processes
-    those that are there and stops, which suits a scheduled run.
+    those that are there and stops, which suits a scheduled run. ``spread`` shuffles each micro-batch
+    over all cores first, which pays only if it has too few files to occupy them.
     """
 
     files_per_batch: int = 1_000
     interval: str | None = None
+    spread: bool = False
 
 
 CATCH_UP = Pace()
@@ -32,7 +34,8 @@ def arriving(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFra
     """Stream the Parquet files that appear in a folder or match a glob."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default Spark ignores a file whose modification time is a week behind the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    rows = reader.option("maxFileAge", "36500d").parquet(path)
+    return rows.repartition(spark.sparkContext.defaultParallelism) if pace.spread else rows
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -49,21 +52,20 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 def commit_each_batch(
     rows: DataFrame, table: VersionedTable, commit: Callable[[DataFrame, str], None], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Start a stream that calls ``commit(batch, tag)``, which must make one commit to ``table`` with that tag.
+    """Start a stream that calls ``commit(batch, tag)`` for each micro-batch.
 
-    After a stop Spark repeats the last micro-batch; the tag shows whether it has been committed.
+    ``commit`` must read the batch once and make one commit to ``table`` with that tag. After a stop
+    Spark repeats the last micro-batch, and the tag shows whether it has been committed.
     """
     stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:8]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"{stream}_{batch_id}"
-        batch.persist()
-        try:
-            # Counting runs every partition, which the state store needs even if nothing is written.
-            if batch.count() and table.last_tag() != tag:
-                commit(batch, tag)
-        finally:
-            batch.unpersist()
+        if table.last_tag() == tag:
+            # The state store catches up only if the repeated micro-batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            commit(batch, tag)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     if pace.interval:
