@@ -27,6 +27,11 @@ def ratio(numerator: Column | str, denominator: Column | str, undefined: float |
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(undefined))
 
 
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """Sum ``value`` over a group's rows that meet the condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
+
+
 def sql_string(value: str) -> str:
     """Spell a string as a SQL constant that no quoting rule or variable substitution can alter."""
     return f"string(X'{value.encode().hex()}')"

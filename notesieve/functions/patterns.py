@@ -66,6 +66,7 @@ class GuardedPattern:
 
     regex: str
     clauses: tuple[Clause, ...]
+    may_be_empty: bool
 
     def may_match(self, text: str) -> str:
         """SQL that is true for every text that the pattern matches, and for few others."""
@@ -73,19 +74,21 @@ class GuardedPattern:
         return " AND ".join(f"({test})" for test in tests) or f"{text} IS NOT NULL"
 
     def matches(self, text: str) -> str:
-        """SQL that is true exactly when the pattern matches."""
-        return f"{self.may_match(text)} AND rlike({text}, {sql_string(self.regex)})"
+        """SQL that is true exactly when the pattern has a match; an empty one does not count."""
+        regex = sql_string(self.regex)
+        test = f"{self.may_match(text)} AND rlike({text}, {regex})"
+        return f"{test} AND regexp_replace({text}, {regex}, '') <> {text}" if self.may_be_empty else test
 
 
 def guard(pattern: str) -> GuardedPattern:
     """Prepare a Java pattern for matching, with Unicode word boundaries and its guard."""
     branches = _outline(pattern)
     if branches is None:
-        return GuardedPattern(_with_unicode_boundaries(pattern), ())
+        return GuardedPattern(_with_unicode_boundaries(pattern), (), may_be_empty=True)
     clauses = sorted(set(_required(branches)), key=_cost)
     selective = [clause for clause in clauses if min(map(len, clause)) >= _SELECTIVE_LENGTH]
     regex = _with_unicode_boundaries(_quick_to_fail(pattern, branches))
-    return GuardedPattern(regex, tuple(selective or clauses[:1]))
+    return GuardedPattern(regex, tuple(selective or clauses[:1]), may_be_empty=_openers(branches)[1])
 
 
 def any_pattern(patterns: Iterable[GuardedPattern], text: str, exact: bool = True) -> str:

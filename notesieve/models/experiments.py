@@ -26,7 +26,10 @@ from notesieve.sources.scratch import materialize
 
 def study_examples(train_examples: DataFrame) -> DataFrame:
     """The usable examples, kept in shared storage because every model reads them several times."""
-    return materialize(labelled_examples(train_examples))
+    examples = materialize(labelled_examples(train_examples))
+    if examples.isEmpty():
+        raise ValueError("there are no labelled examples to train on")
+    return examples
 
 
 def tfidf_inputs(examples: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ FEATURE_SETS = {
     "embedding_template": ("template_type",),
     "embedding_term_template": ("term", "template_type"),
 }
+_BLOCKS = ["term", "template_type"]
 
 
 def with_words(contexts: DataFrame) -> DataFrame:
@@ -73,11 +74,13 @@ class FeatureBlocks:
     def index(cls, encoded: DataFrame, is_training: Column) -> FeatureBlocks:
         """Number the training examples' values in code-point order; a null or unseen one gets no place."""
         examples = materialize(encoded.withColumn("term", F.trim(F.lower("term"))))
-        training = examples.where(is_training)
-        sizes = {}
-        for block in ("term", "template_type"):
-            known = number_rows(training.select(block).dropna().distinct(), [block], _place(block), start=0)
-            sizes[block] = known.count()
+        values = examples.where(is_training).unpivot([], _BLOCKS, "block", "value").dropna().distinct()
+        numbered = number_rows(values, ["block", "value"], "number")
+        spans = numbered.groupBy("block").agg(F.min("number"), F.count("*")).collect()
+        firsts, sizes = ({block: 0 for block in _BLOCKS} | {row.block: row[i] for row in spans} for i in (1, 2))
+        for block in _BLOCKS:
+            place = (F.col("number") - firsts[block]).alias(_place(block))
+            known = numbered.where(F.col("block") == block).select(F.col("value").alias(block), place)
             examples = lookup_join(examples, known, block, "left")
         return cls(examples, sizes)
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notesieve.classes import IRRELEVANT
-from notesieve.functions.expressions import once, ratio
+from notesieve.functions.expressions import once, ratio, sum_if
 from notesieve.functions.sentences import PLAIN, Splitter
 from notesieve.functions.text import words
 from notesieve.lexicon import Keywords, Lexicon
 from notesieve.operators.documents import (
     distinct_documents,
     match_documents,
+    note_and_sentence_rows,
     possible_matches,
     prepare_documents,
     regex_filter_documents,
@@ -110,6 +111,21 @@ def prefilter_misses(notes: DataFrame, keywords: Keywords, lexicon: Lexicon) ->
     )
 
 
+def matches_lost_to_splitting(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = PLAIN) -> DataFrame:
+    """The notes in which a rule matches the whole text more often than it matches within sentences.
+
+    Such a match spans a sentence end, as in "e. cig" or at a wrapped line. It gets its note through the
+    filter but is never classified.
+    """
+    parts = note_and_sentence_rows(possible_matches(notes.select("doc_id", "text"), lexicon), splitter)
+    hits = parts.where(lexicon.may_match()).select("doc_id", "part", F.inline(lexicon.extract()))
+    per_part = hits.select("doc_id", "part", "rule_id", F.size("texts").alias("n")).distinct()
+    counts = per_part.groupBy("doc_id", "rule_id").agg(
+        sum_if(F.col("part") == 0, "n").alias("n_in_note"), sum_if(F.col("part") > 0, "n").alias("n_in_sentences")
+    )
+    return counts.where(F.col("n_in_note") > F.col("n_in_sentences"))
+
+
 def lexicon_change_impact(notes: DataFrame, old: Lexicon, new: Lexicon) -> DataFrame:
     """The notes whose set of matched spans differs between two lexicons: ``gained``, ``lost`` or ``changed``.
 

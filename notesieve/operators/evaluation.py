@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notesieve.classes import CLASSES
-from notesieve.functions.expressions import ratio
+from notesieve.functions.expressions import ratio, sum_if
 from notesieve.functions.scores import best_label
 from notesieve.operators.examples import has_class
 from notesieve.operators.metrics import accuracy, class_metrics, overall_metrics
@@ -50,7 +50,11 @@ def class_auc(judged: DataFrame) -> DataFrame:
         _score_counts(judged)
         .withColumn("wins", F.col("positives") * beaten)
         .groupBy("model_id", "class_name")
-        .agg(F.sum("positives").alias("n_positive"), F.sum("negatives").alias("n_negative"), F.sum("wins").alias("wins"))
+        .agg(
+            F.sum("positives").alias("n_positive"),
+            F.sum("negatives").alias("n_negative"),
+            F.sum("wins").alias("wins"),
+        )
     )
     pairs = F.col("n_positive").cast("double") * F.col("n_negative")
     return totals.withColumn("auc", ratio("wins", pairs)).drop("wins")
@@ -64,8 +68,8 @@ def threshold_sweep(judged: DataFrame, step_pct: int = 5) -> DataFrame:
         bands.withColumn("threshold_pct", F.explode(F.lit(list(range(step_pct, 100, step_pct)))))
         .groupBy("model_id", "class_name", "threshold_pct")
         .agg(
-            F.sum(F.when(flagged, F.col("positives") + F.col("negatives")).otherwise(0)).alias("n_flagged"),
-            F.sum(F.when(flagged, F.col("positives")).otherwise(0)).alias("n_correct"),
+            sum_if(flagged, F.col("positives") + F.col("negatives")).alias("n_flagged"),
+            sum_if(flagged, "positives").alias("n_correct"),
             F.sum("positives").alias("support"),
         )
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notesieve.classes import CLASSES
-from notesieve.functions.expressions import ratio
+from notesieve.functions.expressions import ratio, sum_if
 
 
 def is_correct() -> Column:
@@ -42,14 +42,10 @@ def class_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Support, precision, recall and F1 of every class in each group; 0 where undefined."""
     cells = predictions.groupBy(*by, "label", "prediction").count()
     labelled, predicted = F.col("label") == F.col("class_name"), F.col("prediction") == F.col("class_name")
-
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     counts = cells.withColumn("class_name", F.explode(F.lit(list(CLASSES)))).groupBy(*by, "class_name").agg(
-        total(labelled).alias("support"),
-        total(predicted).alias("n_predicted"),
-        total(labelled & predicted).alias("n_correct"),
+        sum_if(labelled, "count").alias("support"),
+        sum_if(predicted, "count").alias("n_predicted"),
+        sum_if(labelled & predicted, "count").alias("n_correct"),
     )
     return counts.withColumns(
         {

@@ -70,6 +70,12 @@ def prefilter_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return curation.prefilter_misses(study.notes(), study.keywords(), study.lexicon())
 
 
+def sentence_split_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The notes and rules with a match that passes the filter but is cut in two by a sentence end."""
+    study = Study(spark, sf_dir)
+    return curation.matches_lost_to_splitting(study.notes(), study.lexicon())
+
+
 def context_word_lift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that go with mentions, as leads for new key terms and rules."""
     study = Study(spark, sf_dir)

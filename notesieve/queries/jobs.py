@@ -11,7 +11,7 @@ from notesieve.plans import amendments, database
 from notesieve.plans import funnel as funnel_jobs
 from notesieve.queries.study import Study
 from notesieve.sources.jdbc import Database
-from notesieve.sources.ledger import import_ledger
+from notesieve.sources.ledger import import_ledger, open_ledger
 from notesieve.sources.scratch import new_folder
 
 # Session settings that point the database queries at a real database.
@@ -37,6 +37,13 @@ def regex_filter_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _filter(study, _working_ledger(study))
 
 
+def record_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ledger that a full run of step 2 leaves behind, including its ranges without a match."""
+    ledger = new_folder(spark, "ledger")
+    _filter(Study(spark, sf_dir), ledger)
+    return open_ledger(spark, ledger).read()
+
+
 def prediction_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Steps 3 and 4: a prediction for every instance of each listing, from a run without a ledger."""
     return _predict(Study(spark, sf_dir), new_folder(spark, "ledger"))

@@ -40,6 +40,8 @@ FROM cohort
 GROUP BY row_id, doc_id
 """
 
+FINISHED_RANGES_SQL = f"SELECT DISTINCT 'filter' AS stage, range_start, range_end FROM ({LISTING_RANGES_SQL})"
+
 PENDING_RANGES_SQL = f"""
 SELECT stage, range_start, range_end, count(*) AS n_rows
 FROM (SELECT *, unnest(['filter', 'predict']) AS stage FROM ({LISTING_RANGES_SQL}))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notesieve.functions.sentences import CLINICAL
-from notesieve.operators import annotations, cohort, documents, instances
+from notesieve.operators import cohort, documents, instances, mentions
 from notesieve.queries.study import Study
 from notesieve.sources.e_cigarette import e_cigarette_lexicon
 
@@ -53,13 +53,13 @@ def match_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def match_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every mention with its sentence number, rule, category and span."""
     study = Study(spark, sf_dir)
-    return annotations.match_sentences(study.notes(), study.lexicon())
+    return mentions.match_sentences(study.notes(), study.lexicon())
 
 
 def annotate_notes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every note with its sentences and matches as nested lists."""
     study = Study(spark, sf_dir)
-    return annotations.annotate(study.notes(), study.lexicon())
+    return mentions.annotate(study.notes(), study.lexicon())
 
 
 def context_window(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,14 +82,14 @@ def e_cigarette_instances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def instance_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first span of each instance, rolled up from the mentions."""
-    return annotations.instance_spans(match_sentences(spark, sf_dir))
+    return mentions.instance_spans(match_sentences(spark, sf_dir))
 
 
 def instance_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct terms of each instance, rolled up from the mentions."""
-    return annotations.instance_terms(match_sentences(spark, sf_dir))
+    return mentions.instance_terms(match_sentences(spark, sf_dir))
 
 
 def instance_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The context of each instance, joined from its sentence rows."""
-    return annotations.instance_text(context_window(spark, sf_dir))
+    return mentions.instance_text(context_window(spark, sf_dir))

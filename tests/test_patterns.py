@@ -63,6 +63,12 @@ def test_quoted_and_escaped_boundaries_stay_literal(spark):
     assert_rows(found.select("rule_id", "matched_text"), [(1, r"a\b"), (2, r"c\b"), (3, "'${x}")])
 
 
+def test_an_empty_match_is_no_match(spark):
+    lexicon = Lexicon([(1, r"\b(vape)?", "plain"), (2, r"(?i)\b(PIPE)?", "unguarded")])
+    kept = regex_filter_documents(notes_of(spark, "a vape", "a pipe", "neither"), lexicon)
+    assert_rows(kept.select("doc_id"), [(1,), (2,)])
+
+
 def test_empty_lists_match_nothing(spark):
     notes = notes_of(spark, "vape", None)
     assert regex_filter_documents(notes, Lexicon([])).isEmpty()

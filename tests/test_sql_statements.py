@@ -23,6 +23,7 @@ STATEMENTS = {
     jobs.assign_batches: jobs_sql.LISTING_RANGES_SQL,
     jobs.database_range_scan: jobs_sql.LISTED_TEXTS_SQL,
     jobs.cohort_validation: jobs_sql.LISTING_STATUS_SQL,
+    jobs.record_batches: jobs_sql.FINISHED_RANGES_SQL,
     jobs.pending_batches: jobs_sql.PENDING_RANGES_SQL,
     jobs.batch_log_audit: jobs_sql.LEDGER_STATUS_SQL,
     scoring.score_contexts: scoring_sql.EXAMPLE_LOGITS_SQL,

@@ -2,7 +2,7 @@
 
 import re
 
-from notesieve.operators import annotations
+from notesieve.operators import mentions
 from notesieve.queries import text
 from tests.brute_force import SENTENCE, sentences
 from tests.helpers import assert_rows
@@ -93,8 +93,8 @@ def test_instances_rolled_up_from_rows(spark, study):
 def test_stored_annotations_give_the_same_mentions_and_contexts(spark, awkward, tmp_path):
     text.annotate_notes(spark, awkward.folder).write.parquet(str(tmp_path / "annotated"))
     stored = spark.read.parquet(str(tmp_path / "annotated"))
-    assert_rows(annotations.project_mentions(stored), mention_rows(awkward))
-    stored_twice = annotations.mention_context(stored.union(stored))
-    context = annotations.order_context(annotations.dedupe_context(stored_twice))
+    assert_rows(mentions.project_mentions(stored), mention_rows(awkward))
+    stored_twice = mentions.mention_context(stored.union(stored))
+    context = mentions.order_context(mentions.dedupe_context(stored_twice))
     columns = ["instance_id", "doc_id", "matched_sent", "sent_num", "reading_order", "sentence"]
     assert_rows(context.select(columns), window_rows(awkward))
