@@ -15,8 +15,9 @@ from notesieve.functions.sentences import CLINICAL, PLAIN
 from notesieve.models.pretrained import model_splitter
 from notesieve.operators.batches import STAGES, RangeGrid
 from notesieve.operators.instances import ContextShape
-from notesieve.plans import amendments, database, funnel, reports, training
+from notesieve.plans import amendments, database, funnel, training
 from notesieve.plans.resumable import Batching
+from notesieve.queries import catalog
 from notesieve.session import build_session
 from notesieve.sources.jdbc import Database
 from notesieve.sources.ledger import import_ledger
@@ -30,7 +31,7 @@ COMMANDS: dict[str, Callable] = {
     "filter": funnel.filter_job,
     "predict": funnel.prediction_job,
     "classify": funnel.classify_mentions,
-    "classify-notes": amendments.classify_notes,
+    "classify-notes": funnel.classify_notes,
     "apply-edits": amendments.apply_edits,
     "import-ledger": import_ledger,
     "deliver-candidates": database.deliver_candidates,
@@ -45,7 +46,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-daily-funnel": streams.stream_daily_funnel,
     "stream-patients": streams.stream_patient_history,
     "stream-edits": streams.stream_edited_candidates,
-    "report": reports.report_job,
+    "report": catalog.report_job,
 }
 
 DATABASE_PREFIX = "db:"
@@ -128,7 +129,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: str) -> None:
         case "stage":
             add("--stage", choices=STAGES, help="read the log as this stage's tab-separated text file")
         case "name":
-            add("name", choices=sorted(reports.available_reports()), metavar="name", help="one of %(choices)s")
+            add("name", choices=sorted(catalog.available_reports()), metavar="name", help="one of %(choices)s")
         case _:
             add(f"--{parameter}", required=True, help=_HELP[parameter])
 

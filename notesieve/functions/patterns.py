@@ -2,8 +2,8 @@
 
 Most notes match no rule, and a substring test rejects a note many times faster than a regular
 expression does. :func:`guard` works out which substrings a pattern cannot match without, so that
-Spark runs the pattern only on texts that hold them. A guard never changes a result: a pattern with
-syntax that is not understood here simply runs unguarded.
+Spark runs the pattern only on texts that hold them. A guard never changes a result: a pattern that
+has no outline simply runs unguarded.
 
 Conditions are built as SQL text, because a lexicon has hundreds of terms and composing each as a
 ``Column`` costs a call into the JVM.
@@ -18,6 +18,17 @@ from dataclasses import dataclass
 from os.path import commonprefix
 
 from notesieve.functions.expressions import sql_string
+from notesieve.functions.pattern_outline import (
+    SELECTIVE_LENGTH,
+    Clause,
+    Outline,
+    as_re2,
+    is_selective,
+    may_be_empty,
+    openers,
+    outline_of,
+    required_clauses,
+)
 
 # Java looks behind by whole code points only if the pattern holds one beyond 16 bits. U+10000 is a
 # letter, so naming it changes nothing else.
@@ -32,41 +43,24 @@ _BOUNDARIES = {
     r"\B": f"(?:(?<={_W})(?={_W})|(?<!{_W})(?!{_W}))",
 }
 _ESCAPE = re.compile(r"\\Q.*?(?:\\E|\Z)|\\b\{g\}|\\c?.", re.DOTALL)
-_LEADING_LETTERS = re.compile(rf"(?:\\b|{re.escape(WORD_START)})?(?P<letters>\w+)(?![*+?{{])")
-
-_CONTROL_CHARACTERS = {r"\r": "\r", r"\n": "\n", r"\t": "\t", r"\f": "\f"}
-_ESCAPED_CHARACTER = r"\\[rntf]|\\[^A-Za-z0-9]"
-_ESCAPED_CLASS = r"\\[dDsSwWhH]|\\[pP]\{[\w=]+\}"
-_TOKEN = re.compile(
-    rf"""
-      (?P<open> \( (?: \?[:>] | (?P<lookaround> \?<?[=!] ) | (?!\?) ) )
-    | (?P<bar> \| )
-    | (?: (?P<close> \) )
-        | (?P<position> \\[bBAZz] | [$^] )
-        | (?P<choice> \. | {_ESCAPED_CLASS}
-            | \[ (?!\^?\]) (?: [^\[\]\\] | {_ESCAPED_CLASS} | {_ESCAPED_CHARACTER} )+ \] )
-        | (?P<character> {_ESCAPED_CHARACTER} | [^\\\[({{*+?] )
-      ) (?P<repeat> (?: (?P<optional> [*?] | \{{0+(?:,\d*)?\}} ) | \+ | \{{\d+(?:,\d*)?\}} ) [?+]? )?
-    """,
-    re.VERBOSE,
-)
-
-# Shorter substrings occur in nearly every note and reject too little.
-_SELECTIVE_LENGTH = 3
+_LEADING_BOUNDARY = re.compile(rf"(?:\\b|{re.escape(WORD_START)})(?![*+?{{])")
+_LEADING_LETTERS = re.compile(rf"(?:{_LEADING_BOUNDARY.pattern})?(?P<letters>\w+)(?![*+?{{])")
 
 # The letters in order of their frequency in English.
 _COMMON_TO_RARE = "etaoinsrhldcumfpgwybvkxjqz"
 
-Clause = tuple[str, ...]
-
 
 @dataclass(frozen=True)
 class GuardedPattern:
-    """A pattern, and clauses of substrings such that a matching text holds one from every clause."""
+    """A pattern ready for Spark, with what is known about the texts that it can match.
+
+    Such a text holds a substring from each of the ``clauses``, and the RE2 pattern ``loose`` matches it.
+    """
 
     regex: str
-    clauses: tuple[Clause, ...]
-    may_be_empty: bool
+    clauses: tuple[Clause, ...] = ()
+    loose: str | None = None
+    may_be_empty: bool = True
 
     def may_match(self, text: str) -> str:
         """SQL that is true for every text that the pattern matches, and for few others."""
@@ -81,14 +75,17 @@ class GuardedPattern:
 
 
 def guard(pattern: str) -> GuardedPattern:
-    """Prepare a Java pattern for matching, with Unicode word boundaries and its guard."""
-    branches = _outline(pattern)
-    if branches is None:
-        return GuardedPattern(_with_unicode_boundaries(pattern), (), may_be_empty=True)
-    clauses = sorted(set(_required(branches)), key=_cost)
-    selective = [clause for clause in clauses if min(map(len, clause)) >= _SELECTIVE_LENGTH]
-    regex = _with_unicode_boundaries(_quick_to_fail(pattern, branches))
-    return GuardedPattern(regex, tuple(selective or clauses[:1]), may_be_empty=_openers(branches)[1])
+    """Prepare a Java pattern for matching, with Unicode word boundaries and its guards."""
+    outline = outline_of(pattern)
+    if outline is None or may_be_empty(outline):
+        return GuardedPattern(_with_unicode_boundaries(pattern))
+    clauses = required_clauses(outline)
+    return GuardedPattern(
+        regex=_with_unicode_boundaries(_quick_to_fail(pattern, outline)),
+        clauses=tuple(filter(is_selective, clauses)) or tuple(clauses[:1]),
+        loose=_loosened(pattern, outline),
+        may_be_empty=False,
+    )
 
 
 def any_pattern(patterns: Iterable[GuardedPattern], text: str, exact: bool = True) -> str:
@@ -99,7 +96,7 @@ def any_pattern(patterns: Iterable[GuardedPattern], text: str, exact: bool = Tru
     families = defaultdict(list)
     for pattern in patterns:
         lead = commonprefix(pattern.clauses[0]) if pattern.clauses else ""
-        stem = lead[:_SELECTIVE_LENGTH] if len(lead) >= _SELECTIVE_LENGTH else ""
+        stem = lead[:SELECTIVE_LENGTH] if len(lead) >= SELECTIVE_LENGTH else ""
         families[stem].append((lead, pattern.matches(text) if exact else pattern.may_match(text)))
     alternatives = []
     for stem, members in families.items():
@@ -115,7 +112,7 @@ def _contains(text: str, substring: str) -> str:
 
 def _from_rarest_letter(substring: str) -> str:
     """A tail of the substring that is quick to scan for: Spark stops to compare at each first letter."""
-    starts = range(len(substring) - _SELECTIVE_LENGTH + 1)
+    starts = range(len(substring) - SELECTIVE_LENGTH + 1)
     return substring[max(starts, key=lambda start: _COMMON_TO_RARE.find(substring[start])) :]
 
 
@@ -123,91 +120,21 @@ def _with_unicode_boundaries(pattern: str) -> str:
     return _ESCAPE.sub(lambda escape: _BOUNDARIES.get(escape[0], escape[0]), pattern)
 
 
-def _quick_to_fail(pattern: str, branches: list[list[_Element]]) -> str:
+def _quick_to_fail(pattern: str, outline: Outline) -> str:
     """An equivalent pattern that tests a word boundary only where the first characters fit.
 
     Java skips through the text quickly when a pattern starts with letters, so those are put first.
     """
-    if len(branches) == 1 and (lead := _LEADING_LETTERS.match(pattern)):
+    if len(outline) == 1 and (lead := _LEADING_LETTERS.match(pattern)):
         return f"{lead['letters']}(?<={lead[0]}){pattern[lead.end() :]}"
-    openers, may_be_empty = _openers(branches)
-    return pattern if may_be_empty else f"(?={'|'.join(sorted(openers))})(?:{pattern})"
+    return f"(?={'|'.join(sorted(openers(outline)))})(?:{pattern})"
 
 
-@dataclass(frozen=True)
-class _Element:
-    """One character, character class or group of a pattern, with how it repeats."""
-
-    source: str | None
-    character: str | None
-    branches: list[list[_Element]] | None
-    optional: bool
-    repeats: bool
-
-
-def _outline(pattern: str) -> list[list[_Element]] | None:
-    """The pattern's alternatives as lists of the elements that consume text; None if not understood."""
-    branches: list[list[_Element]] = [[]]
-    enclosing = []
-    position = 0
-    while position < len(pattern):
-        token = _TOKEN.match(pattern, position)
-        if token is None or (token["close"] and not enclosing):
-            return None
-        position = token.end()
-        repetition = bool(token["optional"]), bool(token["repeat"])
-        if token["open"]:
-            enclosing.append((branches, token["lookaround"]))
-            branches = [[]]
-        elif token["bar"]:
-            branches.append([])
-        elif token["close"]:
-            group = _Element(None, None, branches, *repetition)
-            branches, lookaround = enclosing.pop()
-            if not lookaround:
-                branches[-1].append(group)
-        elif source := token["character"]:
-            branches[-1].append(_Element(source, _CONTROL_CHARACTERS.get(source, source[-1]), None, *repetition))
-        elif source := token["choice"]:
-            branches[-1].append(_Element(source, None, None, *repetition))
-    return None if enclosing else branches
-
-
-def _required(branches: list[list[_Element]]) -> list[Clause]:
-    """Clauses that every match of the alternatives satisfies."""
-    if len(branches) > 1:
-        per_branch = [_required([branch]) for branch in branches]
-        if not all(per_branch):
-            return []
-        parts = {part for clauses in per_branch for part in min(clauses, key=_cost)}
-        return [tuple(sorted(part for part in parts if not any(other in part for other in parts - {part})))]
-    clauses: list[Clause] = []
-    runs = [""]
-    for element in branches[0]:
-        if not element.optional:
-            runs[-1] += element.character or ""
-            clauses += _required(element.branches) if element.branches else []
-        if element.repeats or element.character is None:
-            runs.append("")
-    return clauses + [(run,) for run in runs if run]
-
-
-def _openers(branches: list[list[_Element]]) -> tuple[set[str], bool]:
-    """What the first character of a match can be, and whether a match can be empty."""
-    openers: set[str] = set()
-    may_be_empty = False
-    for branch in branches:
-        for element in branch:
-            inner, skippable = _openers(element.branches) if element.branches else ({element.source}, False)
-            openers |= inner
-            if not (skippable or element.optional):
-                break
-        else:
-            may_be_empty = True
-    return openers, may_be_empty
-
-
-def _cost(clause: Clause) -> tuple:
-    """Order clauses so that the one that rejects most texts with the fewest scans comes first."""
-    shortest = min(map(len, clause))
-    return shortest < _SELECTIVE_LENGTH, len(clause), -shortest, clause
+def _loosened(pattern: str, outline: Outline) -> str:
+    """The outline for RE2, which must not run into an ASCII word where the pattern starts or ends one."""
+    loose = as_re2(outline)
+    if len(outline) > 1:
+        return loose
+    if _LEADING_BOUNDARY.match(pattern) and all(first.isascii() and first.isalnum() for first in openers(outline)):
+        loose = f"(?:^|[^a-z0-9]){loose}"
+    return f"{loose}(?:$|[^a-z0-9])" if pattern.endswith(WORD_END) else loose

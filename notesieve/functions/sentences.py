@@ -25,7 +25,8 @@ class Splitter:
     """A way to find the sentences of lower-cased text.
 
     ``cut`` divides a text into consecutive pieces, each a run of ``gap`` characters followed by one
-    sentence. Since nothing between sentences is lost, the pieces' lengths add up to their positions.
+    sentence, and never inside a word. Since nothing between sentences is lost, the pieces' lengths add
+    up to their positions.
     """
 
     cut: Callable[[Column], Column]

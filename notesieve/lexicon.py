@@ -39,8 +39,8 @@ class Lexicon:
 
     def __init__(self, rules: Iterable[tuple[int, str, str]]):
         self.rules = tuple(sorted(Rule(*rule) for rule in rules))
-        self._patterns = {rule.rule_id: guard(rule.pattern) for rule in self.rules}
-        if len(self._patterns) != len(self.rules):
+        self.patterns = {rule.rule_id: guard(rule.pattern) for rule in self.rules}
+        if len(self.patterns) != len(self.rules):
             raise ValueError("rule ids must be unique")
 
     @classmethod
@@ -54,15 +54,15 @@ class Lexicon:
 
     def matches(self, text: str = "text") -> Column:
         """Whether some rule matches; false for null text."""
-        return F.expr(any_pattern(self._patterns.values(), text))
+        return F.expr(any_pattern(self.patterns.values(), text))
 
     def may_match(self, text: str = "text") -> Column:
         """A cheap test that is true whenever some rule matches the text or any stretch of it."""
-        return F.expr(any_pattern(self._patterns.values(), text, exact=False))
+        return F.expr(any_pattern(self.patterns.values(), text, exact=False))
 
     def matching_rules(self, text: str = "text") -> Column:
         """The ids of the rules that match."""
-        return _matching_ids(self._patterns, text)
+        return _matching_ids(self.patterns, text)
 
     def extract(self, text: str = "text") -> Column:
         """What each matching rule finds, as ``struct<rule_id, category, texts>``; cheaper than :meth:`find`."""
@@ -82,7 +82,7 @@ class Lexicon:
 
     def find_in_sentences(self, sentences: str = "sentences") -> Column:
         """Like :meth:`find` on each sentence, with its ``sent_num`` and positions in the whole note."""
-        suspects = f"filter({sentences}, s -> {any_pattern(self._patterns.values(), 's.text', exact=False)})"
+        suspects = f"filter({sentences}, s -> {any_pattern(self.patterns.values(), 's.text', exact=False)})"
         by_rule = self._fenced_by_rule("s.text")
         fenced = F.expr(f"transform({suspects}, s -> struct(s AS sentence, {by_rule} AS by_rule))")
 
@@ -99,7 +99,7 @@ class Lexicon:
         """SQL for an array of each rule whose guard the text passes, with ``call`` on the text and its pattern."""
         cases = []
         for rule_id, _, category in self.rules:
-            pattern = self._patterns[rule_id]
+            pattern = self.patterns[rule_id]
             result = call.format(text, sql_string(pattern.regex))
             cases.append((pattern.may_match(text), f"struct({rule_id}L, {sql_string(category)}, {result})"))
         return _values_where(cases, f"struct<rule_id: bigint, category: string, {field}>")
@@ -111,7 +111,7 @@ class Keywords:
     def __init__(self, phrases: Iterable[Sequence[str]]):
         """Take each key term as its lower-cased words; wordless and repeated terms are dropped."""
         self.phrases = tuple(sorted({tuple(phrase) for phrase in phrases if phrase}))
-        self._patterns = {
+        self.patterns = {
             place: guard(WORD_START + f"{SEPARATOR}++".join(phrase) + WORD_END)
             for place, phrase in enumerate(self.phrases)
         }
@@ -124,11 +124,11 @@ class Keywords:
 
     def hit(self, text: str = "text") -> Column:
         """Whether some key term hits; false for null text."""
-        return F.expr(any_pattern(self._patterns.values(), text))
+        return F.expr(any_pattern(self.patterns.values(), text))
 
     def hitting_phrases(self, text: str = "text") -> Column:
         """The places in :attr:`phrases` of the key terms that hit."""
-        return _matching_ids(self._patterns, text)
+        return _matching_ids(self.patterns, text)
 
 
 def _matching_ids(patterns: dict[int, GuardedPattern], text: str) -> Column:

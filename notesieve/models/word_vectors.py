@@ -45,10 +45,10 @@ class WordVectors:
 
     @classmethod
     def fit(
-        cls, texts: DataFrame, key: str | None, size: int = 100, window: int = 5, min_count: int = MIN_WORD_COUNT
+        cls, texts: DataFrame, key: str, size: int = 100, window: int = 5, min_count: int = MIN_WORD_COUNT
     ) -> WordVectors:
-        """Learn from the rows' ``text``. Naming a unique ``key`` makes the result reproducible, for one shuffle."""
-        sentences = materialize(with_words(texts))
+        """Learn from the ``text`` of rows with a unique ``key``, by which they are laid out reproducibly."""
+        sentences = materialize(with_words(texts.select(key, "text")))
         n_words = sentences.agg(F.sum(F.size("words"))).first()[0] or 1
         tasks = task_count(texts.sparkSession, n_words, *_WORDS_PER_TASK)
         learner = Word2Vec(
@@ -63,7 +63,7 @@ class WordVectors:
             seed=1,
         )
         try:
-            model = learner.fit(stable_partitions(sentences, key, tasks) if key else sentences)
+            model = learner.fit(stable_partitions(sentences, key, tasks))
         except IllegalArgumentException as refusal:
             if "vocabulary size should be > 0" not in str(refusal):
                 raise
@@ -98,7 +98,7 @@ def similar_terms(notes: DataFrame, lexicon: Lexicon, count: int = 10, size: int
     The narrow window favours words that can take each other's place over words of the same topic.
     """
     texts = notes.select("doc_id", "text").dropna().distinct()
-    vectors = WordVectors.fit(texts.select("text"), None, size, window).table()
+    vectors = WordVectors.fit(texts, "doc_id", size, window).table()
     return nearest_words(vectors.withColumn("in_lexicon", lexicon.matches("word")), count)
 
 

@@ -13,13 +13,12 @@ from notesieve.lexicon import Keywords, Lexicon
 from notesieve.operators.documents import (
     distinct_documents,
     match_documents,
-    note_and_sentence_rows,
     possible_matches,
-    prepare_documents,
+    prepare_for,
     regex_filter_documents,
-    sentence_rows,
 )
 from notesieve.operators.examples import has_class
+from notesieve.operators.sentences import note_and_sentence_rows, sentence_rows
 from notesieve.sources.frames import small_frame
 from notesieve.sources.scratch import materialize
 
@@ -82,7 +81,7 @@ def term_frequencies(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
 def keyword_yield(notes: DataFrame, search_terms: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per key term: the notes that it hits, those that the lexicon confirms, and those that only it finds."""
     keywords = Keywords.from_frame(search_terms)
-    documents = prepare_documents(notes.select("doc_id", "text"))
+    documents = prepare_for(notes.select("doc_id", "text"), keywords)
     hit = documents.withColumn("places", once(keywords.hitting_phrases())).where(F.size("places") > 0)
     per_note = hit.select("doc_id", "places", lexicon.matches().alias("confirmed")).distinct()
     counts = per_note.withColumn("place", F.explode("places")).groupBy("place").agg(
@@ -148,7 +147,7 @@ def lexicon_change_impact(notes: DataFrame, old: Lexicon, new: Lexicon) -> DataF
 
 def rule_label_precision(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per rule: the labelled contexts that it matches, and the share of them that are not irrelevant."""
-    labelled = prepare_documents(examples.where(has_class()).select("example_id", "label", "text"))
+    labelled = prepare_for(examples.where(has_class()).select("example_id", "label", "text"), lexicon)
     matched = labelled.select("example_id", "label", F.explode(lexicon.matching_rules()).alias("rule_id"))
     counts = matched.distinct().groupBy("rule_id").agg(
         F.count("*").alias("n_examples"), F.count_if(F.col("label") == IRRELEVANT).alias("n_irrelevant")
@@ -176,7 +175,7 @@ def context_word_lift(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = P
 
 def monthly_rule_trend(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per rule and month: the share of notes that it matches, also over the trailing twelve months."""
-    dated = prepare_documents(notes.select("doc_id", "note_time", "text").dropna(subset="note_time"))
+    dated = prepare_for(notes.select("doc_id", "note_time", "text").dropna(subset="note_time"), lexicon)
     month = F.trunc(F.col("note_time").cast("date"), "month").alias("month_start")
     per_note = dated.select("doc_id", month, lexicon.matching_rules().alias("rules")).distinct()
     # A note is counted under each of its rules, and in the month's total by its first row alone.
@@ -208,7 +207,7 @@ def patients_per_rule(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Each year keeps a HyperLogLog sketch of fixed size, and the years' sketches merge into the total.
     """
-    complete = prepare_documents(notes.select("doc_id", "patient_id", "note_time", "text").dropna())
+    complete = prepare_for(notes.select("doc_id", "patient_id", "note_time", "text").dropna(), lexicon)
     year = F.format_string("%04d", F.year("note_time")).alias("year")
     hits = complete.select("doc_id", "patient_id", year, F.explode(lexicon.matching_rules()).alias("rule_id"))
     years = hits.distinct().groupBy("rule_id", "year").agg(

@@ -1,16 +1,13 @@
-"""Whole notes: preparing them, the two filters of the funnel, and their sentences and matches."""
+"""Whole notes: preparing them, the two filters of the funnel, and their matches."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notesieve.functions.expressions import once
-from notesieve.functions.sentences import PLAIN, Splitter, sentence_bounds
-from notesieve.functions.text import delete_carriage_returns, running_lengths
 from notesieve.lexicon import Keywords, Lexicon
+from notesieve.operators.screening import blank_non_matches
 
 
 def prepare_documents(notes: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -19,6 +16,11 @@ def prepare_documents(notes: DataFrame, id_col: str = "doc_id", text_col: str =
     return notes.select(*others, once(F.lower(text_col)).alias("text")).withColumnRenamed(id_col, "doc_id")
 
 
+def prepare_for(notes: DataFrame, search: Keywords | Lexicon) -> DataFrame:
+    """Prepare notes for one search. Every row is kept, but a text in which it finds nothing may become null."""
+    return prepare_documents(blank_non_matches(notes, search.patterns.values()))
+
+
 def distinct_documents(notes: DataFrame) -> DataFrame:
     """Prepared notes without repeated rows. Equal texts under different ids all stay."""
     return prepare_documents(notes).distinct()
@@ -26,51 +28,17 @@ def distinct_documents(notes: DataFrame) -> DataFrame:
 
 def keyword_prefilter(notes: DataFrame, keywords: Keywords) -> DataFrame:
     """Step 1: the prepared rows that some key term hits. Repeats are kept, and nothing is shuffled."""
-    return prepare_documents(notes).where(keywords.hit())
+    return prepare_for(notes, keywords).where(keywords.hit())
 
 
 def regex_filter_documents(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Step 2: the prepared rows that some rule matches. Repeats are kept, and nothing is shuffled."""
-    return prepare_documents(notes).where(lexicon.matches())
+    return prepare_for(notes, lexicon).where(lexicon.matches())
 
 
 def possible_matches(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The prepared rows worth a closer look; no rule matches anything in the others."""
-    return prepare_documents(notes).where(lexicon.may_match())
-
-
-def sentence_rows(
-    documents: DataFrame, splitter: Splitter = PLAIN, positions: bool = False, neighbours: Sequence[int] = ()
-) -> DataFrame:
-    """Turn prepared notes into one row per sentence, with its ``sent_num`` and its own ``text``.
-
-    ``positions`` adds ``sent_begin`` and ``sent_end``. ``neighbours`` adds the array ``context``: the
-    sentences at those distances, or null beyond the note's ends. Each row gets them by zipping shifted
-    lists, so no row carries the whole note and no window has to shuffle it.
-    """
-    carried = carried_columns(documents)
-    pieces = F.col("_pieces")
-    lists = {"_piece": pieces, **{f"_near_{i}": _shifted(pieces, by) for i, by in enumerate(neighbours)}}
-    if positions:
-        lists["_stop"] = running_lengths(pieces)
-    cut = documents.select(*carried, once(splitter.cut(F.col("text"))).alias("_pieces")).withColumns(lists)
-    rows = cut.select(*carried, F.posexplode_outer(F.arrays_zip(*lists)).alias("sent_num", "_row"))
-    rows = rows.where(F.col("sent_num").isNotNull()).withColumn("text", once(splitter.sentence_of("_row._piece")))
-    bounds = sentence_bounds(F.col("text"), F.col("_row._stop")) if positions else ()
-    near = [splitter.sentence_of(f"_row._near_{i}") for i in range(len(neighbours))]
-    return rows.select(*carried, "sent_num", *bounds, "text", *([F.array(near).alias("context")] if near else ()))
-
-
-def note_and_sentence_rows(documents: DataFrame, splitter: Splitter = PLAIN) -> DataFrame:
-    """A row for each prepared note's whole ``text``, as ``part`` 0, and one for each of its sentences.
-
-    Testing both kinds of row alike lets one scan count the matching notes and their instances.
-    """
-    carried = carried_columns(documents)
-    pieces = F.array_prepend(splitter.cut(F.coalesce("text", F.lit(""))), F.col("text"))
-    rows = documents.select(*carried, F.posexplode(pieces).alias("part", "_piece"))
-    text = F.when(F.col("part") == 0, F.col("_piece")).otherwise(splitter.sentence_of("_piece"))
-    return rows.select(*carried, "part", once(text).alias("text"))
+    return prepare_for(notes, lexicon).where(lexicon.may_match())
 
 
 def carried_columns(rows: DataFrame) -> list[str]:
@@ -78,24 +46,7 @@ def carried_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name != "text"]
 
 
-def clean_sentences(sentences: DataFrame, column: str = "text") -> DataFrame:
-    """Delete carriage returns from sentences whose positions are already fixed."""
-    return sentences.withColumn(column, delete_carriage_returns(column))
-
-
-def split_sentences(notes: DataFrame, splitter: Splitter = PLAIN) -> DataFrame:
-    """One row per sentence: ``doc_id``, ``sent_num``, ``sent_begin``, ``sent_end`` and ``text``."""
-    documents = distinct_documents(notes.select("doc_id", "text"))
-    return clean_sentences(sentence_rows(documents, splitter, positions=True))
-
-
 def match_documents(notes: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per match of each rule in a whole note; a match may cross a sentence end."""
     documents = possible_matches(notes.select("doc_id", "text"), lexicon)
     return documents.select("doc_id", F.inline(lexicon.find())).distinct()
-
-
-def _shifted(items: Column, by: int) -> Column:
-    """The array moved so that each place holds the item ``by`` places on; it is never made longer."""
-    padded = F.concat(F.array_repeat(F.lit(None), -by), items) if by < 0 else items
-    return F.slice(padded, max(by, 0) + 1, F.size(items)) if by else items

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from notesieve.functions.expressions import once, ratio
 from notesieve.functions.sentences import PLAIN, Splitter
 from notesieve.lexicon import Keywords, Lexicon
-from notesieve.operators.documents import note_and_sentence_rows, prepare_documents
+from notesieve.operators.documents import prepare_for
+from notesieve.operators.sentences import note_and_sentence_rows
 
 # A note's depth is the place here of the last step that it survives.
 STEPS = ("all", "keyword", "regex", "instance")
@@ -22,7 +23,7 @@ _SAMPLE_SEED = 1
 def with_filter_depth(notes: DataFrame, keywords: Keywords, lexicon: Lexicon) -> DataFrame:
     """Prepare notes and add their ``depth`` through the two filters; rules run only on key-term hits."""
     depth = F.when(keywords.hit(), F.when(lexicon.matches(), REGEX).otherwise(KEYWORD)).otherwise(ALL)
-    return prepare_documents(notes).withColumn("depth", once(depth))
+    return prepare_for(notes, keywords).withColumn("depth", once(depth))
 
 
 def funnel_counts(

@@ -18,7 +18,8 @@ from notesieve.functions.expressions import once
 from notesieve.functions.sentences import PLAIN, Splitter
 from notesieve.functions.text import delete_carriage_returns
 from notesieve.lexicon import Lexicon
-from notesieve.operators.documents import carried_columns, possible_matches, sentence_rows
+from notesieve.operators.documents import carried_columns, possible_matches
+from notesieve.operators.sentences import sentence_rows
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from notesieve.functions.expressions import once
 from notesieve.functions.sentences import PLAIN, Splitter
 from notesieve.lexicon import Lexicon
-from notesieve.operators.documents import clean_sentences, distinct_documents
+from notesieve.operators.documents import distinct_documents
 from notesieve.operators.instances import NEAREST_SENTENCES, ContextShape, instance_id, matching_sentences
+from notesieve.operators.sentences import clean_sentences
 
 
 def annotate(notes: DataFrame, lexicon: Lexicon, splitter: Splitter = PLAIN) -> DataFrame:

@@ -1,0 +1,59 @@
+"""A first pass over a large corpus that rules out most notes at close to the speed of reading them.
+
+Spark's own functions search for one term at a time. Arrow's RE2 engine searches for all terms at once,
+whatever their case, which is several times faster when few notes match. It knows a different syntax, so
+it gets a looser form of the patterns and only rules notes out; the JVM decides on the rest.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from notesieve.functions.patterns import GuardedPattern
+
+# The input per core from which the screen repays starting Python workers: 0 for always, -1 for never.
+THRESHOLD_SETTING = "spark.notesieve.screen.bytesPerCore"
+DEFAULT_THRESHOLD = 16 << 20
+
+# The one capital whose lower case, of two characters, ignoring case does not cover.
+_UNFOLDABLE = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+
+
+def blank_non_matches(notes: DataFrame, patterns: Iterable[GuardedPattern]) -> DataFrame:
+    """In a large table, set ``text`` to null where no pattern can match it. Every row is kept."""
+    screen = screening_pattern(patterns) if _is_large(notes) else None
+    if screen is None:
+        return notes
+
+    @F.arrow_udf("boolean")
+    def may_match(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, screen)
+
+    return notes.withColumn("text", F.when(may_match("text"), F.col("text")))
+
+
+def screening_pattern(patterns: Iterable[GuardedPattern]) -> str | None:
+    """An RE2 pattern that finds every text whose lower case some pattern matches; None if there is none."""
+    alternatives = [pattern.loose for pattern in patterns]
+    if None in alternatives:
+        return None
+    screen = f"(?is){'|'.join([_UNFOLDABLE, *alternatives])}"
+    try:
+        pc.match_substring_regex("", screen)
+    except pa.ArrowInvalid:
+        return None
+    return screen
+
+
+def _is_large(notes: DataFrame) -> bool:
+    spark = notes.sparkSession
+    threshold = int(spark.conf.get(THRESHOLD_SETTING, str(DEFAULT_THRESHOLD)))
+    if threshold <= 0 or notes.isStreaming:
+        return threshold == 0
+    estimate = notes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) >= threshold * spark.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ from notesieve.operators.scoring import output_labels, predict
 from notesieve.sources import schemas
 from notesieve.sources.rules import read_lexicon
 from notesieve.sources.scratch import materialize
-from notesieve.sources.tables import Location, publish, read_table, read_texts
+from notesieve.sources.tables import Location, read_table
 from notesieve.sources.versioned import DELETED, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -22,19 +22,6 @@ log = logging.getLogger(__name__)
 _APPLIED_EDITS = "doc_id bigint, edited_at timestamp_ntz, edit_id bigint"
 
 
-def classify_notes(
-    spark: SparkSession,
-    notes: Location,
-    lexicon: str,
-    model: str,
-    output: str,
-    shape: ContextShape = NEAREST_SENTENCES,
-) -> DataFrame:
-    """Write a prediction for every instance of every note, as a table that edits can be applied to."""
-    instances = extract_instances(read_texts(spark, notes, schemas.NOTE_TEXTS), read_lexicon(spark, lexicon), shape)
-    return publish(predict(instances, load_classifier(spark, model)), output)
-
-
 def apply_edits(
     spark: SparkSession,
     edits: Location,
@@ -43,7 +30,7 @@ def apply_edits(
     output: str,
     shape: ContextShape = NEAREST_SENTENCES,
 ) -> DataFrame:
-    """Score the edited notes again and replace their rows in a table written by :func:`classify_notes`.
+    """Score the edited notes again and replace their rows in a table written by ``classify_notes``.
 
     The version of each edited note is kept beside the table, so an edit that was applied before, or
     that is older than one that was, changes nothing. Rebuilding the table forgets those versions.

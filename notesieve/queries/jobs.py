@@ -65,7 +65,7 @@ def prediction_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the predictions of all notes, then bring them up to date by scoring only the edited notes."""
     study, output = Study(spark, sf_dir), new_folder(spark, "predictions")
     lexicon, model = study.path("lexicon_rules"), study.path("model_vocab")
-    amendments.classify_notes(spark, study.path("notes"), lexicon, model, output)
+    funnel_jobs.classify_notes(spark, study.path("notes"), lexicon, model, output)
     current = amendments.apply_edits(spark, study.path("note_edits"), lexicon, model, output)
     score = F.greatest(*(class_column("prob", label) for label in CLASSES))
     return current.select("doc_id", "sent_num", "prediction", score.alias("score"))

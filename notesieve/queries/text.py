@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notesieve.functions.sentences import CLINICAL
-from notesieve.operators import cohort, documents, instances, mentions
+from notesieve.operators import cohort, documents, instances, mentions, sentences
 from notesieve.queries.study import Study
 from notesieve.sources.e_cigarette import e_cigarette_lexicon
 
@@ -36,12 +36,12 @@ def regex_filter_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every note's numbered sentences with their positions."""
-    return documents.split_sentences(Study(spark, sf_dir).notes())
+    return sentences.split_sentences(Study(spark, sf_dir).notes())
 
 
 def split_sentences_clinical(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sentences that do not break at decimals or clinical abbreviations."""
-    return documents.split_sentences(Study(spark, sf_dir).notes(), CLINICAL)
+    return sentences.split_sentences(Study(spark, sf_dir).notes(), CLINICAL)
 
 
 def match_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

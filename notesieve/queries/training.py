@@ -9,7 +9,7 @@ from notesieve.models.experiments import held_out_predictions, tfidf_inputs, wor
 from notesieve.models.trainers import train_mlp, train_svm, train_word_svm
 from notesieve.models.word_vectors import WordVectors
 from notesieve.operators.examples import examples_with_text, is_held_out
-from notesieve.plans import amendments, training
+from notesieve.plans import funnel, training
 from notesieve.queries.study import Study
 from notesieve.sources.scratch import new_folder
 
@@ -101,7 +101,7 @@ def train_and_classify_notes(spark: SparkSession, sf_dir: str) -> DataFrame:
     study, model = Study(spark, sf_dir), new_folder(spark, "classifier")
     training.train_classifier_job(spark, study.path("train_examples"), model)
     notes, lexicon = study.path("notes"), study.path("lexicon_rules")
-    predictions = amendments.classify_notes(spark, notes, lexicon, model, new_folder(spark, "predictions"))
+    predictions = funnel.classify_notes(spark, notes, lexicon, model, new_folder(spark, "predictions"))
     return predictions.select("doc_id", "sent_num", "prediction")
 
 

@@ -18,8 +18,10 @@ from pyspark.sql.types import StructType
 from notesieve.sources.frames import conform, small_frame
 from notesieve.sources.scratch import materialize, runs_in_one_process
 
-# Ids are counted in buckets of this width to find slices that hold similar numbers of rows.
-_BUCKET_WIDTH = 1_000
+# The database counts its ids in buckets, to find slices that hold similar numbers of rows.
+_NARROWEST_BUCKET = 1_000
+_MOST_BUCKETS = 1_000_000
+
 _ROWS_PER_INSERT = 5_000
 
 # Spark's default type for strings is a large object, which many databases cannot compare.
@@ -125,16 +127,8 @@ class DatabaseTable:
         Ids come in dense runs with wide gaps, so slices of equal width would leave one task with
         nearly everything. The outer slices are open-ended: each row is in exactly one.
         """
-        column, count = self.column(id_column), self.database.connections
-        if count == 1:
-            return ["1 = 1"]
-        buckets = self.database.query(
-            f"(SELECT MIN(id) AS first_id, COUNT(*) AS n FROM (SELECT {column} AS id,"
-            f" FLOOR({column} / {_BUCKET_WIDTH}) AS bucket FROM {self.name}) ids GROUP BY bucket) buckets"
-        ).toDF("first_id", "n")
-        shares = [i / count for i in range(1, count)]
-        quantiles = buckets.agg(F.percentile("first_id", shares, F.col("n").cast("long"))).first()[0]
-        cuts = sorted({min(int(quantile), 2**63 - 1) for quantile in quantiles or []})
+        column = self.column(id_column)
+        cuts = self._quantiles(column, self.database.connections)
         if not cuts:
             return ["1 = 1"]
         inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
@@ -152,6 +146,23 @@ class DatabaseTable:
             name = f"index_{uuid.uuid4().hex[:16]}"
             self.database.execute(f"CREATE INDEX {name} ON {self.name} ({self.column(index)})")
 
+    def _quantiles(self, column: str, parts: int) -> list[int]:
+        """The distinct ids that divide the rows into about equal parts."""
+        extent = f"(SELECT COUNT({column}) AS n, MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) extent"
+        n_rows, low, high = self.database.query(extent).first()
+        if parts == 1 or not n_rows:
+            return []
+        width = _NARROWEST_BUCKET
+        if n_rows > _MOST_BUCKETS:
+            width = max(width, int(high - low) // _MOST_BUCKETS)
+        buckets = self.database.query(
+            f"(SELECT MIN(id) AS first_id, COUNT(*) AS n FROM (SELECT {column} AS id,"
+            f" FLOOR({column} / {width}) AS bucket FROM {self.name}) ids GROUP BY bucket) buckets"
+        ).toDF("first_id", "n")
+        shares = [i / parts for i in range(1, parts)]
+        quantiles = buckets.agg(F.percentile("first_id", shares, F.col("n").cast("long"))).first()[0]
+        return sorted({min(int(quantile), int(high)) for quantile in quantiles})
+
     @cached_property
     def _stored_names(self) -> dict[str, str]:
         return {name.lower(): name for name in self.database.query(self.name).columns}

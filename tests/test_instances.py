@@ -3,8 +3,9 @@
 import pytest
 
 from notesieve.functions.sentences import CLINICAL, plain_splitter
-from notesieve.operators.documents import prepare_documents, split_sentences
+from notesieve.operators.documents import prepare_documents
 from notesieve.operators.instances import ContextShape, context_window, extract_instances
+from notesieve.operators.sentences import split_sentences
 from notesieve.queries import text
 from notesieve.sources.e_cigarette import e_cigarette_lexicon
 from tests.helpers import assert_rows, notes_of, physical_plan

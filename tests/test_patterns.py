@@ -1,17 +1,19 @@
 """A guard must never change what a pattern matches. Java's own engine is the judge."""
 
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from notesieve.functions.patterns import guard
+from notesieve.functions.patterns import WORD_END, WORD_START, guard
 from notesieve.lexicon import Keywords, Lexicon
 from notesieve.operators.documents import keyword_prefilter, match_documents, regex_filter_documents
+from notesieve.operators.screening import screening_pattern
 from tests.helpers import assert_rows, notes_of
 
-ATOMS = st.sampled_from(["a", "b", "ab", "aba", "é", " ", "-", r"\.", ".", "[ab]", "[^a]", r"\s", r"\p{L}", r"\n"])
+ATOMS = st.sampled_from(["a", "b", "ab", "aba", "é", " ", "-", r"\.", ".", "[a-b -]", "[^a]", r"\s", r"\p{L}", r"\n"])
 REPEATS = st.sampled_from(["", "", "", "?", "*", "+", "{2}", "{0,2}", "{1,}", "+?", "?+"])
-POSITIONS = st.sampled_from([r"\b", r"\B", "^", "$", "(?<!a)", "(?<=b)"])
+POSITIONS = st.sampled_from([r"\b", r"\B", "^", "$", "(?<!a)", "(?<=b)", WORD_START, WORD_END])
 
 
 def sequences(parts):
@@ -37,6 +39,7 @@ def test_guarding_changes_no_match(spark, pattern, texts):
         assert rewritten.matcher(text).replaceAll("<$0>") == marked
         if marked != text:
             assert all(any(part in text for part in clause) for clause in guarded.clauses)
+            assert guarded.loose is None or pc.match_substring_regex(text.upper(), screening_pattern([guarded])).as_py()
 
 
 @pytest.mark.parametrize(

@@ -9,9 +9,9 @@ from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, pr
 
 from notesieve.classes import CLASSES
 from notesieve.models.pretrained import TransformerModel, model_splitter, ship_model
-from notesieve.operators.documents import split_sentences
 from notesieve.operators.instances import ContextShape, extract_instances
 from notesieve.operators.scoring import predict
+from notesieve.operators.sentences import split_sentences
 from notesieve.plans import funnel, training
 from notesieve.sources.e_cigarette import e_cigarette_lexicon
 from tests.helpers import assert_rows, notes_of

@@ -1,0 +1,62 @@
+"""The screen for large inputs must change no result."""
+
+import pytest
+
+from notesieve.lexicon import Keywords, Lexicon
+from notesieve.operators.documents import keyword_prefilter, match_documents
+from notesieve.operators.screening import THRESHOLD_SETTING, blank_non_matches
+from notesieve.queries import curation, jobs, streams, text
+from notesieve.queries.study import Study
+from tests.awkward_study import RULES
+from tests.helpers import assert_rows, notes_of, physical_plan
+
+
+@pytest.fixture
+def set_threshold(spark):
+    yield lambda bytes_per_core: spark.conf.set(THRESHOLD_SETTING, bytes_per_core)
+    spark.conf.unset(THRESHOLD_SETTING)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        jobs.classify_mentions,
+        jobs.funnel_counts,
+        jobs.regex_filter_job,
+        text.extract_instances,
+        curation.keyword_yield,
+        curation.monthly_rule_trend,
+        streams.stream_regex_filter,
+    ],
+)
+def test_queries_give_the_same_rows(spark, given, set_threshold, query):
+    set_threshold(-1)
+    expected = query(spark, given.folder).collect()
+    set_threshold(0)
+    assert_rows(query(spark, given.folder), expected)
+
+
+def test_edge_cases_give_the_same_matches(spark, awkward, set_threshold):
+    set_threshold(0)
+    outlined = [rule for rule in RULES if "(?i)" not in rule[1]]
+    found = match_documents(Study(spark, awkward.folder).notes(), Lexicon(outlined))
+    assert "ArrowEvalPython" in physical_plan(found)
+    ids = {rule[0] for rule in outlined}
+    assert_rows(found, [(note.doc_id, *m) for note in awkward.notes for m in note.matches if m.rule_id in ids])
+
+
+def test_capitals_with_unusual_lower_cases(spark, set_threshold):
+    set_threshold(0)
+    notes = notes_of(spark, "SMO\N{KELVIN SIGN}E", "BIDİ", "ΚΑΠΝΟΣ", "\N{LATIN SMALL LETTER LONG S}moke")
+    hits = keyword_prefilter(notes, Keywords([["smoke"], ["bidi"], ["καπνος"]]))
+    assert_rows(hits.select("doc_id"), [(1,), (2,), (3,)])
+
+
+def test_only_large_inputs_are_screened(spark, given, set_threshold):
+    study = Study(spark, given.folder)
+    notes, patterns = study.notes(), study.keywords().patterns.values()
+    assert blank_non_matches(notes, patterns) is notes
+    set_threshold(100)
+    left = blank_non_matches(notes, patterns).dropna().distinct().count()
+    assert left == pytest.approx(sum(bool(note.phrases) for note in given.notes), rel=0.01)
+    assert blank_non_matches(notes, Lexicon(RULES).patterns.values()) is notes
