@@ -15,7 +15,7 @@ from notesieve.functions.sentences import CLINICAL, PLAIN
 from notesieve.models.pretrained import model_splitter
 from notesieve.operators.batches import STAGES, RangeGrid
 from notesieve.operators.instances import ContextShape
-from notesieve.plans import amendments, database, funnel, training
+from notesieve.plans import amendments, database, funnel, maintenance, training
 from notesieve.plans.resumable import Batching
 from notesieve.queries import catalog
 from notesieve.session import build_session
@@ -46,6 +46,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-daily-funnel": streams.stream_daily_funnel,
     "stream-patients": streams.stream_patient_history,
     "stream-edits": streams.stream_edited_candidates,
+    "compact": maintenance.compact_table,
     "report": catalog.report_job,
 }
 
@@ -65,6 +66,7 @@ _HELP = {
     "ledger": "the folder that records finished ranges",
     "log": "the log of an earlier run",
     "checkpoint": "the folder in which the stream keeps its progress",
+    "table": "the output folder of another command",
     "study": "a folder of <table>.parquet files",
 }
 
@@ -148,6 +150,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
             return getattr(options, name)
         case name:
             table = _location(spark, getattr(options, name), options.database)
+            if not isinstance(table, parameter.annotation):
+                raise SystemExit(f"--{name} must be a database table, as in {DATABASE_PREFIX}<table>")
             if name in _REQUIRED_COLUMNS:
                 require_columns(spark, table, _REQUIRED_COLUMNS[name])
             return table

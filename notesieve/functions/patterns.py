@@ -103,7 +103,7 @@ def any_pattern(patterns: Iterable[GuardedPattern], text: str, exact: bool = Tru
         leads, tests = zip(*members)
         shared = f"{_contains(text, _from_rarest_letter(commonprefix(leads)))} AND " if stem else ""
         alternatives.append(f"{shared}({' OR '.join(tests)})")
-    return f"coalesce({' OR '.join(alternatives) or 'false'}, false)"
+    return f"({text} IS NOT NULL AND ({' OR '.join(alternatives) or 'false'}))"
 
 
 def _contains(text: str, substring: str) -> str:

@@ -102,7 +102,7 @@ class Lexicon:
             pattern = self.patterns[rule_id]
             result = call.format(text, sql_string(pattern.regex))
             cases.append((pattern.may_match(text), f"struct({rule_id}L, {sql_string(category)}, {result})"))
-        return _values_where(cases, f"struct<rule_id: bigint, category: string, {field}>")
+        return _values_where(text, cases, f"struct<rule_id: bigint, category: string, {field}>")
 
 
 class Keywords:
@@ -132,13 +132,13 @@ class Keywords:
 
 
 def _matching_ids(patterns: dict[int, GuardedPattern], text: str) -> Column:
-    return F.expr(_values_where([(p.matches(text), f"{key}L") for key, p in patterns.items()], "bigint"))
+    return F.expr(_values_where(text, [(p.matches(text), f"{key}L") for key, p in patterns.items()], "bigint"))
 
 
-def _values_where(cases: Iterable[tuple[str, str]], element_type: str) -> str:
-    """SQL for the array of those values whose condition holds."""
+def _values_where(text: str, cases: Iterable[tuple[str, str]], element_type: str) -> str:
+    """SQL for the array of those values whose condition holds; for null text none is even tested."""
     values = ", ".join(f"CASE WHEN {condition} THEN {value} END" for condition, value in cases)
-    return f"array_compact(CAST(array({values}) AS array<{element_type}>))"
+    return f"array_compact(CAST(if({text} IS NULL, array(), array({values})) AS array<{element_type}>))"
 
 
 def _located(fenced_by_rule: Column, offset: Column | int, *leading: Column) -> Column:

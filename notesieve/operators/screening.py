@@ -18,7 +18,7 @@ from notesieve.functions.patterns import GuardedPattern
 
 # The input per core from which the screen repays starting Python workers: 0 for always, -1 for never.
 THRESHOLD_SETTING = "spark.notesieve.screen.bytesPerCore"
-DEFAULT_THRESHOLD = 16 << 20
+DEFAULT_THRESHOLD = 4 << 20
 
 # The one capital whose lower case, of two characters, ignoring case does not cover.
 _UNFOLDABLE = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"

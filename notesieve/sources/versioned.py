@@ -26,14 +26,17 @@ DELETED = "deleted"
 MAX_MERGES = 16
 
 _MARKER = "_COMMITTED"
+_WHOLE_TABLE = ("replace", "compact")
 _FOLDER = re.compile(r"commit=(\d+)-(append|replace|compact|merge)(?:\.(\w+))?-(\w*)-\w+")
 
 
 class _Commit(NamedTuple):
+    """What a folder's name says. ``detail`` is the key of a merge, or the generation of a compaction."""
+
     folder: str
     number: int
     kind: str
-    key: str | None
+    detail: str | None
     tag: str
 
 
@@ -63,7 +66,10 @@ class VersionedTable:
 
     def generation(self) -> int:
         """A number that changes only when the table is replaced."""
-        return next((commit.number for commit in self._finished() if commit.kind == "replace"), 0)
+        for commit in self._finished():
+            if commit.kind in _WHOLE_TABLE:
+                return int(commit.detail or commit.number)
+        return 0
 
     def read(self) -> DataFrame:
         """The table as of now; later commits do not affect the returned frame."""
@@ -75,7 +81,7 @@ class VersionedTable:
         merges = [commit for commit in live if commit.kind == "merge"]
         rows = self._scan(live)
         if merges:
-            key = merges[0].key
+            key = merges[0].detail
             merged = self._scan(merges).groupBy(F.col(key).alias("_key")).agg(F.max("commit").alias("_last"))
             outdated = (F.col(key) == F.col("_key")) & (F.col("commit") < F.col("_last"))
             rows = rows.where(~F.col(DELETED).eqNullSafe(True)).join(merged, outdated, "left_anti")
@@ -95,7 +101,7 @@ class VersionedTable:
         A change whose optional ``deleted`` column is true removes its key's rows and adds none.
         """
         merges = [commit for commit in self._live() if commit.kind == "merge"]
-        if len(merges) >= MAX_MERGES or any(commit.key != key for commit in merges):
+        if len(merges) >= MAX_MERGES or any(commit.detail != key for commit in merges):
             self.compact()
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
@@ -103,7 +109,7 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Rewrite the current rows as a single commit."""
-        self._commit(self.read(), "compact", self.last_tag() or "")
+        self._commit(self.read(), f"compact.{self.generation()}", self.last_tag() or "")
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned commit folders, which may be removed while no job uses the table."""
@@ -150,6 +156,6 @@ class VersionedTable:
         live = []
         for commit in self._finished():
             live.append(commit)
-            if commit.kind in ("replace", "compact"):
+            if commit.kind in _WHOLE_TABLE:
                 break
         return live

@@ -43,8 +43,10 @@ def test_a_stream_runs_until_it_has_caught_up(spark, awkward, tmp_path):
     assert not spark.streams.active
 
 
-def test_a_report_is_written(spark, awkward, tmp_path):
+def test_a_report_is_written_and_compacted(spark, awkward, tmp_path, caplog):
     run("report", "rule_hit_stats", study=awkward.folder, output=tmp_path)
+    run("compact", table=tmp_path)
+    assert caplog.text.count("no longer needed") == 1
     assert read_table(spark, str(tmp_path)).count() == len(awkward.rules)
 
 
