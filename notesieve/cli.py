@@ -61,6 +61,7 @@ _HELP = {
     "lexicon": f"a file of pattern,category lines, a Parquet table of rules, or {BUNDLED_LEXICON}",
     "model": "the classifier: an ONNX folder, a folder saved by train or finetune, or a vocabulary table",
     "encoder": "the encoder: an ONNX folder or a vocabulary table",
+    "pretrained": "the model to start from: an ONNX folder or a vocabulary table",
     "source": "the output of the filter or predict command",
     "output": "where the result is written",
     "ledger": "the folder that records finished ranges",

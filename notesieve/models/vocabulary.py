@@ -1,7 +1,8 @@
 """A model that is a table: each token has class weights and an embedding.
 
 Applying it is a join of words with the table and a sum per context, so it runs entirely in the JVM.
-Spark broadcasts the table when its size allows and shuffles it otherwise.
+A table that measures small is broadcast. A larger one is shuffled, and adaptive execution then splits
+the partitions of frequent words.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from notesieve.functions.expressions import once
 from notesieve.functions.scores import SOFTMAX
 from notesieve.functions.text import words
 from notesieve.operators.documents import carried_columns
+from notesieve.operators.partitioning import fits_broadcast
 from notesieve.sources.frames import collect_bounded
 
 START, END, UNKNOWN = "[CLS]", "[SEP]", "[UNK]"
@@ -36,7 +38,7 @@ class VocabularyModel:
         by_name = {row.token: row for row in special}
         if missing := [name for name in names if name not in by_name]:
             raise ValueError(f"the vocabulary lacks {', '.join(missing)}")
-        self._vocabulary = vocabulary
+        self._vocabulary = F.broadcast(vocabulary) if fits_broadcast(vocabulary) else vocabulary
         self._unknown = by_name[UNKNOWN]
         self._max_words = max_tokens - 2
 
@@ -58,7 +60,7 @@ class VocabularyModel:
     def score_contexts(self, contexts: DataFrame) -> DataFrame:
         """Replace ``text`` with ``logits`` in class order."""
         keys = carried_columns(contexts)
-        logits = _elementwise("sum", len(self.labels))
+        logits = elementwise("sum", "_value", len(self.labels))
         return self._look_up(contexts, keys, _words(), "weights").groupBy(keys).agg(logits.alias("logits"))
 
     def encode(self, contexts: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ class VocabularyModel:
         keys = carried_columns(contexts)
         return self._look_up(contexts, keys, _words(), "embedding").groupBy(keys).agg(
             F.count("*").cast("int").alias("n_tokens"),
-            _elementwise("avg", len(self._unknown.embedding)).alias("features"),
+            elementwise("avg", "_value", len(self._unknown.embedding)).alias("features"),
         )
 
     def _look_up(self, contexts: DataFrame, keys: list[str], text_words: Column, field: str) -> DataFrame:
@@ -78,9 +80,9 @@ class VocabularyModel:
         return tokens.join(entries, "_token", "left").withColumn("_value", value)
 
 
-def _elementwise(aggregate: str, length: int) -> Column:
-    """Aggregate the tokens' arrays place by place, in a fixed-size buffer that is combined before the shuffle."""
-    return F.expr(f"array({', '.join(f'{aggregate}(_value[{i}])' for i in range(length))})")
+def elementwise(aggregate: str, column: str, length: int) -> Column:
+    """Aggregate arrays place by place, in a fixed-size buffer that is combined before the shuffle."""
+    return F.expr(f"array({', '.join(f'{aggregate}({column}[{i}])' for i in range(length))})")
 
 
 def _words() -> Column:

@@ -18,7 +18,7 @@ HOT_KEY_ROWS = 5_000
 # A key outside the 200 largest holds under half a percent of the rows and needs no help.
 MAX_HOT_KEYS = 200
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
@@ -46,13 +46,17 @@ def salted_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Join a materialized table of string keys and a few numbers: broadcast if it is small, else salted."""
-    row_bytes = F.octet_length(key) + 16 * len(lookup.columns)
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes:
+    """Join a table that is cheap to read twice: broadcast if it measures small, else salted."""
+    if fits_broadcast(lookup, max_bytes):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
 
 
+def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a table by the length of its rows as JSON, which accounts for strings and arrays of any size."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number rows without gaps by the unique columns ``order``, never bringing them into one task.
 

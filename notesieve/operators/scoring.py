@@ -22,6 +22,7 @@ from notesieve.functions.scores import (
     softmax_scores,
 )
 from notesieve.models.interfaces import Classifier
+from notesieve.operators.partitioning import lookup_join
 from notesieve.sources.frames import collect_bounded
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ def apply_activation(outputs: DataFrame, configs: DataFrame, strict: bool = Fals
         if strict:
             raise ValueError(message)
         log.error(message)
-    return _score_per_logit(_finite_outputs(outputs).join(models.where(known), "model_id"))
+    return _score_per_logit(lookup_join(_finite_outputs(outputs), models.where(known), "model_id"))
 
 
 def override_activation(outputs: DataFrame, activation: str) -> DataFrame:
@@ -94,9 +95,9 @@ def class_probabilities(outputs: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def complete_outputs(outputs: DataFrame, configs: DataFrame) -> DataFrame:
-    """The distinct outputs with one finite logit for every class, beside their model's ``class_labels``."""
-    models = configs.where(F.size("class_labels") == len(CLASSES)).select("model_id", "class_labels")
-    return _finite_outputs(outputs.where(F.size("logits") == len(CLASSES))).join(models, "model_id")
+    """The distinct outputs with one finite logit for every class, beside their model's configuration."""
+    models = configs.where(F.size("class_labels") == len(CLASSES))
+    return lookup_join(_finite_outputs(outputs.where(F.size("logits") == len(CLASSES))), models, "model_id")
 
 
 def with_probabilities(complete: DataFrame) -> DataFrame:
@@ -117,10 +118,10 @@ def ensemble_predictions(outputs: DataFrame, configs: DataFrame, weights: Mappin
     members = (
         configs.where(F.col("model_name").isin(*weights))
         .groupBy("model_name")
-        .agg(F.min("model_id").alias("model_id"))
-        .select("model_id", shares[F.col("model_name")].alias("share"))
+        .agg(F.min("model_id").alias("model_id"), F.min_by("class_labels", "model_id").alias("class_labels"))
+        .withColumn("share", shares[F.col("model_name")])
     )
-    votes = with_probabilities(complete_outputs(outputs, configs).join(members, "model_id"))
+    votes = with_probabilities(complete_outputs(outputs, members))
     means = F.array(*(F.sum(F.col("probabilities")[i] * F.col("share")) for i in range(len(CLASSES))))
     combined = votes.groupBy("example_id").agg(means.alias("means"), F.count("*").alias("n_votes"))
     at_top = F.transform("means", lambda mean: mean >= F.array_max("means") - _TIE_TOLERANCE)
@@ -145,5 +146,6 @@ def _score_per_logit(outputs: DataFrame) -> DataFrame:
 def _decoded(outputs: DataFrame, configs: DataFrame) -> DataFrame:
     """The outputs with exactly one finite logit per label of their model, with their ``scores``."""
     models = configs.select("model_id", "class_labels", _configured_activation().alias("activation"))
-    fitting = _finite_outputs(outputs).join(models, "model_id").where(F.size("logits") == F.size("class_labels"))
+    configured = lookup_join(_finite_outputs(outputs), models, "model_id")
+    fitting = configured.where(F.size("logits") == F.size("class_labels"))
     return fitting.withColumn("scores", once(activate(F.col("logits"), F.col("activation"))))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notesieve.models import experiments
-from notesieve.models.saved import TrainedClassifier, load_classifier, load_pretrained
+from notesieve.models.finetuning import finetune_vocabulary
+from notesieve.models.saved import TrainedClassifier, is_transformer, load_classifier, load_pretrained
 from notesieve.operators.examples import is_held_out, rejected_examples
 from notesieve.operators.metrics import accuracy, overall_metrics
 from notesieve.sources import schemas
+from notesieve.sources.scratch import materialize
 from notesieve.sources.tables import Location, publish, read_table
 
 log = logging.getLogger(__name__)
@@ -58,15 +60,23 @@ def train_classifier_job(spark: SparkSession, examples: Location, output: str) -
     TrainedClassifier.fit_words(usable).save(spark, output)
 
 
-def finetune_job(spark: SparkSession, examples: Location, encoder: str, output: str) -> DataFrame:
-    """Turn a pretrained encoder into a classifier for the prediction jobs by training its output layer.
+def finetune_job(spark: SparkSession, examples: Location, pretrained: str, output: str) -> DataFrame:
+    """Adapt a pretrained model to the labelled contexts and save it for the prediction jobs.
 
-    The encoder's own weights are not changed. Returns the saved model's held-out predictions.
+    A vocabulary model has all its weights tuned. An ONNX graph cannot be trained, so it stays frozen
+    under a new output layer. Returns the saved model's held-out predictions.
     """
     usable = experiments.study_examples(read_table(spark, examples, schemas.TRAIN_EXAMPLES))
     training = usable.where(~is_held_out()).select("example_id", "label", "text")
-    TrainedClassifier.fit_head(training, encoder).save(spark, output)
-    return experiments.classifier_predictions(usable.where(is_held_out()), load_classifier(spark, output))
+    if is_transformer(spark, pretrained):
+        TrainedClassifier.fit_head(training, pretrained).save(spark, output)
+    else:
+        publish(finetune_vocabulary(read_table(spark, pretrained, schemas.MODEL_VOCAB), training), output)
+    tested = experiments.classifier_predictions(usable.where(is_held_out()), load_classifier(spark, output))
+    predictions = materialize(tested)
+    result = accuracy(predictions, []).first()
+    log.info("%d of %d held-out examples are classified correctly", result.n_correct, result.n)
+    return predictions
 
 
 def _set_aside_unusable(spark: SparkSession, examples: Location, output: str) -> DataFrame:

@@ -73,7 +73,7 @@ def train_ensemble(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def finetune_sequence_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Held-out predictions of the study's encoder under a newly trained and saved output layer."""
+    """Held-out predictions of the study's classifier after it is fine-tuned on the other examples and saved."""
     return training.finetune_job(spark, *_examples_and_encoder(spark, sf_dir), new_folder(spark, "classifier"))
 
 

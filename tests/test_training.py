@@ -20,7 +20,7 @@ from notesieve.queries.study import Study
 from notesieve.sources.e_cigarette import e_cigarette_lexicon
 from notesieve.sources.frames import small_frame
 from notesieve.sources.tables import read_table
-from tests.brute_force import grouped, words
+from tests.brute_force import grouped, softmax, words
 from tests.helpers import assert_rows, notes_of
 
 
@@ -125,7 +125,6 @@ def test_nearest_words_are_exact_over_several_passes(spark):
         (training.train_mlp_word2vec, 0.1),
         (training.train_mlp_encoder, 0.2),
         (training.train_ensemble, 0.1),
-        (training.finetune_sequence_classifier, 0.2),
     ],
 )
 def test_models_beat_the_commonest_label(spark, given, query, lead):
@@ -138,6 +137,15 @@ def test_models_beat_the_commonest_label(spark, given, query, lead):
             assert row.prediction == CLASSES[np.mean(distributions, axis=0).argmax()]
 
 
+def test_finetuning_improves_on_the_pretrained_model(spark, given):
+    result = training.finetune_sequence_classifier(spark, given.folder).collect()
+    assert_rows([row[:2] for row in result], [(example.example_id, example.label) for example in held_out(given)])
+    assert accuracy(result) >= commonest_share(result) + 0.2
+    before = [softmax(given.logits(example.text))[CLASSES.index(example.label)] for example in held_out(given)]
+    after = [row.probabilities[CLASSES.index(row.label)] for row in result]
+    assert np.log(after).mean() > np.log(before).mean()
+
+
 def test_model_comparison_follows_from_its_written_predictions(spark, given, tmp_path):
     model = given.path("model_vocab")
     metrics = model_comparison_job(spark, given.path("train_examples"), model, model, str(tmp_path))
