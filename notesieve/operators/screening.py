@@ -38,7 +38,7 @@ def blank_non_matches(notes: DataFrame, patterns: Iterable[GuardedPattern]) -> D
 
 
 def screening_pattern(patterns: Iterable[GuardedPattern]) -> str | None:
-    """An RE2 pattern that finds every text whose lower case some pattern matches; None if there is none."""
+    """An RE2 pattern that finds every text whose lower case some pattern matches; None if none can be made."""
     alternatives = [pattern.loose for pattern in patterns]
     if None in alternatives:
         return None

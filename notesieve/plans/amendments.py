@@ -12,6 +12,7 @@ from notesieve.operators.edits import unapplied_edits
 from notesieve.operators.instances import NEAREST_SENTENCES, ContextShape, extract_instances
 from notesieve.operators.scoring import output_labels, predict
 from notesieve.sources import schemas
+from notesieve.sources.frames import spread
 from notesieve.sources.rules import read_lexicon
 from notesieve.sources.scratch import materialize
 from notesieve.sources.tables import Location, read_table
@@ -44,7 +45,7 @@ def apply_edits(
     n_notes = fresh.count()
     log.info("%d notes have a new version", n_notes)
     if n_notes:
-        instances = extract_instances(fresh.select("doc_id", "text"), read_lexicon(spark, lexicon), shape)
+        instances = extract_instances(spread(fresh.select("doc_id", "text")), read_lexicon(spark, lexicon), shape)
         cleared = fresh.select("doc_id", F.lit(True).alias(DELETED))
         predictions.merge(predict(instances, classifier).unionByName(cleared, allowMissingColumns=True), "doc_id")
         applied.merge(fresh, "doc_id")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notesieve.operators.usage import patient_status
 from notesieve.queries.study import Study
+from notesieve.sources.frames import has_few_splits
 from notesieve.sources.scratch import new_folder
-from notesieve.sources.tables import has_few_splits
 from notesieve.streaming import jobs
 from notesieve.streaming.micro_batches import Pace
 

@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Commits and micro-batches repeat their plans, whose compiled code should stay warm.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"

@@ -1,4 +1,4 @@
-"""Moving small, bounded tables between Python and Spark."""
+"""Shaping frames, and moving small ones between Python and Spark."""
 
 from __future__ import annotations
 
@@ -30,3 +30,13 @@ def conform(frame: DataFrame, schema: str, *extra: str) -> DataFrame:
     """Select the schema's columns, in its order and with its types, and then any ``extra`` ones."""
     fields = StructType.fromDDL(schema).fields
     return frame.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in fields), *extra)
+
+
+def has_few_splits(frame: DataFrame) -> bool:
+    """Whether a scan of stored rows would use at most half of the cores."""
+    return frame.rdd.getNumPartitions() * 2 <= frame.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Shuffle stored rows over all cores if they have few splits; many rows are processed where they are read."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if has_few_splits(frame) else frame

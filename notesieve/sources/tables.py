@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from notesieve.sources import schemas
-from notesieve.sources.frames import conform
+from notesieve.sources.frames import conform, spread
 from notesieve.sources.jdbc import DatabaseOutput, DatabaseTable
 from notesieve.sources.versioned import VersionedTable
 
@@ -34,17 +34,8 @@ def require_columns(spark: SparkSession, location: Location, names: Sequence[str
 
 
 def read_texts(spark: SparkSession, location: Location, schema: str) -> DataFrame:
-    """Read a table whose rows are costly to process, spreading it if it would leave most cores idle.
-
-    Only an input of very few splits is shuffled; a large one is processed where it is scanned.
-    """
-    table = read_table(spark, location, schema)
-    return table.repartition(spark.sparkContext.defaultParallelism) if has_few_splits(table) else table
-
-
-def has_few_splits(table: DataFrame) -> bool:
-    """Whether a scan of the table would use at most half of the cores."""
-    return table.rdd.getNumPartitions() * 2 <= table.sparkSession.sparkContext.defaultParallelism
+    """Read a table whose rows are costly to process, spreading it if it would leave most cores idle."""
+    return spread(read_table(spark, location, schema))
 
 
 def read_notes_for(spark: SparkSession, notes: Location, cohort: Location) -> DataFrame:
