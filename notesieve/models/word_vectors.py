@@ -62,8 +62,10 @@ class WordVectors:
             stepSize=_STEP_SIZE,
             seed=1,
         )
+        # MLlib deals the sentences out by position, which can be redone after a loss only from stored rows.
+        layout = materialize(stable_partitions(sentences, key, tasks))
         try:
-            model = learner.fit(stable_partitions(sentences, key, tasks))
+            model = learner.fit(layout)
         except IllegalArgumentException as refusal:
             if "vocabulary size should be > 0" not in str(refusal):
                 raise

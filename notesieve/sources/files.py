@@ -13,6 +13,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or lies below it, however the two are spelled."""
+
+    def qualified(name: str) -> str:
+        system, location = _resolve(spark, name)
+        return system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return qualified(path).startswith(qualified(folder))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The length of a file."""
     system, location = _resolve(spark, path)

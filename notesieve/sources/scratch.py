@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notesieve.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,14 +22,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only local mode may fall back to a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if root is None:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         temporary = tempfile.TemporaryDirectory(prefix="notesieve-", ignore_cleanup_errors=True)
         atexit.register(temporary.cleanup)
         root = f"file:{temporary.name}"
-    if context.getCheckpointDir() is None:
+    if in_use is None or not files.is_within(spark, in_use, root):
         context.setCheckpointDir(root)
     return root
 
