@@ -44,3 +44,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, cutting its lineage."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: compressed, and read only in the columns and parts asked for."""
+    folder = new_folder(frame.sparkSession, purpose)
+    frame.write.partitionBy(*partition_by).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
