@@ -9,8 +9,6 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from notesieve.functions.text import SEPARATOR
-
 # Shorter substrings occur in nearly every note and reject too little.
 SELECTIVE_LENGTH = 3
 
@@ -31,10 +29,6 @@ _TOKEN = re.compile(
     re.VERBOSE,
 )
 
-# Classes that mean the same to RE2, and RE2 classes that cover a few common others.
-_PORTABLE_CLASS = re.compile(r"\\[dw]|\[-?(?:\w-\w|[\w .,/']|\\[rntdw.])*-?\]")
-_COVERING_CLASSES = {r"\s": r"[\s\v]", SEPARATOR: "[^a-z0-9]"}
-
 
 @dataclass(frozen=True)
 class Element:
@@ -121,23 +115,6 @@ def openers(outline: Outline) -> set[str]:
     return found
 
 
-def as_re2(outline: Outline) -> str:
-    """The outline in RE2 syntax. Counted repeats become open ones, and a doubtful class takes any character."""
-
-    def spelled(element: Element) -> str:
-        if element.group:
-            atom = f"(?:{as_re2(element.group)})"
-        elif element.character:
-            atom = f"\\x{{{ord(element.character):x}}}"
-        elif _PORTABLE_CLASS.fullmatch(element.source):
-            atom = element.source
-        else:
-            atom = _COVERING_CLASSES.get(element.source, ".")
-        return atom + ("*" if element.optional else "+" if element.repeats else "")
-
-    return "|".join("".join(map(spelled, branch)) for branch in outline)
-
-
 def _skippable(element: Element) -> bool:
     return element.optional or (element.group is not None and may_be_empty(element.group))
 

@@ -22,7 +22,6 @@ from notesieve.functions.pattern_outline import (
     SELECTIVE_LENGTH,
     Clause,
     Outline,
-    as_re2,
     is_selective,
     may_be_empty,
     openers,
@@ -52,14 +51,10 @@ _COMMON_TO_RARE = "etaoinsrhldcumfpgwybvkxjqz"
 
 @dataclass(frozen=True)
 class GuardedPattern:
-    """A pattern ready for Spark, with what is known about the texts that it can match.
-
-    Such a text holds a substring from each of the ``clauses``, and the RE2 pattern ``loose`` matches it.
-    """
+    """A pattern ready for Spark, whose every match holds a substring from each of the ``clauses``."""
 
     regex: str
     clauses: tuple[Clause, ...] = ()
-    loose: str | None = None
     may_be_empty: bool = True
 
     def may_match(self, text: str) -> str:
@@ -83,7 +78,6 @@ def guard(pattern: str) -> GuardedPattern:
     return GuardedPattern(
         regex=_with_unicode_boundaries(_quick_to_fail(pattern, outline)),
         clauses=tuple(filter(is_selective, clauses)) or tuple(clauses[:1]),
-        loose=_loosened(pattern, outline),
         may_be_empty=False,
     )
 
@@ -128,13 +122,3 @@ def _quick_to_fail(pattern: str, outline: Outline) -> str:
     if len(outline) == 1 and (lead := _LEADING_LETTERS.match(pattern)):
         return f"{lead['letters']}(?<={lead[0]}){pattern[lead.end() :]}"
     return f"(?={'|'.join(sorted(openers(outline)))})(?:{pattern})"
-
-
-def _loosened(pattern: str, outline: Outline) -> str:
-    """The outline for RE2, which must not run into an ASCII word where the pattern starts or ends one."""
-    loose = as_re2(outline)
-    if len(outline) > 1:
-        return loose
-    if _LEADING_BOUNDARY.match(pattern) and all(first.isascii() and first.isalnum() for first in openers(outline)):
-        loose = f"(?:^|[^a-z0-9]){loose}"
-    return f"{loose}(?:$|[^a-z0-9])" if pattern.endswith(WORD_END) else loose

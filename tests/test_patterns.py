@@ -1,15 +1,15 @@
 """A guard must never change what a pattern matches. Java's own engine is the judge."""
 
-import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from notesieve.functions.patterns import WORD_END, WORD_START, guard
 from notesieve.lexicon import Keywords, Lexicon
 from notesieve.operators.documents import keyword_prefilter, match_documents, regex_filter_documents
-from notesieve.operators.screening import screening_pattern
-from tests.helpers import assert_rows, notes_of
+from notesieve.sources.tables import read_table
+from tests.helpers import assert_rows, notes_of, physical_plan
 
 ATOMS = st.sampled_from(["a", "b", "ab", "aba", "é", " ", "-", r"\.", ".", "[a-b -]", "[^a]", r"\s", r"\p{L}", r"\n"])
 REPEATS = st.sampled_from(["", "", "", "?", "*", "+", "{2}", "{0,2}", "{1,}", "+?", "?+"])
@@ -39,7 +39,6 @@ def test_guarding_changes_no_match(spark, pattern, texts):
         assert rewritten.matcher(text).replaceAll("<$0>") == marked
         if marked != text:
             assert all(any(part in text for part in clause) for clause in guarded.clauses)
-            assert guarded.loose is None or pc.match_substring_regex(text.upper(), screening_pattern([guarded])).as_py()
 
 
 @pytest.mark.parametrize(
@@ -88,3 +87,23 @@ def test_a_lexicon_of_hundreds_of_rules(spark):
 def test_rule_ids_must_differ():
     with pytest.raises(ValueError, match="unique"):
         Lexicon([(1, "a", "noun"), (1, "b", "noun")])
+
+
+def test_capitals_with_unusual_lower_cases(spark):
+    notes = notes_of(spark, "SMO\N{KELVIN SIGN}E", "BIDİ", "ΚΑΠΝΟΣ", "\N{LATIN SMALL LETTER LONG S}moke")
+    hits = keyword_prefilter(notes, Keywords([["smoke"], ["bidi"], ["καπνος"]]))
+    assert_rows(hits.select("doc_id"), [(1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize("n_other_notes", [100, 300_000])
+def test_ill_formed_bytes_separate_words_in_a_table_of_any_size(spark, tmp_path, n_other_notes):
+    # Made up for the test: Windows-1252 quotes and a no-break space, none of which is valid UTF-8.
+    damaged = F.when(F.col("id") == 0, b"pt \x93vaping\x94 daily").when(F.col("id") == 1, b"uses\xa0juul daily")
+    text = F.coalesce(damaged.cast("string"), F.sha2(F.col("id").cast("string"), 512))
+    table = spark.range(2 + n_other_notes).select(F.col("id").alias("doc_id"), text.alias("text"))
+    table.write.parquet(f"{tmp_path}/notes", compression="none")
+    notes = read_table(spark, f"{tmp_path}/notes")
+    lexicon = Lexicon([(1, r"\bvaping\b", "verb"), (2, r"\bjuul\b", "brand")])
+    for kept in keyword_prefilter(notes, Keywords([["vaping"], ["juul"]])), regex_filter_documents(notes, lexicon):
+        assert_rows(kept.select("doc_id"), [(0,), (1,)])
+        assert "Python" not in physical_plan(kept)
