@@ -26,6 +26,9 @@ FEATURE_SETS = {
 }
 _BLOCKS = ["term", "template_type"]
 
+# The length of the longest MLlib vector. The vectorizer counts the words and keeps all of them.
+_EVERY_WORD = 2**31 - 1
+
 
 def with_words(contexts: DataFrame) -> DataFrame:
     """Replace ``text`` with its lower-cased ``words``."""
@@ -49,9 +52,9 @@ def tfidf_features(examples: DataFrame) -> DataFrame:
 
 
 def fit_tfidf(training: DataFrame) -> PipelineModel:
-    """Learn to turn ``words`` into TF-IDF ``features`` of unit length."""
+    """Learn to turn ``words`` into TF-IDF ``features`` of unit length, with a place for every word."""
     stages = [
-        CountVectorizer(inputCol="words", outputCol="_counts"),
+        CountVectorizer(inputCol="words", outputCol="_counts", vocabSize=_EVERY_WORD),
         IDF(inputCol="_counts", outputCol="_weights"),
         Normalizer(inputCol="_weights", outputCol="features"),
     ]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from notesieve.classes import CLASSES
 from notesieve.models.features import nominal
-from notesieve.operators.partitioning import stable_partitions, task_count
+from notesieve.operators.partitioning import stable_partitions, training_task_count
 from notesieve.sources.scratch import materialize
 
 Item = TypeVar("Item")
@@ -115,7 +115,7 @@ def _training_set(examples: DataFrame, rows_per_task: tuple[int, int]) -> DataFr
     n_examples = examples.count()
     if not n_examples:
         raise ValueError("there are no labelled examples to train on")
-    tasks = task_count(examples.sparkSession, n_examples, *rows_per_task)
+    tasks = training_task_count(n_examples, *rows_per_task)
     return materialize(stable_partitions(examples.select("example_id", "label", "features"), "example_id", tasks))
 
 

@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from notesieve.lexicon import Lexicon
 from notesieve.models.features import with_words
 from notesieve.operators.documents import carried_columns
-from notesieve.operators.partitioning import lookup_join, number_rows, stable_partitions, task_count
+from notesieve.operators.partitioning import lookup_join, number_rows, training_task_count
 from notesieve.sources.frames import small_frame
 from notesieve.sources.scratch import materialize
 
 MIN_WORD_COUNT = 5
 
+# MLlib keeps two floats per word and dimension in one process and broadcasts them for every epoch.
+MAX_MODEL_BYTES = 2 << 30
+_BYTES_PER_WEIGHT = 8
+
 # Tasks train their own copies, which are averaged after each epoch. Progress therefore depends on the
 # words that one task sees, and a small corpus gets more epochs to reach that number.
 _WORDS_PER_TASK = (25_000, 20_000_000)
@@ -45,12 +49,26 @@ class WordVectors:
 
     @classmethod
     def fit(
-        cls, texts: DataFrame, key: str, size: int = 100, window: int = 5, min_count: int = MIN_WORD_COUNT
+        cls,
+        texts: DataFrame,
+        key: str,
+        size: int = 100,
+        window: int = 5,
+        min_count: int = MIN_WORD_COUNT,
+        max_model_bytes: int = MAX_MODEL_BYTES,
     ) -> WordVectors:
-        """Learn from the ``text`` of rows with a unique ``key``, by which they are laid out reproducibly."""
-        sentences = materialize(with_words(texts.select(key, "text")))
-        n_words = sentences.agg(F.sum(F.size("words"))).first()[0] or 1
-        tasks = task_count(texts.sparkSession, n_words, *_WORDS_PER_TASK)
+        """Learn from the ``text`` of each ``key`` once. The same rows give the same vectors on any cluster.
+
+        The vocabulary is counted first, and one whose model would exceed ``max_model_bytes`` is refused.
+        """
+        texts = texts.select(key, "text")
+        counts = with_words(texts).select(F.explode("words").alias("word")).groupBy("word").count()
+        n_words, n_frequent = counts.agg(F.sum("count"), F.count_if(F.col("count") >= min_count)).first()
+        if n_frequent * size * _BYTES_PER_WEIGHT > max_model_bytes:
+            raise ValueError(f"vectors for {n_frequent:,} words exceed {max_model_bytes:,} bytes; raise min_count")
+        if not n_frequent:
+            return cls(texts.sparkSession, None, size)
+        tasks = training_task_count(n_words, *_WORDS_PER_TASK)
         learner = Word2Vec(
             inputCol="words",
             outputCol="features",
@@ -63,7 +81,7 @@ class WordVectors:
             seed=1,
         )
         # MLlib deals the sentences out by position, which can be redone after a loss only from stored rows.
-        layout = materialize(stable_partitions(sentences, key, tasks))
+        layout = materialize(with_words(texts.repartition(tasks, key).distinct().sortWithinPartitions(key)))
         try:
             model = learner.fit(layout)
         except IllegalArgumentException as refusal:
@@ -99,8 +117,7 @@ def similar_terms(notes: DataFrame, lexicon: Lexicon, count: int = 10, size: int
 
     The narrow window favours words that can take each other's place over words of the same topic.
     """
-    texts = notes.select("doc_id", "text").dropna().distinct()
-    vectors = WordVectors.fit(texts, "doc_id", size, window).table()
+    vectors = WordVectors.fit(notes.dropna(subset="text"), "doc_id", size, window).table()
     return nearest_words(vectors.withColumn("in_lexicon", lexicon.matches("word")), count)
 
 

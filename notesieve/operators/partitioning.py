@@ -20,6 +20,12 @@ MAX_HOT_KEYS = 200
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+# A sieve has at most this many rows of two longs, however many keys it holds.
+SIEVE_WORDS = 1 << 20
+
+# The tasks among which a trainer shares a moderate input, whatever the size of the cluster.
+_TRAINING_TASKS = 8
+
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
@@ -57,6 +63,19 @@ def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bo
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows in place into those whose integer ``key`` may be among ``keys`` and those whose key is not.
+
+    The test is a bitmap of fixed size. With tens of millions of keys it lets more rows through to
+    the first part, which costs time and never changes a result.
+    """
+    word = F.pmod(F.shiftright(key, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(63).cast("int"))
+    sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number rows without gaps by the unique columns ``order``, never bringing them into one task.
 
@@ -77,8 +96,16 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 
 def task_count(spark: SparkSession, units: int, fewest_per_task: int, most_per_task: int) -> int:
     """How many tasks to share work among: one per core, unless that makes them too small or too large."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(units / fewest_per_task))
-    return max(worthwhile, math.ceil(units / most_per_task), 1)
+    return _tasks(spark.sparkContext.defaultParallelism, units, fewest_per_task, most_per_task)
+
+
+def training_task_count(units: int, fewest_per_task: int, most_per_task: int) -> int:
+    """Like :func:`task_count` but from the data alone, because the number of tasks shapes a trained model."""
+    return _tasks(_TRAINING_TASKS, units, fewest_per_task, most_per_task)
+
+
+def _tasks(preferred: int, units: int, fewest_per_task: int, most_per_task: int) -> int:
+    return max(min(preferred, math.ceil(units / fewest_per_task)), math.ceil(units / most_per_task), 1)
 
 
 def stable_partitions(rows: DataFrame, key: str, count: int) -> DataFrame:

@@ -49,5 +49,5 @@ def materialize(frame: DataFrame) -> DataFrame:
 def store(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: compressed, and read only in the columns and parts asked for."""
     folder = new_folder(frame.sparkSession, purpose)
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    (frame.hint("rebalance", *partition_by) if partition_by else frame).write.partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
