@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from notesieve.functions.expressions import let, once
 from notesieve.llm.arrays import INTERVALS, covered_length, indices, interval, merge_intervals, sliding, spaced
-from notesieve.llm.rows import attach, keyed_rows, keyed_texts, sift, whole_text
-from notesieve.operators.partitioning import lookup_join
+from notesieve.llm.rows import attach, keyed_rows, keyed_texts, whole_text
+from notesieve.operators.partitioning import lookup_join, sift
 from notesieve.sources.scratch import store
 
 WINDOW_WORDS = 10
@@ -50,7 +50,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds nothing."""
     found = _shared_windows(docs, benchmark, window)
-    suspects, others = sift(keyed_rows(docs), found)
+    suspects, others = sift(keyed_rows(docs), found, "key")
     return suspects.join(found, "key", "left_anti").unionByName(others).select("row.*")
 
 
@@ -105,7 +105,7 @@ def _shared_windows(docs: DataFrame, benchmark: DataFrame, window: int) -> DataF
 
         return F.transform(F.filter("places", lambda place: place["end"] <= F.size(words)), spelled)
 
-    suspects, _ = sift(texts, candidates)
+    suspects, _ = sift(texts, candidates, "key")
     passages = suspects.join(candidates, "key").select("key", F.inline(let(_exact_words(), spell)))
     whole_item = F.array(F.array_join("words", " "))
     item_windows = F.when(F.col("length") < window, whole_item).otherwise(sliding(F.col("words"), window, spaced))

@@ -36,6 +36,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_MODIFIER = re.compile(r"(?<![^\s_-])(?:has|no|with|without|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read thousands of digits, and eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -67,7 +70,7 @@ class Block:
 def split_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks in page order, and the elements declared to be an article or the main part."""
     splitter = _Splitter()
-    splitter.feed(html)
+    splitter.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     splitter.close()
     return splitter.blocks, splitter.articles
 

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesieve.llm.components import connected_components
-from notesieve.llm.rows import distinct_texts, keyed_rows, row_key, sift, text_digest
+from notesieve.llm.rows import distinct_texts, keyed_rows, row_key, text_digest
 from notesieve.llm.weighted_minhash import WeightedMinHash, overlap, pack_vector
 from notesieve.llm.window_counts import Repeats, WindowCounter
-from notesieve.operators.partitioning import salted_join
+from notesieve.operators.partitioning import salted_join, sift
 from notesieve.sources.scratch import store
 
 SHINGLE_WORDS = 5
@@ -60,7 +60,7 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each class: that of the smallest id, ties broken by a hash."""
     classified = _classify(docs, threshold, shingle_words, minhash)
     grouped = store(classified.where("class_size > 1").select("key", "stays"), "grouped-rows")
-    suspects, others = sift(keyed_rows(docs), grouped)
+    suspects, others = sift(keyed_rows(docs), grouped, "key")
     staying = suspects.dropDuplicates(["key"]).join(grouped.where("NOT stays"), "key", "left_anti")
     return staying.unionByName(others).select("row.*")
 

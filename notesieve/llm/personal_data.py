@@ -26,8 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from notesieve.llm.blocks import blocks, lists_of, offsets_of
 from notesieve.llm.identifiers import Span, find_identifiers
-from notesieve.llm.rows import attach, distinct_texts, keyed_texts, sift
-from notesieve.operators.partitioning import salted_join
+from notesieve.llm.rows import attach, distinct_texts, keyed_texts
+from notesieve.operators.partitioning import salted_join, sift
 from notesieve.sources.scratch import store
 
 PROTECTED, REVEALING = "protected", "term"

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notesieve.operators.partitioning import sift
 from notesieve.sources.scratch import store
 
-# The sieve has at most this many rows of two longs, however many keys it holds.
-SIEVE_WORDS = 1 << 20
-
 
 def whole_text(name: str = "text") -> Column:
     """A text column as well-formed UTF-8, with null as the empty text."""
@@ -36,22 +34,9 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
 
 
-def sift(rows: DataFrame, keys: DataFrame, key: str = "key") -> tuple[DataFrame, DataFrame]:
-    """Split rows in place into those whose hashed ``key`` may be among ``keys`` and those whose key is not.
-
-    The test is a bitmap of fixed size. With tens of millions of keys it lets more rows through to
-    the first part, which costs time and never changes a result.
-    """
-    word = F.pmod(F.shiftright(key, 6), F.lit(SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(63).cast("int"))
-    sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
-
-
 def attach(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join stored findings, one row per ``key``. Most rows without a finding skip the shuffle."""
-    suspects, others = sift(rows, findings)
+    suspects, others = sift(rows, findings, "key")
     return suspects.join(findings, "key", "left").unionByName(others, allowMissingColumns=True)
 
 
