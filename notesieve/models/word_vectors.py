@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from notesieve.lexicon import Lexicon
 from notesieve.models.features import with_words
 from notesieve.operators.documents import carried_columns
-from notesieve.operators.partitioning import lookup_join, number_rows, training_task_count
+from notesieve.operators.partitioning import lookup_join, number_rows
 from notesieve.sources.frames import small_frame
 from notesieve.sources.scratch import materialize
 
@@ -30,8 +30,8 @@ _BYTES_PER_WEIGHT = 8
 
 # Tasks train their own copies, which are averaged after each epoch. Progress therefore depends on the
 # words that one task sees, and a small corpus gets more epochs to reach that number.
-_WORDS_PER_TASK = (25_000, 20_000_000)
-_WORDS_TO_CONVERGE = 100_000
+_WORDS_PER_TASK = 5_000_000
+_WORDS_TO_CONVERGE = 800_000
 _MAX_EPOCHS = 10
 _STEP_SIZE = 0.05
 
@@ -57,9 +57,11 @@ class WordVectors:
         min_count: int = MIN_WORD_COUNT,
         max_model_bytes: int = MAX_MODEL_BYTES,
     ) -> WordVectors:
-        """Learn from the ``text`` of each ``key`` once. The same rows give the same vectors on any cluster.
+        """Learn from the ``text`` of each ``key`` once, with settings that follow from the data alone.
 
         The vocabulary is counted first, and one whose model would exceed ``max_model_bytes`` is refused.
+        Up to five million words give the very same vectors on any cluster. More take several tasks, and MLlib
+        lets those on one executor update the same weights in whatever order they run.
         """
         texts = texts.select(key, "text")
         counts = with_words(texts).select(F.explode("words").alias("word")).groupBy("word").count()
@@ -68,7 +70,7 @@ class WordVectors:
             raise ValueError(f"vectors for {n_frequent:,} words exceed {max_model_bytes:,} bytes; raise min_count")
         if not n_frequent:
             return cls(texts.sparkSession, None, size)
-        tasks = training_task_count(n_words, *_WORDS_PER_TASK)
+        tasks = math.ceil(n_words / _WORDS_PER_TASK)
         learner = Word2Vec(
             inputCol="words",
             outputCol="features",
