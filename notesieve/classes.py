@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 ACTIVE_USER = "Active-User"
 USAGE_UNKNOWN = "Usage-Unknown"
@@ -17,3 +18,12 @@ CLASSES = (ACTIVE_USER, USAGE_UNKNOWN, NON_USER, IRRELEVANT, FORMER_USER)
 def class_column(prefix: str, label: str) -> str:
     """Name the column that holds one number for a class, such as ``prob_active_user``."""
     return prefix + "_" + re.sub(r"\W+", "_", label.lower())
+
+
+def usual_spelling(labels: Iterable[str]) -> tuple[str, ...]:
+    """The labels with the usage classes among them spelled as in :data:`CLASSES`; none may occur twice."""
+    spelling = {label.lower(): label for label in CLASSES}
+    spelled = tuple(spelling.get(label.lower(), label) for label in labels)
+    if len(set(spelled)) < len(spelled):
+        raise ValueError(f"the labels {', '.join(spelled)} are not all different")
+    return spelled

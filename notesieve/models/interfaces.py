@@ -1,6 +1,7 @@
 """What the jobs need from a model.
 
-In ``contexts``, the columns other than ``text`` must identify a row. They are all kept.
+A model gives one row for each distinct row of ``contexts``, and keeps all its columns but ``text``. It removes
+repeats in the one shuffle that it needs anyway, so callers need not.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """What a task does with one batch of texts and an ONNX model.
 
 This module is sent to the executors with each job, so it imports nothing else from the package. They
-need ``onnxruntime`` and ``tokenizers``, which are imported only there.
+need ``onnxruntime`` and ``tokenizers``, which are imported only when they are used.
 """
 
 from __future__ import annotations
@@ -35,6 +35,15 @@ def open_tokenizer(definition: str, max_length: int | None):
     return tokenizer
 
 
+def word_piece_definition(tokens: Sequence[str], settings: dict) -> str:
+    """The definition of BERT's tokenizer over a plain vocabulary, in which a token's id is its place."""
+    from tokenizers import BertWordPieceTokenizer
+
+    ids = {token: place for place, token in enumerate(tokens)}
+    options = {"lowercase": settings.get("do_lower_case", True), "strip_accents": settings.get("strip_accents")}
+    return BertWordPieceTokenizer(ids, **options).to_str()
+
+
 def classify(session, encodings: Sequence, batch_size: int, pad_id: int) -> list[np.ndarray]:
     """The model's first output, its logits, for each encoded text."""
     output = session.get_outputs()[0].name

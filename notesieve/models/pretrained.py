@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from posixpath import basename
 
@@ -12,19 +13,27 @@ from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notesieve.classes import CLASSES
+from notesieve.classes import CLASSES, usual_spelling
 from notesieve.functions.scores import default_activation, named_activation
 from notesieve.functions.sentences import Splitter
 from notesieve.functions.text import ASCII_WHITE_SPACE
 from notesieve.models import onnx_batches
 from notesieve.operators.documents import carried_columns
+from notesieve.operators.partitioning import task_count
 from notesieve.sources import files
-from notesieve.sources.scratch import new_folder
+from notesieve.sources.scratch import materialize, new_folder
 
 cloudpickle.register_pickle_by_value(onnx_batches)
 
 MODEL_FILE = "model.onnx"
 MAX_BROADCAST_BYTES = 64 << 20
+BATCH_SIZE = 32
+
+# The fewest and the most contexts for one task. A full-sized transformer scores about ten a second on a core.
+CONTEXTS_PER_TASK = (50, 2_000)
+
+# What an exporter calls the classes of a model whose trainer gave them no names.
+_PLACEHOLDER_LABEL = re.compile(r"LABEL_\d+")
 
 # Tokenizer configurations give a huge maximum length to mean that they have none.
 _NO_LENGTH_LIMIT = 1_000_000
@@ -36,23 +45,37 @@ _END = "E"
 class TransformerModel:
     """A transformer exported to ONNX, as a classifier or an encoder.
 
-    The folder holds ``model.onnx``, ``tokenizer.json``, ``config.json`` and optionally
-    ``tokenizer_config.json``. The graph takes ``input_ids``, ``attention_mask`` and optionally
-    ``token_type_ids``. A classifier's first output is its logits, named by the configuration's
-    ``id2label`` or else taken in class order. ``activation`` overrides the configuration's choice.
+    The folder holds ``model.onnx``, ``config.json``, either ``tokenizer.json`` or a WordPiece ``vocab.txt``,
+    and optionally ``tokenizer_config.json``. The graph takes ``input_ids``, ``attention_mask`` and optionally
+    ``token_type_ids``. A classifier's first output is its logits. ``labels`` names them by position and
+    ``activation`` turns them into scores; either overrides the configuration.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, batch_size: int = 32, activation: str | None = None):
-        self._spark, self._folder, self._batch_size = spark, folder, batch_size
-        self._config = self._settings("config.json")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        batch_size: int = BATCH_SIZE,
+        activation: str | None = None,
+        labels: Sequence[str] | None = None,
+    ):
+        if batch_size < 1:
+            raise ValueError("a batch must hold at least one text")
+        self._spark, self._folder, self._batch_size, self._given_labels = spark, folder, batch_size, labels
+        self._config, tokenizer_config = self._settings("config.json"), self._settings("tokenizer_config.json")
         self._activation = None if activation is None else named_activation(activation)
-        self._tokenizer = files.read_text(spark, f"{folder}/tokenizer.json")
-        limits = (
-            self._settings("tokenizer_config.json").get("model_max_length"),
-            self._config.get("max_position_embeddings"),
-        )
+        self._tokenizer = self._read_tokenizer(tokenizer_config)
+        limits = tokenizer_config.get("model_max_length"), self._config.get("max_position_embeddings")
         self.max_length = min((int(n) for n in limits if n and 0 < n < _NO_LENGTH_LIMIT), default=None)
-        self.labels = _labels(self._config.get("id2label"))
+
+    @cached_property
+    def labels(self) -> tuple[str, ...]:
+        """The name of each logit; without any names, the usage classes in class order."""
+        configured = self._config.get("id2label") or {}
+        names = self._given_labels or [configured[key] for key in sorted(configured, key=int)] or CLASSES
+        if not self._given_labels and any(map(_PLACEHOLDER_LABEL.fullmatch, names)):
+            raise ValueError(f"the model in {self._folder} does not name its classes; give their labels by position")
+        return usual_spelling(names)
 
     def activation(self) -> Column:
         """The name of the function that turns the logits into scores."""
@@ -107,11 +130,22 @@ class TransformerModel:
         return self._apply(outputs, contexts)
 
     def _apply(self, function: Callable[[str], Column], contexts: DataFrame) -> DataFrame:
-        """Replace ``text`` with the function's fields. Contexts are small but slow, so every core gets some."""
-        keys = carried_columns(contexts)
-        spread = contexts.repartition(self._spark.sparkContext.defaultParallelism)
+        """Replace ``text`` with the function's fields.
+
+        Contexts are small but slow, so they are counted and dealt out in tasks of a few minutes at most,
+        which is all that a lost executor has to repeat.
+        """
+        keys, stored = carried_columns(contexts), materialize(contexts)
+        tasks = task_count(self._spark, stored.count(), *CONTEXTS_PER_TASK)
+        spread = stored.repartition(tasks, *stored.columns).distinct()
         return spread.select(*keys, function("text").alias("_output")).select(*keys, "_output.*")
 
+    def _read_tokenizer(self, settings: dict) -> str:
+        if files.exists(self._spark, f"{self._folder}/tokenizer.json"):
+            return files.read_text(self._spark, f"{self._folder}/tokenizer.json")
+        lines = files.read_text(self._spark, f"{self._folder}/vocab.txt").removesuffix("\n").split("\n")
+        return onnx_batches.word_piece_definition([line.removesuffix("\r") for line in lines], settings)
+
     @cached_property
     def _fetch_model(self) -> Callable[[], bytes | str]:
         return ship_model(self._spark, f"{self._folder}/{MODEL_FILE}")
@@ -159,12 +193,3 @@ def ship_model(
     files.copy(spark, path, copy)
     spark.sparkContext.addFile(copy)
     return lambda: SparkFiles.get(basename(copy))
-
-
-def _labels(id2label: dict[str, str] | None) -> tuple[str, ...]:
-    """The labels in the order of the logits, with the usage classes in their usual spelling."""
-    if not id2label:
-        return CLASSES
-    spelling = {label.lower(): label for label in CLASSES}
-    names = (id2label[key] for key in sorted(id2label, key=int))
-    return tuple(spelling.get(name.lower(), name) for name in names)

@@ -1,83 +1,95 @@
 """A model that is a table: each token has class weights and an embedding.
 
 Applying it is a join of words with the table and a sum per context, so it runs entirely in the JVM.
-A table that measures small is broadcast. A larger one is shuffled, and adaptive execution then splits
-the partitions of frequent words.
+A table that measures small is broadcast. A larger one is shuffled, with its frequent words salted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesieve.classes import CLASSES
 from notesieve.functions.expressions import once
-from notesieve.functions.scores import SOFTMAX
+from notesieve.functions.scores import SOFTMAX, named_activation
 from notesieve.functions.text import words
 from notesieve.operators.documents import carried_columns
-from notesieve.operators.partitioning import fits_broadcast
+from notesieve.operators.partitioning import fits_broadcast, salted_join
 from notesieve.sources.frames import collect_bounded
 
 START, END, UNKNOWN = "[CLS]", "[SEP]", "[UNK]"
 MAX_TOKENS = 512
 MAX_WORDS = MAX_TOKENS - 2
 
+# The number of equal rows whose tokens meet in one group.
+_COPIES = "count_if(_place = 0)"
+
 
 class VocabularyModel:
     """Tokenizer, classifier and encoder over ``token_id``, ``token``, ``weights`` and ``embedding``.
 
     A text's tokens are ``[CLS]``, as many of its words as fit ``max_tokens``, and ``[SEP]``. Its logits
-    are the sum of their weights, and its encoding is the mean of their embeddings.
+    are the sum of their weights, and its encoding is the mean of their embeddings. ``labels`` names the
+    weights by position.
     """
 
-    labels = CLASSES
-
-    def __init__(self, vocabulary: DataFrame, max_tokens: int = MAX_TOKENS):
+    def __init__(
+        self,
+        vocabulary: DataFrame,
+        max_tokens: int = MAX_TOKENS,
+        labels: Sequence[str] = CLASSES,
+        activation: str = SOFTMAX,
+    ):
         names = (START, END, UNKNOWN)
         special = collect_bounded(vocabulary.where(F.col("token").isin(*names)), len(names), "special tokens")
         by_name = {row.token: row for row in special}
         if missing := [name for name in names if name not in by_name]:
             raise ValueError(f"the vocabulary lacks {', '.join(missing)}")
-        self._vocabulary = F.broadcast(vocabulary) if fits_broadcast(vocabulary) else vocabulary
+        self.labels, self._activation = tuple(labels), named_activation(activation)
+        self._vocabulary, self._is_small = vocabulary, fits_broadcast(vocabulary)
         self._unknown = by_name[UNKNOWN]
         self._max_words = max_tokens - 2
+        if len(self.labels) != len(self._unknown.weights):
+            raise ValueError(f"the vocabulary has {len(self._unknown.weights)} weights for {len(self.labels)} labels")
 
     def activation(self) -> Column:
-        """The classes exclude each other."""
-        return F.lit(SOFTMAX)
+        """The name of the function that turns the logits into scores."""
+        return self._activation
 
     def tokenize(self, contexts: DataFrame) -> DataFrame:
         """Replace ``text`` with ``token_ids``, ``n_words``, ``n_unknown`` and ``truncated``."""
-        keys = carried_columns(contexts)
-        counted = contexts.select(*keys, once(_words()).alias("_words")).withColumn("n_words", F.size("_words"))
-        tokens = self._look_up(counted, [*keys, "n_words"], F.col("_words"), "token_id")
-        in_order = F.sort_array(F.collect_list(F.struct("_place", "_value")))["_value"]
-        unknown = F.count_if(F.col("_value") == self._unknown.token_id).cast("int")
-        tokenized = tokens.groupBy(*keys, "n_words").agg(in_order.alias("token_ids"), unknown.alias("n_unknown"))
-        truncated = (F.col("n_words") > self._max_words).alias("truncated")
-        return tokenized.select(*keys, "token_ids", "n_words", "n_unknown", truncated)
+        in_order = F.sort_array(F.collect_set(F.struct("_place", "_value")))["_value"].alias("token_ids")
+        tokenized = self._per_context(contexts, "token_id", in_order, F.max("_n_words").alias("n_words"))
+        n_unknown = F.size(F.filter("token_ids", lambda token_id: token_id == self._unknown.token_id))
+        return tokenized.withColumns({"n_unknown": n_unknown, "truncated": F.col("n_words") > self._max_words})
 
     def score_contexts(self, contexts: DataFrame) -> DataFrame:
-        """Replace ``text`` with ``logits`` in class order."""
-        keys = carried_columns(contexts)
-        logits = elementwise("sum", "_value", len(self.labels))
-        return self._look_up(contexts, keys, _words(), "weights").groupBy(keys).agg(logits.alias("logits"))
+        """Replace ``text`` with ``logits`` in the order of :attr:`labels`."""
+        logits = ", ".join(f"sum(_value[{i}]) / {_COPIES}" for i in range(len(self.labels)))
+        return self._per_context(contexts, "weights", F.expr(f"array({logits})").alias("logits"))
 
     def encode(self, contexts: DataFrame) -> DataFrame:
         """Replace ``text`` with ``n_tokens`` and the mean of their embeddings, ``features``."""
+        n_tokens = F.expr(f"int(count(*) div {_COPIES})").alias("n_tokens")
+        features = elementwise("avg", "_value", len(self._unknown.embedding)).alias("features")
+        return self._per_context(contexts, "embedding", n_tokens, features)
+
+    def _per_context(self, contexts: DataFrame, field: str, *aggregates: Column) -> DataFrame:
+        """Aggregate each distinct row's tokens, which have a ``_place`` and the table's ``field`` as ``_value``."""
         keys = carried_columns(contexts)
-        return self._look_up(contexts, keys, _words(), "embedding").groupBy(keys).agg(
-            F.count("*").cast("int").alias("n_tokens"),
-            elementwise("avg", "_value", len(self._unknown.embedding)).alias("features"),
-        )
-
-    def _look_up(self, contexts: DataFrame, keys: list[str], text_words: Column, field: str) -> DataFrame:
-        """One row per token, with its ``_place`` in the text and its ``field`` of the table as ``_value``."""
-        sequence = F.concat(F.lit([START]), F.slice(text_words, 1, self._max_words), F.lit([END]))
-        tokens = contexts.select(*keys, F.posexplode(sequence).alias("_place", "_token"))
+        worded = contexts.select(*keys, F.xxhash64("text").alias("_text"), once(_words()).alias("_words"))
+        sequence = F.concat(F.lit([START]), F.slice("_words", 1, self._max_words), F.lit([END]))
+        counted = worded.withColumn("_n_words", F.size("_words"))
+        tokens = counted.select(*keys, "_text", "_n_words", F.posexplode(sequence).alias("_place", "_token"))
         entries = self._vocabulary.select(F.col("token").alias("_token"), F.col(field).alias("_value"))
-        value = F.coalesce("_value", F.lit(self._unknown[field]))
-        return tokens.join(entries, "_token", "left").withColumn("_value", value)
+        if self._is_small:
+            found = tokens.join(F.broadcast(entries), "_token", "left")
+        else:
+            found = salted_join(tokens, entries, "_token", "left")
+        valued = found.withColumn("_value", F.coalesce("_value", F.lit(self._unknown[field])))
+        return valued.groupBy(*keys, "_text").agg(*aggregates).drop("_text")
 
 
 def elementwise(aggregate: str, column: str, length: int) -> Column:

@@ -2,7 +2,8 @@
 
 ``labelled`` has one row per instance: ``doc_id``, ``sent_num``, ``prediction``, and whichever of
 ``patient_id``, ``note_time`` and ``template_type`` a function names. No function brings a patient's
-rows together, because a catch-all chart can hold a large share of all notes.
+rows together, because a catch-all chart can hold a large share of all notes. A prediction that is none
+of the five usage classes is an error.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _SECONDS_PER_DAY = 86_400
 def note_status(labelled: DataFrame) -> DataFrame:
     """The most telling class of each note, and whether the note contradicts itself."""
     present = {label: F.bool_or(F.col("prediction") == label) for label in PRECEDENCE}
-    return labelled.groupBy("doc_id").agg(
+    return _checked(labelled).groupBy("doc_id").agg(
         F.count("*").alias("n_instances"),
         F.coalesce(*(F.when(present[label], label) for label in PRECEDENCE)).alias("status"),
         (sum(present[label].cast("int") for label in DEFINITE_CLASSES) > 1).alias("conflicting"),
@@ -92,7 +93,8 @@ def usage_transitions(labelled: DataFrame) -> DataFrame:
 def yearly_prevalence(labelled: DataFrame, notes: DataFrame, patients: DataFrame) -> DataFrame:
     """Of the patients with any note in a year, the share with active use, by decade of age and sex."""
     seen = notes.select("patient_id", "note_time", F.lit(False).alias("active"))
-    active = labelled.select("patient_id", "note_time", (F.col("prediction") == ACTIVE_USER).alias("active"))
+    is_active = (F.col("prediction") == ACTIVE_USER).alias("active")
+    active = _checked(labelled).select("patient_id", "note_time", is_active)
     patient_years = (
         seen.unionByName(active)
         .where(F.col("patient_id").isNotNull() & F.col("note_time").isNotNull())
@@ -108,7 +110,7 @@ def yearly_prevalence(labelled: DataFrame, notes: DataFrame, patients: DataFrame
 
 def class_by_template(labelled: DataFrame) -> DataFrame:
     """Instances and notes per template type and class, and the class's share of the template."""
-    counts = labelled.groupBy("template_type", "prediction").agg(
+    counts = _checked(labelled).groupBy("template_type", "prediction").agg(
         F.count("*").alias("n_instances"), F.count_distinct("doc_id").alias("n_notes")
     )
     of_template = F.sum("n_instances").over(Window.partitionBy("template_type"))
@@ -117,4 +119,10 @@ def class_by_template(labelled: DataFrame) -> DataFrame:
 
 def _definite(labelled: DataFrame) -> DataFrame:
     dated = F.col("patient_id").isNotNull() & F.col("note_time").isNotNull()
-    return labelled.where(dated & F.col("prediction").isin(*DEFINITE_CLASSES))
+    return _checked(labelled).where(dated & F.col("prediction").isin(*DEFINITE_CLASSES))
+
+
+def _checked(labelled: DataFrame) -> DataFrame:
+    prediction = F.col("prediction")
+    refusal = F.raise_error(F.concat(F.lit("not a usage class: "), prediction))
+    return labelled.withColumn("prediction", F.when(~prediction.isin(*PRECEDENCE), refusal).otherwise(prediction))
