@@ -11,8 +11,10 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from notesieve.functions.scores import ACTIVATIONS
 from notesieve.functions.sentences import CLINICAL, PLAIN
 from notesieve.models.pretrained import model_splitter
+from notesieve.models.saved import ModelChoice
 from notesieve.operators.batches import STAGES, RangeGrid
 from notesieve.operators.instances import ContextShape
 from notesieve.plans import amendments, database, funnel, maintenance, training
@@ -22,7 +24,7 @@ from notesieve.session import build_session
 from notesieve.sources.jdbc import Database
 from notesieve.sources.ledger import import_ledger
 from notesieve.sources.rules import BUNDLED_LEXICON
-from notesieve.sources.tables import Location, require_columns
+from notesieve.sources.tables import Location, with_aliases
 from notesieve.streaming import jobs as streams
 from notesieve.streaming.micro_batches import Pace
 
@@ -33,6 +35,8 @@ COMMANDS: dict[str, Callable] = {
     "classify": funnel.classify_mentions,
     "classify-notes": funnel.classify_notes,
     "apply-edits": amendments.apply_edits,
+    "adopt-lexicon": amendments.adopt_lexicon,
+    "finish-run": database.finish_run,
     "import-ledger": import_ledger,
     "deliver-candidates": database.deliver_candidates,
     "deliver-predictions": database.deliver_predictions,
@@ -59,6 +63,8 @@ _HELP = {
     "examples": "the hand-labelled contexts",
     "keywords": "key terms: a text file with one per line, or a Parquet table",
     "lexicon": f"a file of pattern,category lines, a Parquet table of rules, or {BUNDLED_LEXICON}",
+    "old_lexicon": "the lexicon under which the output was written",
+    "candidates": "the database table of the listings that pass the filter",
     "model": "the classifier: an ONNX folder, a folder saved by train or finetune, or a vocabulary table",
     "encoder": "the encoder: an ONNX folder or a vocabulary table",
     "pretrained": "the model to start from: an ONNX folder or a vocabulary table",
@@ -71,14 +77,7 @@ _HELP = {
     "study": "a folder of <table>.parquet files",
 }
 
-# Parquet gives nulls for a column that is not there, so a misnamed one would pass for a run without finds.
-_REQUIRED_COLUMNS = {
-    "notes": ("doc_id", "text"),
-    "cohort": ("doc_id", "row_id"),
-    "edits": ("edit_id", "doc_id", "edited_at", "text"),
-    "examples": ("example_id", "doc_id", "text", "label"),
-    "source": ("doc_id", "row_id"),
-}
+_SOURCE_TABLES = ("notes", "cohort", "edits", "examples")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -104,6 +103,14 @@ def _parser() -> argparse.ArgumentParser:
         type=Path,
         help=f"a JSON file with the url, properties and connections for tables named {DATABASE_PREFIX}<table>",
     )
+    parser.add_argument(
+        "--column",
+        action="append",
+        default=[],
+        type=_alias,
+        metavar="USUAL=OWN",
+        help="what the source tables call a column, as in doc_id=note_key; may be given several times",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
@@ -129,12 +136,17 @@ def _add_options(command: argparse.ArgumentParser, parameter: str) -> None:
             add("--files-per-batch", type=int, default=Pace.files_per_batch)
             add("--interval", help='keep running and look for files this often, as in "5 minutes"')
             add("--spread", action="store_true", help="shuffle micro-batches of few files over all cores")
+        case "model":
+            add("--model", required=True, help=_HELP[parameter])
+            add("--labels", type=lambda text: text.split(","), help="the class of each logit, parted by commas")
+            add("--activation", choices=ACTIVATIONS, help="overrides the model's own")
+            add("--batch-size", type=int, default=ModelChoice.batch_size, help="texts per run of a transformer")
         case "stage":
             add("--stage", choices=STAGES, help="read the log as this stage's tab-separated text file")
         case "name":
             add("name", choices=sorted(catalog.available_reports()), metavar="name", help="one of %(choices)s")
         case _:
-            add(f"--{parameter}", required=True, help=_HELP[parameter])
+            add(f"--{parameter.replace('_', '-')}", required=True, help=_HELP[parameter])
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):
@@ -147,15 +159,21 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
             return ContextShape(options.before, options.after, by_rule or model_splitter(spark, options.sentences))
         case "pace":
             return Pace(options.files_per_batch, options.interval, options.spread)
+        case "model":
+            return ModelChoice(options.model, options.labels, options.activation, options.batch_size)
         case name if parameter.annotation in (str, str | None):
             return getattr(options, name)
         case name:
             table = _location(spark, getattr(options, name), options.database)
             if not isinstance(table, parameter.annotation):
-                raise SystemExit(f"--{name} must be a database table, as in {DATABASE_PREFIX}<table>")
-            if name in _REQUIRED_COLUMNS:
-                require_columns(spark, table, _REQUIRED_COLUMNS[name])
-            return table
+                wanted = f"a database table, as in {DATABASE_PREFIX}<table>" if isinstance(table, str) else "a path"
+                raise SystemExit(f"--{name} must be {wanted}")
+            return with_aliases(table, dict(options.column)) if name in _SOURCE_TABLES else table
+
+
+def _alias(text: str) -> tuple[str, str]:
+    usual, own = text.split("=", 1)
+    return usual, own
 
 
 def _location(spark: SparkSession, text: str, database_file: Path | None) -> Location:

@@ -1,4 +1,4 @@
-"""Keep a stored predictions table in step with amended, added and withdrawn notes."""
+"""Keep a stored predictions table in step with amended, added and withdrawn notes, and with the lexicon."""
 
 from __future__ import annotations
 
@@ -7,15 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notesieve.models.saved import load_classifier
+from notesieve.lexicon import Lexicon
+from notesieve.models.interfaces import Classifier
+from notesieve.models.saved import Model, load_classifier
+from notesieve.operators.documents import possible_matches
 from notesieve.operators.edits import unapplied_edits
-from notesieve.operators.instances import NEAREST_SENTENCES, ContextShape, extract_instances
+from notesieve.operators.instances import NEAREST_SENTENCES, ContextShape, instances_of_each_row
 from notesieve.operators.scoring import output_labels, predict
 from notesieve.sources import schemas
 from notesieve.sources.frames import spread
 from notesieve.sources.rules import read_lexicon
 from notesieve.sources.scratch import materialize
-from notesieve.sources.tables import Location, read_table
+from notesieve.sources.tables import Location, read_table, read_texts
 from notesieve.sources.versioned import DELETED, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -27,7 +30,7 @@ def apply_edits(
     spark: SparkSession,
     edits: Location,
     lexicon: str,
-    model: str,
+    model: Model,
     output: str,
     shape: ContextShape = NEAREST_SENTENCES,
 ) -> DataFrame:
@@ -37,16 +40,59 @@ def apply_edits(
     that is older than one that was, changes nothing. Rebuilding the table forgets those versions.
     """
     classifier = load_classifier(spark, model)
-    predictions = VersionedTable(spark, output, f"{schemas.predictions(output_labels(classifier))}, sent_num int")
-    if not predictions.exists():
-        raise FileNotFoundError(f"there is no predictions table at {output} to apply edits to")
+    predictions = _stored_predictions(spark, output, classifier, "sent_num int")
     applied = VersionedTable(spark, f"{predictions.path}/_edits/{predictions.generation()}", _APPLIED_EDITS)
     fresh = materialize(unapplied_edits(read_table(spark, edits, schemas.NOTE_EDITS), applied.read()))
     n_notes = fresh.count()
     log.info("%d notes have a new version", n_notes)
     if n_notes:
-        instances = extract_instances(spread(fresh.select("doc_id", "text")), read_lexicon(spark, lexicon), shape)
+        instances = instances_of_each_row(spread(fresh.select("doc_id", "text")), read_lexicon(spark, lexicon), shape)
         cleared = fresh.select("doc_id", F.lit(True).alias(DELETED))
         predictions.merge(predict(instances, classifier).unionByName(cleared, allowMissingColumns=True), "doc_id")
         applied.merge(fresh, "doc_id")
     return predictions.read()
+
+
+def adopt_lexicon(
+    spark: SparkSession,
+    notes: Location,
+    old_lexicon: str,
+    lexicon: str,
+    model: Model,
+    output: str,
+    shape: ContextShape = NEAREST_SENTENCES,
+) -> DataFrame:
+    """Bring a table that ``classify_notes`` wrote under an old lexicon in line with a new one.
+
+    Only notes that an added or removed pattern may match are read closely, and only new instances are scored.
+    Instances that no rule matches any more are deleted. ``change`` tells how a row last changed: it was
+    ``added``, had its term ``updated``, or was ``kept``. Repeating the run writes nothing.
+    """
+    old, new, classifier = read_lexicon(spark, old_lexicon), read_lexicon(spark, lexicon), load_classifier(spark, model)
+    table = _stored_predictions(spark, output, classifier, "sent_num int, change string")
+    changed_patterns = {rule.pattern for rule in old.rules} ^ {rule.pattern for rule in new.rules}
+    difference = Lexicon((place, pattern, "changed") for place, pattern in enumerate(sorted(changed_patterns)))
+    affected = materialize(possible_matches(read_texts(spark, notes, schemas.NOTE_TEXTS), difference).distinct())
+    found = materialize(instances_of_each_row(spread(affected), new, shape))
+    stored = materialize(table.read().join(affected, "doc_id", "left_semi"))
+
+    mention = ["span_start", "span_end", "term"]
+    revised = stored.join(found.select("instance_id", F.struct(*mention).alias("now")), "instance_id")
+    updated = (
+        revised.where(F.col("now") != F.struct(*mention))
+        .withColumn("change", F.when(F.col("now.term") != F.col("term"), "updated").otherwise(F.col("change")))
+        .withColumns({name: F.col("now")[name] for name in mention})
+    )
+    added = predict(found.join(stored, "instance_id", "left_anti"), classifier).withColumn("change", F.lit("added"))
+    retired = stored.join(found, "instance_id", "left_anti").select("instance_id", F.lit(True).alias(DELETED))
+    changes = materialize(added.unionByName(updated.drop("now")).unionByName(retired, allowMissingColumns=True))
+    if not changes.isEmpty():
+        table.merge(changes, "instance_id")
+    return table.read().fillna({"change": "kept"})
+
+
+def _stored_predictions(spark: SparkSession, output: str, classifier: Classifier, more_columns: str) -> VersionedTable:
+    table = VersionedTable(spark, output, f"{schemas.predictions(output_labels(classifier))}, {more_columns}")
+    if not table.exists():
+        raise FileNotFoundError(f"there is no predictions table at {output} to bring up to date")
+    return table

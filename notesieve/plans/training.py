@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from notesieve.models import experiments
 from notesieve.models.finetuning import finetune_vocabulary
-from notesieve.models.saved import TrainedClassifier, is_transformer, load_classifier, load_pretrained
+from notesieve.models.saved import Model, TrainedClassifier, is_transformer, load_classifier, load_pretrained
 from notesieve.operators.examples import is_held_out, rejected_examples
 from notesieve.operators.metrics import accuracy, overall_metrics
 from notesieve.sources import schemas
@@ -20,13 +20,13 @@ log = logging.getLogger(__name__)
 
 
 def model_comparison_job(
-    spark: SparkSession, examples: Location, encoder: str, model: str, output: str
+    spark: SparkSession, examples: Location, encoder: str, model: Model, output: str
 ) -> DataFrame:
     """Compare six models trained here and the given classifier on the same held-out examples.
 
     Writes the tables ``rejected``, ``predictions`` and ``metrics`` under ``output`` and returns the last.
     """
-    usable = _set_aside_unusable(spark, examples, output)
+    usable = _set_aside_unusable(_read_examples(spark, examples), output)
     predictions = experiments.all_models(usable, load_pretrained(spark, encoder), load_classifier(spark, model))
     return _publish_comparison(predictions, "model", usable, output)
 
@@ -36,7 +36,7 @@ def feature_set_comparison_job(spark: SparkSession, examples: Location, encoder:
 
     Writes the tables ``rejected``, ``predictions`` and ``metrics`` under ``output`` and returns the last.
     """
-    usable = _set_aside_unusable(spark, examples, output)
+    usable = _set_aside_unusable(read_table(spark, examples, schemas.TRAIN_EXAMPLES), output)
     predictions = experiments.all_feature_sets(usable, load_pretrained(spark, encoder))
     return _publish_comparison(predictions, "feature_set", usable, output)
 
@@ -46,7 +46,7 @@ def cross_validation_job(spark: SparkSession, examples: Location, encoder: str,
 
     Writes each fold's accuracy to ``metrics`` under ``output``, and returns the ``predictions`` beside it.
     """
-    usable = experiments.study_examples(read_table(spark, examples, schemas.TRAIN_EXAMPLES))
+    usable = experiments.study_examples(_read_examples(spark, examples))
     inputs = experiments.encoder_inputs(usable, load_pretrained(spark, encoder))
     predictions = publish(experiments.cross_validate(inputs), f"{output}/predictions")
     for row in sorted(publish(accuracy(predictions, ["fold"]), f"{output}/metrics").collect()):
@@ -56,7 +56,7 @@ def cross_validation_job(spark: SparkSession, examples: Location, encoder: str,
 
 def train_classifier_job(spark: SparkSession, examples: Location, output: str) -> None:
     """Train an SVM on the TF-IDF vectors of all labelled contexts and save it for the prediction jobs."""
-    usable = experiments.study_examples(read_table(spark, examples, schemas.TRAIN_EXAMPLES))
+    usable = experiments.study_examples(_read_examples(spark, examples))
     TrainedClassifier.fit_words(usable).save(spark, output)
 
 
@@ -66,7 +66,7 @@ def finetune_job(spark: SparkSession, examples: Location, pretrained: str, outpu
     A vocabulary model has all its weights tuned. An ONNX graph cannot be trained, so it stays frozen
     under a new output layer. Returns the saved model's held-out predictions.
     """
-    usable = experiments.study_examples(read_table(spark, examples, schemas.TRAIN_EXAMPLES))
+    usable = experiments.study_examples(_read_examples(spark, examples))
     training = usable.where(~is_held_out()).select("example_id", "label", "text")
     if is_transformer(spark, pretrained):
         TrainedClassifier.fit_head(training, pretrained).save(spark, output)
@@ -79,8 +79,11 @@ def finetune_job(spark: SparkSession, examples: Location, pretrained: str, outpu
     return predictions
 
 
-def _set_aside_unusable(spark: SparkSession, examples: Location, output: str) -> DataFrame:
-    rows = read_table(spark, examples, schemas.TRAIN_EXAMPLES)
+def _read_examples(spark: SparkSession, examples: Location) -> DataFrame:
+    return read_table(spark, examples, schemas.TRAIN_EXAMPLES, optional=("term", "template_type"))
+
+
+def _set_aside_unusable(rows: DataFrame, output: str) -> DataFrame:
     publish(rejected_examples(rows), f"{output}/rejected")
     return experiments.study_examples(rows)
 

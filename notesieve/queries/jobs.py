@@ -71,6 +71,15 @@ def prediction_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current.select("doc_id", "sent_num", "prediction", score.alias("score"))
 
 
+def lexicon_backfill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the predictions of all notes, then adopt the draft lexicon by scoring only the instances it adds."""
+    output = new_folder(spark, "predictions")
+    notes, old, new, model = map(Study(spark, sf_dir).path, ("notes", "lexicon_rules", "lexicon_draft", "model_vocab"))
+    funnel_jobs.classify_notes(spark, notes, old, model, output)
+    current = amendments.adopt_lexicon(spark, notes, old, new, model, output)
+    return current.select("doc_id", "sent_num", "term", "prediction", "change")
+
+
 def database_range_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listed notes, read from a SQL database in parallel row-id slices.
 

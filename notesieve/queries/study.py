@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notesieve.lexicon import Keywords, Lexicon
 from notesieve.models.vocabulary import VocabularyModel
-from notesieve.operators.instances import extract_contexts
+from notesieve.operators.instances import contexts_of_each_row, extract_contexts
 from notesieve.operators.scoring import label_contexts
 from notesieve.sources import schemas
 from notesieve.sources.rules import read_keywords, read_lexicon
@@ -51,7 +51,7 @@ class Study:
 
     def notes(self, *columns: str) -> DataFrame:
         """The notes' ``doc_id``, the given columns and ``text``, ready for costly text work."""
-        return read_texts(self.spark, self.path("notes"), schemas.NOTES).select("doc_id", *columns, "text")
+        return read_texts(self.spark, self.path("notes"), schemas.only(schemas.NOTES, "doc_id", *columns, "text"))
 
     def keywords(self) -> Keywords:
         """The key terms of step 1."""
@@ -71,4 +71,4 @@ class Study:
 
     def labelled_instances(self, *columns: str) -> DataFrame:
         """The logits and the prediction of every instance, with the given columns of its note."""
-        return label_contexts(self.contexts(*columns), self.model())
+        return label_contexts(contexts_of_each_row(self.notes(*columns), self.lexicon()), self.model())

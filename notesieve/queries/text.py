@@ -18,8 +18,7 @@ def distinct_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def join_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listing with its note's lower-cased text."""
     study = Study(spark, sf_dir)
-    texts = documents.prepare_documents(study.notes()).dropDuplicates(["doc_id"])
-    return cohort.join_cohort(cohort.distinct_listings(study.table("cohort")), texts)
+    return cohort.listed_texts(study.table("cohort"), study.notes())
 
 
 def keyword_prefilter(spark: SparkSession, sf_dir: str) -> DataFrame:

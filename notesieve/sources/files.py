@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, glob: str) -> bool:
+    """Whether a path or pattern names at least one file or folder."""
+    system, location = _resolve(spark, glob)
+    return bool(system.globStatus(location))
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path is the folder or lies below it, however the two are spelled."""
 
@@ -38,6 +44,15 @@ def child_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
     return sorted(child.getPath().getName() for child in children)
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The top-level columns of one Parquet file, from its footer and without starting a job."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(_resolve(spark, path)[1], _configuration(spark))
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a small file."""
     system, location = _resolve(spark, path)

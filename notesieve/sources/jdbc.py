@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -16,16 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from notesieve.sources.frames import conform, small_frame
+from notesieve.sources.schemas import MissingColumns
 from notesieve.sources.scratch import materialize, runs_in_one_process
 
 # The database counts its ids in buckets, to find slices that hold similar numbers of rows.
 _NARROWEST_BUCKET = 1_000
 _MOST_BUCKETS = 1_000_000
 
+_SPANS_PER_QUERY = 40
 _ROWS_PER_INSERT = 5_000
+ROWS_PER_TRANSACTION = 200_000
 
-# Spark's default type for strings is a large object, which many databases cannot compare.
-_COMPARABLE_STRING = "VARCHAR(4000)"
+# Strings get the database's type without a length limit, which many cannot compare. Keys are short and must be.
+_KEY_LENGTH = 255
+
+# A half-open span of ids, where None leaves an end open.
+Span = tuple[int | None, int | None]
+ALL_IDS: Sequence[Span] = ((None, None),)
 
 # Derby reports that it has dropped a database by raising an error with this state.
 _DERBY_DROPPED = "08006"
@@ -78,10 +86,14 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table or view of a :class:`Database`. The case of its column names does not matter."""
+    """A table or view of a :class:`Database`. The case of its column names does not matter.
+
+    ``aliases`` says what it may call a column instead of the usual name.
+    """
 
     database: Database
     name: str
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether the table is there; failing to reach the database is an error, not a no."""
@@ -92,10 +104,15 @@ class DatabaseTable:
                 return False
             raise
 
+    def require(self, schema: str) -> None:
+        """Fail unless the table has all the schema's columns."""
+        if missing := [name for name in StructType.fromDDL(schema).names if name not in self._stored_names]:
+            raise MissingColumns(self.name, missing)
+
     def column(self, name: str) -> str:
         """The column's name, quoted for the database's SQL."""
         if name not in self._stored_names:
-            raise ValueError(f"{self.name} has no column {name}")
+            raise MissingColumns(self.name, [name])
         return self.database.dialect.quoteIdentifier(self._stored_names[name])
 
     def read(self, schema: str | None = None, slices: Sequence[str] | None = None) -> DataFrame:
@@ -103,11 +120,12 @@ class DatabaseTable:
         ids = [name for name in ("row_id", "doc_id") if name in self._stored_names]
         if slices is None and ids:
             slices = self.slices(ids[0])
-        rows = self.database.query(self.name, slices)
+        stored = self.database.query(self.name, slices)
+        rows = stored.select(*(stored[f"`{own}`"].alias(name) for name, own in self._stored_names.items()))
         return conform(rows, schema) if schema else rows
 
-    def read_listed_in(self, cohort: DatabaseTable, schema: str) -> DataFrame:
-        """Read the rows whose ``doc_id`` a work list names, with one task per slice of its ``row_id``.
+    def read_listed_in(self, cohort: DatabaseTable, schema: str, spans: Sequence[Span] = ALL_IDS) -> DataFrame:
+        """Read the rows whose ``doc_id`` a work list names within the ``spans`` of its ``row_id``, in slices.
 
         Each slice joins its distinct ids, so repeated listings do not multiply the text that is sent.
         """
@@ -117,38 +135,45 @@ class DatabaseTable:
                 f"(SELECT {wanted} FROM (SELECT DISTINCT {cohort.column('doc_id')} AS id FROM {cohort.name}"
                 f" WHERE {row_ids}) listed JOIN {self.name} n ON n.{self.column('doc_id')} = listed.id) part"
             )
-            for row_ids in cohort.slices("row_id")
+            for row_ids in cohort.slices("row_id", spans)
         )
-        return conform(reduce(DataFrame.union, parts), schema)
+        nothing = small_frame(self.database.spark, [], schema)
+        rows = reduce(DataFrame.union, (conform(part.toDF(*nothing.columns), schema) for part in parts), nothing)
+        return rows.coalesce(self.database.connections)
 
-    def slices(self, id_column: str) -> list[str]:
-        """SQL conditions that cut the table into half-open id ranges of similar size.
+    def slices(self, id_column: str, spans: Sequence[Span] = ALL_IDS, parts: int | None = None) -> list[str]:
+        """SQL conditions that cut the rows within ascending ``spans`` into ``parts`` of similar size.
 
         Ids come in dense runs with wide gaps, so slices of equal width would leave one task with
-        nearly everything. The outer slices are open-ended: each row is in exactly one.
+        nearly everything. Each row is in exactly one slice, and a null id counts as the smallest.
         """
+        if not spans:
+            return []
         column = self.column(id_column)
-        cuts = self._quantiles(column, self.database.connections)
-        if not cuts:
-            return ["1 = 1"]
-        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-        return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
-
-    def create(self, rows: DataFrame, string_type: str | None = None, index: str | None = None) -> None:
-        """Create the table from ``rows``, with an index on the column ``index`` if one is named."""
+        bounds = [(-math.inf if low is None else low, math.inf if high is None else high) for low, high in spans]
+        cuts = self._quantiles(column, _within(column, bounds[0][0], bounds[-1][1]), parts or self.database.connections)
+        conditions = []
+        for first, stop in pairwise([-math.inf, *cuts, math.inf]):
+            shared = ((max(low, first), min(high, stop)) for low, high in bounds)
+            tests = [_within(column, low, high) for low, high in shared if low < high]
+            conditions += (" OR ".join(tests[i : i + _SPANS_PER_QUERY]) for i in range(0, len(tests), _SPANS_PER_QUERY))
+        return conditions
+
+    def create(self, rows: DataFrame, keys: Sequence[str] = (), index: str | None = None) -> None:
+        """Create the table from ``rows``, so that ``keys`` can be compared and with an index on ``index``."""
         options = {"numPartitions": self.database.connections, "batchsize": _ROWS_PER_INSERT}
-        strings = [name for name, kind in rows.dtypes if kind == "string"]
-        if strings and string_type:
-            options["createTableColumnTypes"] = ", ".join(f"{name} {string_type}" for name in strings)
+        if strings := [name for name, kind in rows.dtypes if kind == "string" and name in keys]:
+            options["createTableColumnTypes"] = ", ".join(f"{name} VARCHAR({_KEY_LENGTH})" for name in strings)
         writer = rows.write.options(**options)
         writer.jdbc(self.database.url, self.name, properties=dict(self.database.properties))
         if index:
             name = f"index_{uuid.uuid4().hex[:16]}"
             self.database.execute(f"CREATE INDEX {name} ON {self.name} ({self.column(index)})")
 
-    def _quantiles(self, column: str, parts: int) -> list[int]:
-        """The distinct ids that divide the rows into about equal parts."""
-        extent = f"(SELECT COUNT({column}) AS n, MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) extent"
+    def _quantiles(self, column: str, condition: str, parts: int) -> list[int]:
+        """The distinct ids that divide the rows that meet the condition into about equal parts."""
+        rows = f"{self.name} WHERE {condition}"
+        extent = f"(SELECT COUNT({column}) AS n, MIN({column}) AS low, MAX({column}) AS high FROM {rows}) extent"
         n_rows, low, high = self.database.query(extent).first()
         if parts == 1 or not n_rows:
             return []
@@ -157,7 +182,7 @@ class DatabaseTable:
             width = max(width, int(high - low) // _MOST_BUCKETS)
         buckets = self.database.query(
             f"(SELECT MIN(id) AS first_id, COUNT(*) AS n FROM (SELECT {column} AS id,"
-            f" FLOOR({column} / {width}) AS bucket FROM {self.name}) ids GROUP BY bucket) buckets"
+            f" FLOOR({column} / {width}) AS bucket FROM {rows}) ids GROUP BY bucket) buckets"
         ).toDF("first_id", "n")
         shares = [i / parts for i in range(1, parts)]
         quantiles = buckets.agg(F.percentile("first_id", shares, F.col("n").cast("long"))).first()[0]
@@ -165,7 +190,10 @@ class DatabaseTable:
 
     @cached_property
     def _stored_names(self) -> dict[str, str]:
-        return {name.lower(): name for name in self.database.query(self.name).columns}
+        """The table's own name for each column, by the usual one."""
+        names = {name.lower(): name for name in self.database.query(self.name).columns}
+        renamed = {name: names.pop(alias.lower()) for name, alias in self.aliases.items() if alias.lower() in names}
+        return names | renamed
 
 
 @dataclass(frozen=True)
@@ -190,28 +218,46 @@ class DatabaseOutput:
         """Add the rows whose keys are not there yet, and return how many those were.
 
         A task that commits and then loses its executor runs again, so tasks cannot safely write to
-        the table itself. They fill a staging table, from which a single statement moves the new rows.
+        the table itself. They fill a staging table, where every copy of a row gets a random mark. The
+        first copy of each new row is then moved over, in one transaction per slice of the first key.
         """
         rows = materialize(conform(rows, self.schema))
-        if rows.isEmpty():
+        n_rows = rows.count()
+        if not n_rows:
             return 0
-        database, target = self.table.database, self.table
+        database, target, first_key = self.table.database, self.table, self.keys[0]
         if not target.exists():
-            target.create(rows.limit(0), _COMPARABLE_STRING, index=self.keys[0])
+            target.create(rows.limit(0), self.keys, first_key)
         namespace, dot, _ = target.name.rpartition(".")
         staging = database.table(f"{namespace}{dot}staging_{uuid.uuid4().hex[:16]}")
         try:
-            staging.create(rows, _COMPARABLE_STRING)
-            same_key = " AND ".join(f"t.{target.column(key)} = s.{staging.column(key)}" for key in self.keys)
-            return database.execute(
-                f"INSERT INTO {target.name} ({', '.join(map(target.column, rows.columns))})"
-                f" SELECT DISTINCT {', '.join(map(staging.column, rows.columns))} FROM {staging.name} s"
-                f" WHERE NOT EXISTS (SELECT 1 FROM {target.name} t WHERE {same_key})"
-            )
+            # Spark's own uuid() would give a repeated task the same marks again.
+            marked = rows.withColumn("copy_mark", F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+            staging.create(marked, [*self.keys, "copy_mark"], first_key)
+            slices = staging.slices(first_key, parts=math.ceil(n_rows / ROWS_PER_TRANSACTION))
+            return sum(database.execute(self._move(staging, rows.columns, condition)) for condition in slices)
         finally:
             if staging.exists():
                 database.execute(f"DROP TABLE {staging.name}")
 
+    def _move(self, staging: DatabaseTable, columns: Sequence[str], condition: str) -> str:
+        def with_same_key(other: DatabaseTable) -> str:
+            same_key = " AND ".join(f"o.{other.column(key)} = s.{staging.column(key)}" for key in self.keys)
+            return f"SELECT 1 FROM {other.name} o WHERE {same_key}"
+
+        mark = staging.column("copy_mark")
+        return (
+            f"INSERT INTO {self.table.name} ({', '.join(map(self.table.column, columns))})"
+            f" SELECT {', '.join(map(staging.column, columns))} FROM {staging.name} s"
+            f" WHERE ({condition}) AND NOT EXISTS ({with_same_key(self.table)})"
+            f" AND NOT EXISTS ({with_same_key(staging)} AND o.{mark} < s.{mark})"
+        )
+
+
+def _within(column: str, low: float, high: float) -> str:
+    below = f"{column} < {high}" if high < math.inf else "1 = 1"
+    return f"({column} >= {low} AND {below})" if low > -math.inf else f"({below} OR {column} IS NULL)"
+
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:

@@ -12,6 +12,7 @@ from notesieve.lexicon import MAX_PATTERNS, Keywords, Lexicon
 from notesieve.sources import files, schemas
 from notesieve.sources.e_cigarette import e_cigarette_lexicon
 from notesieve.sources.frames import collect_bounded, small_frame
+from notesieve.sources.schemas import MissingColumns
 from notesieve.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -71,16 +72,21 @@ def usable_lexicon(checked: DataFrame) -> Lexicon:
 
 
 def read_lexicon(spark: SparkSession, location: str) -> Lexicon:
-    """Load a rule file, a Parquet table of rules, or ``bundled:e-cigarette``."""
+    """Load a rule file, a Parquet table of its lines or of rules, or ``bundled:e-cigarette``."""
     if location == BUNDLED_LEXICON:
         return e_cigarette_lexicon()
     if location.endswith(TEXT_SUFFIXES):
         return usable_lexicon(load_rules(spark, location))
-    return Lexicon.from_frame(read_table(spark, location, schemas.LEXICON_RULES))
+    try:
+        return Lexicon.from_frame(read_table(spark, location, schemas.LEXICON_RULES))
+    except MissingColumns:
+        if "line_text" not in read_table(spark, location).columns:
+            raise
+    return usable_lexicon(load_rules(spark, location))
 
 
 def read_keywords(spark: SparkSession, location: str) -> Keywords:
     """Load a text file with one key term per line, or a Parquet table with a ``keyword`` column."""
     if location.endswith(TEXT_SUFFIXES):
         return Keywords.from_frame(read_lines(spark, location).withColumnRenamed("line_text", "keyword"))
-    return Keywords.from_frame(read_table(spark, location, schemas.SEARCH_TERMS))
+    return Keywords.from_frame(read_table(spark, location, schemas.only(schemas.SEARCH_TERMS, "keyword")))

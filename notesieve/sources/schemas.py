@@ -33,6 +33,13 @@ LEDGER = "stage string, range_start bigint, range_end bigint"
 CANDIDATES = "doc_id bigint, row_id bigint, range_start bigint"
 
 
+class MissingColumns(ValueError):
+    """A table lacks columns that a job needs."""
+
+    def __init__(self, table: str, names: Sequence[str]):
+        super().__init__(f"{table} lacks the columns {', '.join(names)}")
+
+
 def predictions(labels: Sequence[str] = CLASSES) -> str:
     """One row per classified instance, without its context text."""
     probabilities = ", ".join(f"{class_column('prob', label)} double" for label in labels)
@@ -40,3 +47,9 @@ def predictions(labels: Sequence[str] = CLASSES) -> str:
         "instance_id string, doc_id bigint, span_start int, span_end int, term string,"
         f" prediction string, {probabilities}"
     )
+
+
+def only(schema: str, *names: str) -> str:
+    """The named columns of one of these schemas, in the order given."""
+    kinds = dict(column.split(" ", 1) for column in schema.split(", "))
+    return ", ".join(f"{name} {kinds[name]}" for name in names)

@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from notesieve.sources import schemas
 from notesieve.sources.frames import conform, spread
 from notesieve.sources.jdbc import DatabaseOutput, DatabaseTable
+from notesieve.sources.parquet import ParquetTable
+from notesieve.sources.schemas import MissingColumns
 from notesieve.sources.versioned import VersionedTable
 
 # A Parquet file or folder, the output folder of an earlier job, or a table of a SQL database.
-Location = str | DatabaseTable
+Files = str | ParquetTable
+Location = Files | DatabaseTable
 Output = VersionedTable | DatabaseOutput
 
 
-def read_table(spark: SparkSession, location: Location, schema: str | None = None) -> DataFrame:
-    """Read a table with the given schema, or with its own if none is given."""
-    if isinstance(location, DatabaseTable):
-        return location.read(schema)
-    versioned = VersionedTable(spark, location)
-    if versioned.was_started():
-        return conform(versioned.read(), schema) if schema else versioned.read()
-    return (spark.read.schema(schema) if schema else spark.read).parquet(location)
+def with_aliases(location: Location, aliases: Mapping[str, str]) -> Location:
+    """An input that may have its own column names, as in ``{"doc_id": "documentsid"}``."""
+    return ParquetTable(location, aliases) if isinstance(location, str) else replace(location, aliases=aliases)
+
 
+def read_table(
+    spark: SparkSession, location: Location, schema: str | None = None, optional: Collection[str] = ()
+) -> DataFrame:
+    """Read a table with the given schema, or with its own if none is given.
 
-def require_columns(spark: SparkSession, location: Location, names: Sequence[str]) -> None:
-    """Fail unless the table has all the named columns."""
-    present = {name.lower() for name in read_table(spark, location).columns}
-    if missing := [name for name in names if name not in present]:
-        raise ValueError(f"{location} lacks the columns {', '.join(missing)}")
+    A table that lacks one of the schema's columns is refused, unless that is ``optional`` and reads as null.
+    """
+    if isinstance(location, DatabaseTable):
+        return _with_columns(location.read(), schema, optional, location.name)
+    table = ParquetTable(location) if isinstance(location, str) else location
+    versioned = VersionedTable(spark, table.path)
+    if versioned.was_started():
+        return _with_columns(versioned.read(), schema, optional, table.path)
+    return table.read(spark, schema, optional) if schema else spark.read.parquet(table.path)
 
 
 def read_texts(spark: SparkSession, location: Location, schema: str) -> DataFrame:
@@ -38,13 +47,6 @@ def read_texts(spark: SparkSession, location: Location, schema: str) -> DataFram
     return spread(read_table(spark, location, schema))
 
 
-def read_notes_for(spark: SparkSession, notes: Location, cohort: Location) -> DataFrame:
-    """The ``doc_id`` and ``text`` of at least the listed notes; a database that holds both sends no others."""
-    if isinstance(notes, DatabaseTable) and isinstance(cohort, DatabaseTable) and notes.database == cohort.database:
-        return notes.read_listed_in(cohort, schemas.NOTE_TEXTS)
-    return read_texts(spark, notes, schemas.NOTE_TEXTS)
-
-
 def open_output(spark: SparkSession, location: Location, schema: str, keys: list[str]) -> Output:
     """Open a table to append to. ``keys`` identify a row, which a database then never receives twice."""
     if isinstance(location, DatabaseTable):
@@ -57,3 +59,13 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(rows.sparkSession, path, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
     table.replace(rows)
     return table.read()
+
+
+def _with_columns(rows: DataFrame, schema: str | None, optional: Collection[str], name: str) -> DataFrame:
+    if schema is None:
+        return rows
+    present = {column.lower() for column in rows.columns}
+    absent = [column for column in StructType.fromDDL(schema).names if column not in present]
+    if missing := [column for column in absent if column not in optional]:
+        raise MissingColumns(name, missing)
+    return conform(rows.withColumns(dict.fromkeys(absent, F.lit(None))), schema)

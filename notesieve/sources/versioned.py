@@ -1,7 +1,7 @@
 """Output tables that change all at once or not at all.
 
 A plain Parquet append that dies midway leaves some of its rows behind, and an overwrite destroys the
-old table before the new one exists. Here each write goes to a new ``commit=...`` folder of ordinary
+old table before the new one exists. Here each write goes to a new ``commit-...`` folder of ordinary
 Parquet files and counts only once its marker file is there. Nothing is ever deleted. A table that is
 replaced or merged into must have one writer at a time.
 """
@@ -26,8 +26,14 @@ DELETED = "deleted"
 MAX_MERGES = 16
 
 _MARKER = "_COMMITTED"
+
+# A reader that takes the folder for plain Parquet would mix old and new commits. It fails on this file instead.
+_NOTICE = "READ-WITH-notesieve-read_table.txt"
+_NOTICE_TEXT = b"Only some of these commits are current. Use notesieve.sources.tables.read_table.\n"
+
+_DIGITS = 10
 _WHOLE_TABLE = ("replace", "compact")
-_FOLDER = re.compile(r"commit=(\d+)-(append|replace|compact|merge)(?:\.(\w+))?-(\w*)-\w+")
+_FOLDER = re.compile(r"commit[-=](\d+)-(append|replace|compact|merge)(?:\.(\w+))?-(\w*)-\w+")
 
 
 class _Commit(NamedTuple):
@@ -125,25 +131,28 @@ class VersionedTable:
         latest = self._latest()
         if latest is None and self._holds_other_data():
             raise FileExistsError(f"{self.path} holds other data; name a new or empty folder")
-        name = f"commit={latest.number + 1 if latest else 1:010d}-{kind}-{tag}-{uuid.uuid4().hex[:12]}"
+        name = f"commit-{latest.number + 1 if latest else 1:0{_DIGITS}d}-{kind}-{tag}-{uuid.uuid4().hex[:12]}"
         if not _FOLDER.fullmatch(name):
             raise ValueError("tags and key names may hold only letters, digits and underscores")
+        if not files.exists(self.spark, f"{self.path}/{_NOTICE}"):
+            files.write_bytes(self.spark, f"{self.path}/{_NOTICE}", _NOTICE_TEXT)
         rows.write.parquet(f"{self.path}/{name}")
         files.write_bytes(self.spark, f"{self.path}/{name}/{_MARKER}", b"")
 
     def _holds_other_data(self) -> bool:
-        return not all(map(_FOLDER.fullmatch, files.child_names(self.spark, self.path, "[!_.]*")))
+        return not all(map(_FOLDER.fullmatch, set(files.child_names(self.spark, self.path, "[!_.]*")) - {_NOTICE}))
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = self.schema or self.spark.read.parquet(commits[0].folder).drop(DELETED).schema.toDDL()
-        reader = self.spark.read.schema(f"{schema}, {DELETED} boolean, commit string")
-        return reader.option("basePath", self.path).parquet(*(commit.folder for commit in commits))
+        rows = self.spark.read.schema(f"{schema}, {DELETED} boolean").parquet(*(commit.folder for commit in commits))
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        return rows.withColumn("commit", F.substring(folder_and_file, len("commit-") + 1, _DIGITS))
 
     def _attempts(self) -> Iterator[_Commit]:
         """Every commit folder, finished or not, newest first."""
-        for name in reversed(files.child_names(self.spark, self.path, "commit=*")):
-            if parts := _FOLDER.fullmatch(name):
-                yield _Commit(f"{self.path}/{name}", int(parts[1]), *parts.groups()[1:])
+        named = filter(None, map(_FOLDER.fullmatch, files.child_names(self.spark, self.path, "commit*")))
+        for parts in sorted(named, key=lambda parts: parts[1], reverse=True):
+            yield _Commit(f"{self.path}/{parts[0]}", int(parts[1]), *parts.groups()[1:])
 
     def _finished(self) -> Iterator[_Commit]:
         return (commit for commit in self._attempts() if files.exists(self.spark, f"{commit.folder}/{_MARKER}"))

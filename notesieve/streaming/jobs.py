@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from notesieve.lexicon import Lexicon
-from notesieve.models.saved import load_classifier
+from notesieve.models.saved import Model, load_classifier
 from notesieve.operators.documents import keyword_prefilter, possible_matches, prepare_documents
 from notesieve.operators.edits import latest_edits
 from notesieve.operators.funnel import KEYWORD, REGEX, with_filter_depth
@@ -24,9 +24,9 @@ from notesieve.operators.scoring import label_contexts, output_labels, predict
 from notesieve.operators.usage import PATIENT_HISTORY, combine_histories, patient_history
 from notesieve.sources import schemas
 from notesieve.sources.rules import read_keywords, read_lexicon
-from notesieve.sources.tables import Location, read_texts
+from notesieve.sources.tables import Files, Location, read_texts
 from notesieve.sources.versioned import DELETED, VersionedTable
-from notesieve.streaming.micro_batches import CATCH_UP, Pace, arriving, commit_each_batch, first_arrivals
+from notesieve.streaming.micro_batches import CATCH_UP, Pace, arriving, commit_each_batch, first_arrivals, new_instances
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -48,10 +48,10 @@ class RunningStream(NamedTuple):
 
 
 def stream_candidates(
-    spark: SparkSession, notes: str, keywords: str, lexicon: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
+    spark: SparkSession, notes: Files, keywords: str, lexicon: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> RunningStream:
     """Run steps 1 and 2 on arriving notes, appending each candidate once."""
-    hits = keyword_prefilter(arriving(spark, notes, schemas.NOTES, pace), read_keywords(spark, keywords))
+    hits = keyword_prefilter(_arriving_notes(spark, notes, pace, "patient_id"), read_keywords(spark, keywords))
     candidates = hits.where(read_lexicon(spark, lexicon).matches()).select("doc_id", "patient_id")
     table = VersionedTable(spark, output, _CANDIDATES)
     return RunningStream(commit_each_batch(first_arrivals(candidates), table, table.append, checkpoint, pace), table)
@@ -59,9 +59,9 @@ def stream_candidates(
 
 def stream_predictions(
     spark: SparkSession,
-    notes: str,
+    notes: Files,
     lexicon: str,
-    model: str,
+    model: Model,
     output: str,
     checkpoint: str,
     pace: Pace = CATCH_UP,
@@ -69,8 +69,8 @@ def stream_predictions(
 ) -> RunningStream:
     """Run steps 3 and 4 on arriving notes, scoring and appending each instance once."""
     classifier = load_classifier(spark, model)
-    texts = arriving(spark, notes, schemas.NOTE_TEXTS, pace)
-    instances = first_arrivals(instances_of_each_row(texts, read_lexicon(spark, lexicon), shape))
+    texts = _arriving_notes(spark, notes, pace)
+    instances = new_instances(instances_of_each_row(texts, read_lexicon(spark, lexicon), shape))
     table = VersionedTable(spark, output, schemas.predictions(output_labels(classifier)))
 
     def commit(batch: DataFrame, tag: str) -> None:
@@ -80,10 +80,10 @@ def stream_predictions(
 
 
 def stream_daily_funnel(
-    spark: SparkSession, notes: str, keywords: str, lexicon: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
+    spark: SparkSession, notes: Files, keywords: str, lexicon: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> RunningStream:
     """Count the notes written each day and those that pass each filter; a late note corrects its own day."""
-    dated = arriving(spark, notes, schemas.NOTES, pace).where(F.col("note_time").isNotNull())
+    dated = _arriving_notes(spark, notes, pace, "note_time", "loaded_at").where(F.col("note_time").isNotNull())
     facts = with_filter_depth(dated, read_keywords(spark, keywords), read_lexicon(spark, lexicon)).select(
         "doc_id",
         F.col("note_time").cast("date").alias("note_day"),
@@ -109,9 +109,9 @@ def stream_daily_funnel(
 
 def stream_patient_history(
     spark: SparkSession,
-    notes: str,
+    notes: Files,
     lexicon: str,
-    model: str,
+    model: Model,
     output: str,
     checkpoint: str,
     pace: Pace = CATCH_UP,
@@ -119,8 +119,8 @@ def stream_patient_history(
 ) -> RunningStream:
     """Keep one row per patient with their latest usage status, whatever the order in which notes arrive."""
     classifier = load_classifier(spark, model)
-    charted = arriving(spark, notes, schemas.NOTES, pace).select("doc_id", "patient_id", "note_time", "text")
-    contexts = first_arrivals(contexts_of_each_row(charted.dropna(), read_lexicon(spark, lexicon), shape))
+    charted = _arriving_notes(spark, notes, pace, "patient_id", "note_time")
+    contexts = new_instances(contexts_of_each_row(charted.dropna(), read_lexicon(spark, lexicon), shape))
     table = VersionedTable(spark, output, PATIENT_HISTORY)
 
     def commit(batch: DataFrame, tag: str) -> None:
@@ -130,19 +130,25 @@ def stream_patient_history(
 
 
 def stream_edited_candidates(
-    spark: SparkSession, notes: Location, edits: str, lexicon: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    notes: Location,
+    edits: Files,
+    lexicon: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = CATCH_UP,
 ) -> RunningStream:
     """Build the candidates table from the notes, then insert, update and delete rows as edits arrive.
 
     The stream remembers the version and the match count of each edited note, never its text.
     """
     rules = read_lexicon(spark, lexicon)
+    versions = prepare_documents(arriving(spark, edits, schemas.NOTE_EDITS, pace))
     table = VersionedTable(spark, output, _EDITED_CANDIDATES)
     if not table.exists():
         originals = possible_matches(read_texts(spark, notes, schemas.NOTE_TEXTS), rules)
         counted = originals.groupBy("doc_id").agg(F.max(_match_count(rules)).alias("n_matches"))
         table.replace(counted.where(F.col("n_matches") > 0).withColumn("edit_id", F.lit(None)))
-    versions = prepare_documents(arriving(spark, edits, schemas.NOTE_EDITS, pace))
     latest = latest_edits(versions.withColumn("n_matches", _match_count(rules)).drop("text"))
 
     def commit(batch: DataFrame, tag: str) -> None:
@@ -151,6 +157,10 @@ def stream_edited_candidates(
     return RunningStream(commit_each_batch(latest, table, commit, checkpoint, pace), table)
 
 
+def _arriving_notes(spark: SparkSession, notes: Files, pace: Pace, *columns: str) -> DataFrame:
+    return arriving(spark, notes, schemas.only(schemas.NOTES, "doc_id", *columns, "text"), pace)
+
+
 def _match_count(lexicon: Lexicon) -> Column:
     return F.size(lexicon.matched_texts())
 

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from notesieve.sources import files
+from notesieve.sources.frames import small_frame
+from notesieve.sources.parquet import ParquetTable
+from notesieve.sources.tables import Files
 from notesieve.sources.versioned import VersionedTable
 
 
@@ -30,14 +34,29 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def arriving(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
-    """Stream the Parquet files that appear in a folder or match a glob."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+def arriving(spark: SparkSession, source: Files, schema: str, pace: Pace) -> DataFrame:
+    """Stream the Parquet files that appear in a folder or match a glob.
+
+    Files that are there at the start must have all columns. A later file stops the stream if it lacks ``doc_id``.
+    """
+    table = ParquetTable(source) if isinstance(source, str) else source
+    present = small_frame(spark, [], schema)
+    if files.matches_any(spark, table.path):
+        present = spark.read.schema(schema).parquet(table.path)
+    stored = table.stored_schema(present)
+    reader = spark.readStream.schema(stored).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default Spark ignores a file whose modification time is a week behind the newest it has seen.
-    rows = reader.option("maxFileAge", "36500d").parquet(path)
+    rows = reader.option("maxFileAge", "36500d").parquet(table.path)
+    rows = rows.withColumnsRenamed(dict(zip(stored.names, present.columns)))
+    rows = rows.withColumn("doc_id", F.coalesce("doc_id", F.raise_error(f"a row of {table.path} has no doc_id")))
     return rows.repartition(spark.sparkContext.defaultParallelism) if pace.spread else rows
 
 
+def new_instances(instances: DataFrame) -> DataFrame:
+    """Pass each instance on once, however late it recurs. The state holds its two numbers and none of its text."""
+    return instances.dropDuplicates(["doc_id", "sent_num"])
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Pass each distinct row on in the micro-batch in which it first appears, however late it recurs.
 

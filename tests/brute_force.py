@@ -158,6 +158,7 @@ class PlainStudy:
             Match(rule.rule_id, rule.category, offset + match.start(), offset + match.end() - 1, match[0])
             for rule in self.rules
             for match in rule.regex.finditer(lowered)
+            if match[0]
         ]
 
     def tokens(self, text: str) -> list[SimpleNamespace]:
@@ -211,6 +212,18 @@ class PlainStudy:
             for instance in by_note[listing.doc_id]
         ]
 
+    def range_reports(self) -> list[tuple]:
+        """For each stage and unfinished range: the listings fetched, the rows written and the active users."""
+        known, matched = {note.doc_id for note in self.notes}, {note.doc_id for note in self.notes if note.matches}
+        by_note, rows = grouped(self.instances, lambda instance: instance.note.doc_id), []
+        for start, listings in grouped(self.listings("filter"), lambda row: range_start(row.row_id)).items():
+            rows.append(("filter", start, *(sum(row.doc_id in ids for row in listings) for ids in (known, matched)), 0))
+        for start, listings in grouped(self.listings("predict"), lambda row: range_start(row.row_id)).items():
+            kept = [row.doc_id for row in listings if row.doc_id in matched]
+            classes = [instance.prediction for doc_id in kept for instance in by_note[doc_id]]
+            rows.append(("predict", start, len(kept), len(classes), classes.count("Active-User")))
+        return rows
+
     def charts(self) -> dict[int, list[Instance]]:
         """Each patient's definite, dated instances in order of time."""
         dated = [i for i in self.instances if i.note.patient_id is not None and i.note.note_time]

@@ -6,11 +6,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from notesieve.plans import database, funnel
+from notesieve.operators.batches import pending_batches
+from notesieve.plans import database, funnel, resumable
 from notesieve.queries.study import Study
-from notesieve.sources import schemas
+from notesieve.sources import jdbc, schemas
 from notesieve.sources.frames import small_frame
-from notesieve.sources.jdbc import Database, embedded_database
+from notesieve.sources.jdbc import Database, DatabaseOutput, DatabaseTable, embedded_database
+from notesieve.sources.ledger import import_ledger, open_ledger
+from notesieve.sources.schemas import MissingColumns
+from notesieve.sources.tables import with_aliases
 from tests.brute_force import range_start
 from tests.helpers import assert_rows
 
@@ -62,3 +66,54 @@ def test_both_jobs_from_database_to_database(spark, store, awkward, tmp_path):
     kept = {row[1] for row in awkward.candidates()}
     expected = [row for row in awkward.listed_predictions() if row[0] in kept]
     assert_rows(funnel.prediction_job(spark, candidates, notes, lexicon, model, output, str(tmp_path)), expected)
+
+
+def test_a_delivery_moves_slice_by_slice_and_keeps_long_strings_whole(spark, store, monkeypatch):
+    statements, execute = [], Database.execute
+    monkeypatch.setattr(jdbc, "ROWS_PER_TRANSACTION", 2)
+    monkeypatch.setattr(Database, "execute", lambda self, sql: statements.append(sql) or execute(self, sql))
+    schema = "row_id bigint, instance_id string, term string"
+    rows = [(i * 5_000, "1_0", "_" * 10_000 * i) for i in range(6)]
+    output = DatabaseOutput(store.table("long_terms"), schema, ["row_id", "instance_id"])
+    assert output.append(small_frame(spark, rows + rows[:2], schema)) == 6
+    assert_rows(output.read(), rows)
+    assert sum(sql.startswith("INSERT") for sql in statements) > 2
+
+
+def test_a_restart_fetches_only_the_notes_of_unfinished_ranges(spark, store, awkward, tmp_path, monkeypatch):
+    fetched, read = set(), DatabaseTable.read_listed_in
+
+    def watched(*arguments):
+        fetched.update(row.doc_id for row in read(*arguments).collect())
+        return read(*arguments)
+
+    monkeypatch.setattr(DatabaseTable, "read_listed_in", watched)
+    import_ledger(spark, awkward.path("batch_log"), f"{tmp_path}/ledger")
+    inputs = store.table("cohort"), store.table("notes"), awkward.path("lexicon_rules")
+    result = funnel.filter_job(spark, *inputs, f"{tmp_path}/output", f"{tmp_path}/ledger")
+    assert_rows(result, awkward.candidates("filter"))
+    assert fetched == {row.doc_id for row in awkward.listings("filter")} & {note.doc_id for note in awkward.notes}
+
+
+def test_finishing_a_run_that_is_stopped_again(spark, store, awkward, tmp_path, monkeypatch):
+    study, aliases = Study(spark, awkward.folder), {"doc_id": "note_key", "text": "Body"}
+    cohort, notes, candidates, output = map(store.table, ("cohort", "own_notes", "kept", "classified"))
+    notes.create(study.notes().withColumnsRenamed(aliases), index="note_key")
+    delivered = set(awkward.candidates()) - set(awkward.candidates("filter"))
+    candidates.create(small_frame(spark, delivered, schemas.CANDIDATES))
+    lexicon, model, log = map(awkward.path, ("lexicon_rules", "model_vocab", "batch_log"))
+
+    def finish(source):
+        return database.finish_run(spark, cohort, source, lexicon, model, candidates, output, log, str(tmp_path))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.raises(MissingColumns):
+        finish(notes)
+    assert not list(tmp_path.iterdir())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(resumable, "record_batches", stop)
+        finish(with_aliases(notes, aliases))
+    assert_rows(finish(with_aliases(notes, aliases)), awkward.range_reports())
+    assert pending_batches(study.table("cohort"), open_ledger(spark, str(tmp_path)).read()).isEmpty()

@@ -3,21 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from notesieve.operators.partitioning import lookup_join, number_rows, salted_join
+from notesieve.operators import partitioning
+from notesieve.operators.cohort import listed_texts
+from notesieve.operators.partitioning import lookup_join, number_rows, salted_join, sift
 from tests.helpers import assert_rows, physical_plan
 
 
-@pytest.fixture
-def plain_shuffles(spark):
-    """Joins as they run on large inputs: never broadcast, and with no partitions merged."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def skewed_rows(spark):
     """A third of the rows have one key and a third have none."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
@@ -48,3 +39,20 @@ def test_rows_are_numbered_without_a_single_partition(spark, plain_shuffles):
     assert_rows(numbered, [(place - 101, place) for place in range(1, 5_001)])
     assert numbered.rdd.getNumPartitions() > 1
     assert number_rows(rows.limit(0), ["value"], "place").isEmpty()
+
+
+@pytest.mark.parametrize(("n_words", "most_suspects"), [(partitioning.SIEVE_WORDS, 1_010), (1, 10_000)])
+def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, n_words, most_suspects):
+    monkeypatch.setattr(partitioning, "SIEVE_WORDS", n_words)
+    rows = spark.range(10_000).withColumn("key", F.when(F.col("id") > 0, F.xxhash64("id")))
+    suspects, others = ({row.id for row in part.collect()} for part in sift(rows, rows.where("id <= 1000"), "key"))
+    assert suspects >= set(range(1, 1_001)) and len(suspects) <= most_suspects
+    assert suspects ^ others == set(range(10_000))
+
+
+def test_unlisted_notes_are_not_shuffled(spark, plain_shuffles):
+    notes = spark.range(1_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    joined = listed_texts(spark.range(3).select(F.col("id").alias("doc_id"), F.col("id").alias("row_id")), notes)
+    assert_rows(joined, [(i, i, str(i)) for i in range(3)])
+    below_the_sieve = physical_plan(joined).partition("LeftSemi")[2].partition("Range (0, 1000")
+    assert below_the_sieve[1] and "Exchange" not in below_the_sieve[0]

@@ -1,6 +1,7 @@
 """ONNX models on the executors. A model built from the vocabulary table must give the table's results."""
 
 import json
+import shutil
 
 import numpy as np
 import pytest
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
 from notesieve.classes import CLASSES
+from notesieve.models import pretrained
 from notesieve.models.pretrained import TransformerModel, model_splitter, ship_model
+from notesieve.models.saved import ModelChoice
 from notesieve.operators.instances import ContextShape, extract_instances
 from notesieve.operators.scoring import predict
 from notesieve.operators.sentences import split_sentences
 from notesieve.plans import funnel, training
 from notesieve.sources.e_cigarette import e_cigarette_lexicon
-from tests.helpers import assert_rows, notes_of
+from tests.helpers import assert_rows, notes_of, physical_plan
 from tests.onnx_files import lookup_model, space_follows_model
 
 TEXTS = ["Uses vape today", "", "quit, QUIT and unheard-of words", "today " * 600 + "quit", "denies"]
@@ -66,6 +69,32 @@ def test_the_callers_activation_overrides_the_models(spark, transformer):
     assert predict(notes_of(spark), model).isEmpty()
 
 
+def test_tasks_grow_with_the_input_after_a_single_shuffle(spark, transformer, monkeypatch):
+    monkeypatch.setattr(pretrained, "CONTEXTS_PER_TASK", (10, 10))
+    model = TransformerModel(spark, transformer)
+    for n_contexts in 20, 900:
+        scored = model.score_contexts(spark.range(n_contexts).withColumn("text", F.lit("quit")))
+        assert physical_plan(scored).count("Exchange") == 1
+        assert scored.rdd.getNumPartitions() == n_contexts // 10
+
+
+def test_a_model_with_placeholder_labels_needs_names(spark, awkward, transformer, tmp_path):
+    folder = shutil.copytree(transformer, tmp_path / "model")
+    (folder / "config.json").write_text(json.dumps({"id2label": {i: f"LABEL_{i}" for i in range(5)}}))
+    inputs = awkward.path("notes"), awkward.path("lexicon_rules")
+    with pytest.raises(ValueError, match="does not name its classes"):
+        funnel.classify_notes(spark, *inputs, str(folder), f"{tmp_path}/output")
+    named = ModelChoice(str(folder), labels=CLASSES[::-1], activation="softmax", batch_size=3)
+    result = funnel.classify_notes(spark, *inputs, named, f"{tmp_path}/output")
+    assert_rows(result.drop("sent_num"), [instance.prediction_row for instance in awkward.instances])
+
+
+def test_a_plain_vocabulary_file_serves_as_the_tokenizer(spark, tmp_path):
+    (tmp_path / "vocab.txt").write_bytes(b"[PAD]\r\n[UNK]\r\n[CLS]\r\n[SEP]\r\nvap\r\n##ing\r\n,\r\n")
+    tokens = TransformerModel(spark, str(tmp_path)).tokenize(notes_of(spark, "VAPING, daily"))
+    assert tokens.first().token_ids == [2, 4, 5, 6, 1, 3]
+
+
 def test_a_head_trained_on_a_transformer(spark, awkward, transformer, tmp_path):
     result = training.finetune_job(spark, awkward.path("train_examples"), transformer, str(tmp_path)).collect()
     assert np.mean([row.label == row.prediction for row in result]) > 0.9

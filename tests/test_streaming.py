@@ -87,3 +87,13 @@ def test_restart_after_a_stop_just_after_a_commit(
     write_table(inbox / "2.parquet", streamed, rows[2::3] + rows[0::6])
     result = run()
     assert_rows(patient_status(result) if job is jobs.stream_patient_history else result, expected(awkward))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_predictions, jobs.stream_patient_history])
+def test_the_state_holds_no_text(spark, awkward, tmp_path, job):
+    inputs = map(awkward.path, ("notes", "lexicon_rules", "model_vocab"))
+    job(spark, *inputs, f"{tmp_path}/table", f"{tmp_path}/checkpoint").result()
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
+    assert "string" not in state.schema.simpleString()
+    remembered = set(state.select("key.doc_id", "key.sent_num").collect())
+    assert remembered and remembered <= {instance.key for instance in awkward.instances}
