@@ -72,7 +72,7 @@ def best_label(scores: Column, labels: Column | Sequence[str]) -> Column:
     return F.get(labels, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
 
 
-def score_of(scores: Column, labels: Column, label: str) -> Column:
+def score_of(scores: Column, labels: Column, label: Column | str) -> Column:
     """The score of one label, wherever the model lists it; null if it does not."""
     return F.get(scores, F.array_position(labels, label).cast("int") - 1)
 

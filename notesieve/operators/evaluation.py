@@ -6,12 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notesieve.classes import CLASSES
-from notesieve.functions.expressions import ratio, sum_if
-from notesieve.functions.scores import best_label
+from notesieve.functions.expressions import once, ratio, sum_if
+from notesieve.functions.scores import activate, best_label, default_activation, score_of
 from notesieve.operators.examples import has_class
 from notesieve.operators.metrics import accuracy, class_metrics, overall_metrics
 from notesieve.operators.scoring import MAX_MODELS, complete_outputs, with_probabilities
@@ -77,6 +77,37 @@ def threshold_sweep(judged: DataFrame, step_pct: int = 5) -> DataFrame:
     return counts.withColumns(rates).drop("support")
 
 
+def calibration(judged: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Each model's mean score beside the share of examples that bear it out, in bins of the score.
+
+    The ``target`` is a class, or ``predicted`` for whichever class the model chose. Over all bins of a target,
+    ``calibration_error`` is the mean gap between the two, and ``expected_to_observed`` the factor by which
+    summed scores overstate the true count.
+    """
+    activation = default_activation(F.col("problem_type"), F.size("class_labels"), F.col("function_to_apply"))
+    scored = judged.withColumn("scores", once(activate(F.col("logits"), activation)))
+    targets = scored.withColumn("target", F.explode(F.lit([*CLASSES, "predicted"])))
+    meant = F.when(F.col("target") == "predicted", F.col("prediction")).otherwise(F.col("target"))
+    score = _millionths(score_of(F.col("scores"), F.col("class_labels"), meant))
+    place = F.least(F.floor(F.col("score") / (_SCALE / n_bins)), F.lit(n_bins - 1)).cast("int").alias("bin")
+    bins = targets.withColumn("score", score).groupBy("model_id", "target", place).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("label") == meant).alias("n_correct"),
+        (F.sum("score") / _SCALE).alias("expected"),
+    )
+    n, observed, expected, gap = (
+        F.sum(figure).over(Window.partitionBy("model_id", "target"))
+        for figure in ("n", "n_correct", "expected", F.abs(F.col("expected") - F.col("n_correct")))
+    )
+    figures = {
+        "mean_score": ratio("expected", "n"),
+        "observed_share": ratio("n_correct", "n"),
+        "calibration_error": ratio(gap, n),
+        "expected_to_observed": ratio(expected, observed),
+    }
+    return bins.withColumns(figures).drop("expected")
+
+
 def bootstrap_accuracy(judged: DataFrame, resamples: int = 10_000, level: float = 0.95, seed: int = 0) -> DataFrame:
     """Each model's accuracy with a percentile bootstrap interval, ``ci_low`` to ``ci_high``.
 
@@ -143,8 +174,12 @@ def _score_counts(judged: DataFrame, band: int = 1) -> DataFrame:
     """Count the positives and negatives of each model and class by ``score``, floored to ``band`` millionths."""
     per_class = F.inline(F.arrays_zip(F.lit(list(CLASSES)), "probabilities")).alias("class_name", "probability")
     scores = with_probabilities(judged).select("model_id", "label", per_class)
-    millionths = F.rint(F.round("probability", 6) * _SCALE).cast("int")
+    millionths = _millionths(F.col("probability"))
     positive = F.col("label") == F.col("class_name")
     return scores.groupBy("model_id", "class_name", (F.floor(millionths / band) * band).alias("score")).agg(
         F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
     )
+
+
+def _millionths(probability: Column) -> Column:
+    return F.rint(F.round(probability, 6) * _SCALE).cast("int")

@@ -7,11 +7,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notesieve.functions.expressions import once, ratio
+from notesieve.classes import CLASSES
+from notesieve.functions.expressions import once, ratio, sum_if
 from notesieve.functions.sentences import PLAIN, Splitter
 from notesieve.lexicon import Keywords, Lexicon
+from notesieve.models.interfaces import Classifier
 from notesieve.operators.documents import prepare_documents
+from notesieve.operators.examples import labelled_examples
+from notesieve.operators.instances import matching_sentences
+from notesieve.operators.scoring import label_contexts
 from notesieve.operators.sentences import note_and_sentence_rows
+from notesieve.sources.frames import small_frame
+from notesieve.sources.scratch import materialize
 
 # A note's depth is the place here of the last step that it survives.
 STEPS = ("all", "keyword", "regex", "instance")
@@ -65,6 +72,35 @@ def estimate_funnel(notes: DataFrame, keywords: Keywords, lexicon: Lexicon, one_
     )
 
 
+def validate_funnel(
+    examples: DataFrame, keywords: Keywords, lexicon: Lexicon, model: Classifier, splitter: Splitter = PLAIN
+) -> DataFrame:
+    """For each class: its hand-labelled examples left after each step, and the recall and precision at the end."""
+    depth, name = F.col("depth"), F.col("class_name")
+    labelled = labelled_examples(examples.select("example_id", "label", "text"))
+    filtered = materialize(with_filter_depth(labelled, keywords, lexicon))
+    passed = filtered.where(depth == REGEX).select("example_id", "text")
+    extracted = passed.join(matching_sentences(passed, lexicon, splitter), "example_id", "left_semi")
+    predicted = label_contexts(extracted, model).select("example_id", "prediction")
+    outcomes = filtered.join(predicted, "example_id", "left").groupBy("label", "depth", "prediction").count()
+    # One empty outcome gives every class its row even if there are no examples.
+    outcomes = outcomes.unionByName(small_frame(examples.sparkSession, [(0,)], "count long"), allowMissingColumns=True)
+
+    is_own, is_chosen = F.col("label") == name, F.col("prediction") == name
+    conditions = {
+        "n_labelled": is_own,
+        "n_keyword": is_own & (depth >= KEYWORD),
+        "n_regex": is_own & (depth >= REGEX),
+        "n_extracted": is_own & F.col("prediction").isNotNull(),
+        "n_correct": is_own & is_chosen,
+        "n_predicted": is_chosen,
+    }
+    by_class = outcomes.withColumn("class_name", F.explode(F.lit(list(CLASSES)))).groupBy("class_name")
+    counts = by_class.agg(*(sum_if(condition, "count").alias(figure) for figure, condition in conditions.items()))
+    rates = {"recall": ratio("n_correct", "n_labelled"), "precision": ratio("n_correct", "n_predicted")}
+    return counts.withColumns(rates)
+
+
 def _survivors(steps: Sequence[str]) -> Column:
     return F.array(*(F.count_if(F.col("depth") >= i) for i in range(len(steps))))
 

@@ -1,10 +1,10 @@
-"""How well the stored outputs of each model agree with the hand labels."""
+"""How well the stored outputs of each model, and the funnel as a whole, agree with the hand labels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notesieve.operators import evaluation, metrics
+from notesieve.operators import evaluation, funnel, metrics
 from notesieve.queries.study import Study
 
 
@@ -51,5 +51,16 @@ def bootstrap_accuracy_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.bootstrap_accuracy(_judged(Study(spark, sf_dir)))
 
 
+def probability_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's confidence against its accuracy, to tell whether its probabilities add up to prevalence."""
+    return evaluation.calibration(_judged(Study(spark, sf_dir)))
+
+
+def funnel_validation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """At which step the examples of each class are lost, and how many come out rightly classified."""
+    study = Study(spark, sf_dir)
+    return funnel.validate_funnel(study.table("train_examples"), study.keywords(), study.lexicon(), study.model())
+
+
 def _judged(study: Study) -> DataFrame:
     return evaluation.judged_outputs(*map(study.table, ("model_outputs", "model_configs", "train_examples")))
