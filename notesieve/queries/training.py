@@ -72,8 +72,8 @@ def train_ensemble(spark: SparkSession, sf_dir: str) -> DataFrame:
     return combined.select("example_id", "label", "prediction", "svm_probs", "mlp_probs")
 
 
-def finetune_sequence_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Held-out predictions of the study's classifier after it is fine-tuned on the other examples and saved."""
+def tune_word_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out predictions of the study's word-weight classifier, once tuned on the other examples and saved."""
     return training.finetune_job(spark, *_examples_and_encoder(spark, sf_dir), new_folder(spark, "classifier"))
 
 

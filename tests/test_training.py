@@ -138,7 +138,7 @@ def test_models_beat_the_commonest_label(spark, given, query, lead):
 
 
 def test_finetuning_improves_on_the_pretrained_model(spark, given):
-    result = training.finetune_sequence_classifier(spark, given.folder).collect()
+    result = training.tune_word_weights(spark, given.folder).collect()
     assert_rows([row[:2] for row in result], [(example.example_id, example.label) for example in held_out(given)])
     assert accuracy(result) >= commonest_share(result) + 0.2
     before = [softmax(given.logits(example.text))[CLASSES.index(example.label)] for example in held_out(given)]
