@@ -25,9 +25,8 @@ def spread_small(table: DataFrame) -> DataFrame:
     """Shuffle a table of a few small files over all cores; any other is processed where it is read."""
     spark, paths = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if 2 * len(paths) <= cores and all(files.size_in_bytes(spark, unquote(p)) <= _SMALL_FILE_BYTES for p in paths):
-        return table.repartition(cores)
-    return table
+    sizes = (files.size_in_bytes(spark, unquote(path)) for path in paths)
+    return table.repartition(cores) if 0 < 2 * len(paths) <= cores and max(sizes) <= _SMALL_FILE_BYTES else table
 
 
 def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     ``benchmark`` has ``item_id`` and ``text``. A shorter item counts as one window, and one without words
     matches nothing. An item with a null id marks words but is not listed; rows with one id are one item.
+    Every document row is returned, whatever its id; a null text has no words.
+
     Returns ``doc_id``, ``n_words``, the maximal word intervals ``hits``, their total length ``n_hit`` and
     the sorted ``item_ids``.
     """

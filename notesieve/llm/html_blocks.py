@@ -28,6 +28,9 @@ _SIDE_WORDS = frozenset(
     "replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# Words that make a header the article's own, as in "post-header".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
 # The open elements that an element ends without an end tag.
 _ENDS = {"li": {"li"}, "dt": {"dd", "dt"}, "dd": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -129,13 +132,13 @@ class _Splitter(HTMLParser):
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         parent, role = self._current, attributes.get("role")
         is_article = tag in ("article", "main") or role == "main" or attributes.get("itemprop") == "articleBody"
-        cues = {tag} & _SIDE_ELEMENTS
-        hidden = tag in _UNSEEN
+        cues, words, hidden = {tag} & _SIDE_ELEMENTS, set(), tag in _UNSEEN
         if attributes and tag not in ("html", "body", "main"):
             names = _LAYOUT_MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            cues |= _SIDE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))) | ({role} & _SIDE_ROLES)
+            words = set(map(str.lower, _NAME_WORD.findall(names)))
+            cues |= (words & _SIDE_WORDS) | ({role} & _SIDE_ROLES)
             hidden = hidden or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        is_title_area = cues == {"header"} and (parent.in_article or tag in HEADINGS)
+        is_title_area = cues == {"header"} and (parent.in_article or tag in HEADINGS or bool(words & _ARTICLE_WORDS))
 
         self._current = element = Element(
             tag,

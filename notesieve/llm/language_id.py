@@ -89,7 +89,8 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each ``doc_id`` with ``lang_pred`` and its calibrated probability, ``score``.
 
-    A text without a letter is ``und`` with score 0, and so is every text if the model saw no label.
+    A null text, or one without a letter, is ``und`` with score 0, and so is every text if the model saw no
+    label. Of tied languages the first in sorted order wins. Every row is returned, whatever its id.
     """
     return docs.select("doc_id", model.prediction(whole_text()).alias("found")).select("doc_id", "found.*")
 

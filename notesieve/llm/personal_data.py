@@ -80,7 +80,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Spans are ``struct<kind, start, end>`` in code points, ordered by kind and then start. The kinds are
     ``email``, ``ip``, ``card``, ``phone``, ``protected`` and, for a revealing term, ``term``. A span becomes a
     broader term if there is a harmless one, and otherwise its kind in brackets. A revealing term is replaced
-    wherever it stands, also in texts that do not name the entity. Copies of a text count once.
+    wherever it stands, also in texts that do not name the entity. Copies of a text count once as evidence,
+    but every row is returned, whatever its id. A null text comes back empty.
     """
     texts = keyed_texts(docs)
     revealing = store(revealing_terms(docs, policy).select("term").distinct(), "revealing-terms")

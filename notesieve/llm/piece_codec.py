@@ -127,7 +127,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     The ids are those of the SentencePiece library, except that a model without byte fallback gives one
     unknown id for each unknown character. A null or empty text has none. ``round_trip`` is false where the
-    model loses something, as it does with a literal ``▁``, which comes back as a space.
+    model loses something, as it does with a literal ``▁``, which comes back as a space. Every row is returned,
+    whatever its id, and nothing is shuffled.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,7 +110,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     - ``n_repeat_words``, the words inside any eight-word passage that the text holds twice.
 
     ``base_failed`` marks a document that is too short or too repetitive, as a null or empty one is.
-    It is ``kept`` if it is neither and has not lost more than ``max_lost_share``.
+    It is ``kept`` if it is neither and has not lost more than ``max_lost_share``. Each row is judged by its
+    own text alone, so ids may be null or tied and repeated rows stay.
     """
     judged = F.transform(
         F.split("text", "\n"), lambda line: F.struct(line.alias("text"), line_fault(line, rules).alias("fault"))

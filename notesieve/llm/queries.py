@@ -38,7 +38,8 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     folder = new_folder(spark, "token-files")
     write_token_files(_documents(spark, sf_dir), folder, tokenizer_path(BYTE_BPE_FILE), END_OF_DOCUMENT_ID)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksums("token_ids").alias("ids_crc32"))
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", checksums("token_ids").alias("ids_crc32"))
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     return found.select(
         "doc_id",

@@ -68,6 +68,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, postings:
     """Each ``doc_id`` with its ``spans``: ``struct<kind, start, end>`` in code points, by start and then rule.
 
     Each rule finds its matches on its own, leftmost first, so spans of different kinds may overlap.
+    Every row is returned, whatever its id; a null or empty text has no spans.
     ``postings`` is a stored index of the same rows; without it the needed postings are built on the way.
     """
     return _with_spans(keyed_texts(docs), docs, rules, postings).select("doc_id", "spans")

@@ -23,7 +23,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     Words are the runs of anything but ASCII white space, compared as they are. Every occurrence goes,
     whether the other one is in the same text, another text or a repeat of the same row. A text shorter
-    than a window loses nothing.
+    than a window loses nothing, and a null one counts as empty. Every row is returned, whatever its id.
 
     Returns ``doc_id``, the remaining ``text`` with its own white space, the original ``n_words``, the
     maximal word intervals ``removed`` and their total length ``n_removed``.
@@ -58,7 +58,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         n_intervals, intervals = block["removed"].value_lengths().to_numpy(), block["removed"].flatten()
         owners = np.repeat(np.arange(len(block)), n_intervals)
-        begins, ends = (word_starts[first_words[owners] + intervals.field(name).to_numpy()] for name in ("start", "end"))
+        begins, ends = (word_starts[first_words[owners] + places.to_numpy()] for places in intervals.flatten())
         ends = np.minimum(ends, offsets[owners + 1])
 
         stretches = np.diff(np.column_stack([begins, ends]).ravel(), prepend=0, append=len(data))

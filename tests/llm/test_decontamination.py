@@ -55,7 +55,8 @@ def test_texts_of_two_words_where_hashes_tie_all_the_time(spark, width, monkeypa
     texts = [" ".join(draw.choices("ab", (5, 1), k=draw.randint(0, 40))) for _ in range(300)]
     items = [" ".join(draw.choices("ab", (3, 1), k=size)) for size in (7, 9, 10, 14, 25)] + ["a " * 30]
     found = find_contamination(docs_of(spark, *texts), docs_of(spark, *items).toDF("item_id", "text"), width)
-    for row, (_, _, hit, item_ids) in zip(sorted(found.collect()), compare_directly(enumerate(texts), enumerate(items), width)):
+    expected = compare_directly(enumerate(texts), enumerate(items), width)
+    for row, (_, _, hit, item_ids) in zip(sorted(found.collect()), expected, strict=True):
         assert [place for start, end in row.hits for place in range(start, end)] == sorted(hit)
         assert row.item_ids == sorted(item_ids)
 

@@ -27,7 +27,8 @@ PAGES = {
         ["Title", FIRST, "Short.", KEYWORDS],
     ),
     "class names": (
-        f"<div class='page has-sidebar'><div class=cookieBanner>{ASIDE}</div><div class=post><h1>Title</h1><p>{FIRST}"
+        f"<div class='page has-sidebar'><div class=cookieBanner>{ASIDE}</div><div class=post>"
+        f"<div class=post-header><h1>Title</h1>By Ann</div><p>{FIRST}"
         f"<p>Short.</div><div id=sidebar-left><p>{ASIDE}</div><div class='comment-list'><p>{ASIDE}</div></div>",
         ["Title", FIRST, "Short."],
     ),
@@ -46,7 +47,8 @@ PAGES = {
     ),
     "inline markup": (
         "<title>Tab</title><script>a='</p><p>no'</script><style>p{}</style><article><p>One <b>bo</b>ld\n &lt;b&gt;"
-        "&#233;&nbsp;<a href=x>link</a><br>line<!-- no --><span hidden>no</span><button>no</button><br> <br>Two</i></div>",
+        "&#233;&nbsp;<a href=x>link</a><br>line<!-- no --><span hidden>no</span><button>no</button>"
+        "<br> <br>Two</i></div>",
         ["One bold <b>é link line", "Two"],
     ),
     "only a menu": (MENU, []),

@@ -34,7 +34,8 @@ def test_every_row_gets_a_learned_language_or_none(spark, corpus):
 
 def test_held_out_accuracy(spark, generated):
     labels = {row["doc_id"]: row["lang"] for row in generated.rows("documents") if row["lang"] and row["text"]}
-    tested = [row for row in queries.languages(spark, generated.folder).collect() if row.held_out and row.doc_id in labels]
+    result = queries.languages(spark, generated.folder).collect()
+    tested = [row for row in result if row.held_out and row.doc_id in labels]
     accuracy = mean(row.lang_pred == labels[row.doc_id] for row in tested)
     assert accuracy > 0.97
     assert mean(row.score for row in tested) == pytest.approx(accuracy, abs=0.03)
@@ -53,7 +54,8 @@ def test_frequencies_cover_all_rows_and_partitioning_does_not_matter(spark, odd)
     texts = [row["text"] for row in odd.rows("documents") if row["lang"]]
     frequencies = np.bincount(count_ngrams(texts).features, minlength=len(model.idf))
     assert np.allclose(model.idf, 1 + np.log((1 + len(texts)) / (1 + frequencies)))
-    assert_rows(keep_identified(docs, model), [row.values() for row in odd.rows("documents") if has_letter(row["text"])])
+    with_letters = [row.values() for row in odd.rows("documents") if has_letter(row["text"])]
+    assert_rows(keep_identified(docs, model), with_letters)
     assert_rows(keep_identified(docs_of(spark, prose(1, 40), "漢字"), model, min_score=0.8).select("doc_id"), [(0,)])
 
 

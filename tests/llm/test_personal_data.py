@@ -32,7 +32,12 @@ RULES = {
 
 
 def match_directly(text):
-    return [(kind, *m.span()) for kind, (pattern, valid) in RULES.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in RULES.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
 
 
 def test_query_equals_the_plain_patterns(spark, corpus):

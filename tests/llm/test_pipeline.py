@@ -18,7 +18,8 @@ def test_planted_cases_are_caught_and_clean_texts_arrive_whole(spark, tmp_path,
     clean, item = {i: prose(i, 120, lang) for i, lang in enumerate(["aa", "bb"] * 10)}, prose(99, 12)
     rows = [(i, text, ["aa", "bb"][i % 2]) for i, text in clean.items()]
     # The password is made up for the test.
-    planted = ["12 34", clean[0], edited(clean[1], 60), f"{prose(50, 80)} {item}", f"{prose(51, 80)} password=made-up-value"]
+    leak, secret = f"{prose(50, 80)} {item}", f"{prose(51, 80)} password=made-up-value"
+    planted = ["12 34", clean[0], edited(clean[1], 60), leak, secret]
     corpus = write_corpus(tmp_path, [*rows, *enumerate(planted, start=50)], [(1, item)], [])
     result = {row.doc_id: library.decode(row.token_ids) for row in corpus_pipeline.run(spark, corpus.folder).collect()}
     assert result == clean | {54: f"{prose(51, 80)} [REDACTED]"}

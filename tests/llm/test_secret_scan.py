@@ -1,6 +1,7 @@
 """The index never hides a match. All credentials here are made up for the tests."""
 
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -37,9 +38,12 @@ def sequences(parts):
     return st.lists(st.tuples(parts, REPEATS).map("".join), min_size=1, max_size=4).map("".join)
 
 
-PATTERNS = sequences(
-    st.recursive(ATOMS, lambda inner: st.lists(sequences(inner), max_size=3).map("|".join).map("({})".format), max_leaves=5)
-)
+def groups(inner):
+    return st.lists(sequences(inner), max_size=3).map("|".join).map("({})".format)
+
+
+PATTERNS = sequences(st.recursive(ATOMS, groups, max_leaves=5))
+TEXTS = ["".join(parts) for n in range(5) for parts in product([*"aBbcé", "ab", "abc", "cab"], repeat=n)]
 
 
 def match_directly(text):
@@ -66,10 +70,10 @@ def test_query_equals_the_plain_patterns(spark, corpus):
 
 
 @settings(max_examples=600, deadline=None, derandomize=True, database=None)
-@given(PATTERNS, st.lists(st.lists(st.sampled_from([*"aBbcé", "ab", "abc", "cab"]), max_size=5).map("".join), min_size=20))
-def test_a_text_with_a_match_satisfies_the_query(pattern, texts):
+@given(PATTERNS)
+def test_a_text_with_a_match_satisfies_the_query(pattern):
     if query := trigram_query(pattern):
-        assert all(satisfies(text, query) for text in texts if re.search(pattern, text))
+        assert all(satisfies(text, query) for text in filter(re.compile(pattern).search, TEXTS))
 
 
 def test_only_the_rule_without_literals_scans_everything():

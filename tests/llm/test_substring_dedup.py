@@ -32,7 +32,8 @@ def test_query_equals_a_direct_count(spark, corpus):
 
 def test_repeats_within_and_across_many_tasks(spark):
     draw = random.Random(1)
-    texts = [" ".join(draw.choices("abcdefgh", k=draw.randint(0, 60))) + " h o t l i n e" * (i % 3 == 0) for i in range(400)]
+    texts = [" ".join(draw.choices("abcdefgh", k=draw.randint(0, 60))) for _ in range(400)]
+    texts[::3] = [f"{text} h o t l i n e" for text in texts[::3]]
     result = remove_repeated_passages(docs_of(spark, *texts).repartition(13), window=5).collect()
     expected = [(doc_id, kept) for doc_id, _, kept in count_directly(enumerate(texts), 5)]
     assert_rows([(row.doc_id, row.text.split()) for row in result], expected)

@@ -67,7 +67,9 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     assert TextEncoder(Path(path).read_text()).encode(pa.array(texts)).to_pylist() == expected
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_layout(spark, tmp_path, library, encoding, stored_as):
     docs = docs_of(spark, *(prose(seed, 200) for seed in range(600)))
     layout = Layout(encoding, shard_text_bytes=400_000, row_group_bytes=40_000, page_rows=16)
