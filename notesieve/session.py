@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Checkpoints may hold note text, so Spark should release each once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Commits and micro-batches repeat their plans, whose compiled code should stay warm.
