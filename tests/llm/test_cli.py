@@ -23,4 +23,4 @@ def test_each_command_reads_the_output_of_the_one_before(spark, tmp_path):
     for command, *more in [("extract",), ("clean",), ("redact",), ("tokens", tokenizer, "50256")]:
         main([command, source, source := f"{tmp_path}/{command}", *more])
     (row,) = read_token_files(spark, source).collect()
-    assert (row.doc_id, Tokenizer.from_file(tokenizer).decode(row.token_ids)) == (7, f"{prose(1, 30)} [REDACTED]")
+    assert (row.doc_id, Tokenizer.from_file(tokenizer).decode(row.token_ids)) == (7, f"{prose(1, 30)} [REDACTED]\n")
