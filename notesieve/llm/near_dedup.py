@@ -6,8 +6,11 @@
    and leaves here; the others are sampled and dealt into one bucket per band.
 3. Each bucket's members are verified against its most typical one, the *pivot*, which settles a group of
    any size with one comparison per member.
-4. Where a bucket still spans several classes, its remaining pairs across classes are verified too, unless
-   their weights or the triangle inequality prove them too far apart. No candidate is dropped unproven.
+4. Where a bucket still spans several classes, the members outside its largest class are *strays*. They are
+   verified against all members that neither weights nor the triangle inequality rule out. This happens in
+   tiles of bounded size, each of which passes on only the links that join two classes.
+
+No candidate is dropped unproven. Only the last step can cost more than linear time, and only for strays.
 """
 
 from __future__ import annotations
@@ -19,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notesieve.functions.expressions import sum_if
 from notesieve.llm.components import connected_components
 from notesieve.llm.rows import distinct_texts, keyed_rows, row_key, text_digest
-from notesieve.llm.weighted_minhash import WeightedMinHash, overlap, pack_vector
+from notesieve.llm.weighted_minhash import VectorBlock, WeightedMinHash, overlap, pack_vector
 from notesieve.llm.window_counts import Repeats, WindowCounter
 from notesieve.operators.partitioning import salted_join, sift
 from notesieve.sources.scratch import store
@@ -29,6 +33,9 @@ from notesieve.sources.scratch import store
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+# The weight of the texts on each side of a tile, which is at most three megabytes of vectors.
+TILE_WEIGHT = 250_000
+
 # Weights are stored as 32-bit floats; a pair exactly at the threshold must not be lost to their rounding.
 _ROUNDING = 1e-6
 
@@ -46,7 +53,8 @@ def near_duplicate_classes(
 
     A class is connected by links of weighted Jaccard similarity ``threshold`` or more. Shingles are runs of
     lower-cased words; a shorter text is one shingle. A text without words is linked only to its exact
-    copies. ``class_id`` is null only if all ids of the class are.
+    copies, and a null text is a copy of the empty one. Every row is returned, whatever its id, and
+    ``class_id`` is null only if all ids of the class are.
     """
     return _classify(docs, threshold, shingle_words, minhash).select("doc_id", "class_id", "class_size")
 
@@ -141,10 +149,8 @@ def _link(sketches: DataFrame, threshold: float) -> DataFrame:
     placed = members.join(measured.toDF("digest", "pivot", "closeness"), ["digest", "pivot"])
     placed = placed.join(components.toDF("digest", "component"), "digest", "left")
     placed = store(placed.withColumn("component", F.coalesce("component", "digest")).drop("pivot"), "placed-members")
-    late_links = _similarities(_unsettled_pairs(placed, threshold), sketches).where(F.col("similarity") >= threshold)
-    if late_links.isEmpty():
-        return components
-    return connected_components(late_links.select("left", "right").union(components))
+    late_links = store(_link_strays(_unsettled(placed, threshold), sketches, threshold), "late-links")
+    return components if late_links.isEmpty() else connected_components(late_links.union(components))
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
@@ -160,19 +166,59 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return joined.where(_within_reach()).select("bucket", "digest", "pivot", "weight", "reach")
 
 
-def _unsettled_pairs(placed: DataFrame, threshold: float) -> DataFrame:
-    """Pair the members outside a bucket's largest class with those of other classes that could be close enough."""
+def _unsettled(placed: DataFrame, threshold: float) -> DataFrame:
+    """The strays and their possible partners, each once per ``family``: the buckets with the same largest class."""
     sizes = placed.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))["component"]
-    mixed = sizes.groupBy("bucket").agg(F.count("*").alias("n_classes"), largest.alias("largest"))
+    mixed = sizes.groupBy("bucket").agg(F.count("*").alias("n_classes"), largest.alias("family"))
     members = store(salted_join(placed, mixed.where("n_classes > 1"), "bucket"), "mixed-buckets")
-    strays = members.where("component != largest").select(
-        "bucket", *(F.col(name).alias(f"other_{name}") for name in placed.columns if name != "bucket")
+    is_stray = F.col("component") != F.col("family")
+    strays = members.where(is_stray).groupBy("bucket").agg(
+        F.min("weight").alias("other_weight"),
+        F.max("reach").alias("other_reach"),
+        (F.min("closeness") - (1 - threshold)).alias("least_closeness"),
+        (F.max("closeness") + (1 - threshold)).alias("most_closeness"),
+    )
+    may_link = _within_reach() & F.col("closeness").between(F.col("least_closeness"), F.col("most_closeness"))
+    needed = salted_join(members, strays, "bucket").where(is_stray | may_link)
+    return store(needed.select("family", "digest", "component", "weight").distinct(), "unsettled")
+
+
+def _link_strays(unsettled: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Cut each family into rows of strays and columns of members, and verify each tile in a task."""
+    is_stray = F.col("component") != F.col("family")
+    grids = unsettled.groupBy("family").agg(
+        F.ceil(sum_if(is_stray, "weight") / TILE_WEIGHT).alias("n_rows"),
+        F.ceil(F.sum("weight") / TILE_WEIGHT).alias("n_columns"),
+        (F.min("component") < F.max("component")).alias("is_mixed"),
     )
-    same_distance = F.abs(F.col("closeness") - F.col("other_closeness")) <= 1 - threshold
-    may_link = (F.col("component") != F.col("other_component")) & _within_reach() & same_distance
-    ends = F.least("digest", "other_digest").alias("left"), F.greatest("digest", "other_digest").alias("right")
-    return salted_join(members, strays, "bucket").where(may_link).select(*ends)
+    vectors, _ = sift(sketches.select("digest", "vector"), unsettled, "digest")
+    texts = salted_join(unsettled, grids.where("is_mixed"), "family").join(vectors, "digest")
+
+    def own(count: str) -> Column:
+        return F.pmod("digest", count)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    probes = texts.where(is_stray).select("*", own("n_rows").alias("row"), every("n_columns").alias("column"))
+    members = texts.select("*", every("n_rows").alias("row"), own("n_columns").alias("column"))
+    tiled = probes.withColumn("is_probe", F.lit(True)).union(members.withColumn("is_probe", F.lit(False)))
+    tiles = tiled.groupBy("family", "row", "column")
+    return tiles.applyInArrow(lambda tile: _joining_links(tile, threshold), "left long, right long")
+
+
+def _joining_links(tile: pa.Table, threshold: float) -> pa.Table:
+    """Merge the classes of a tile's similar texts, and link each class that was merged to its new one."""
+    vectors, weights = VectorBlock(tile["vector"].to_pylist()), tile["weight"].to_numpy()
+    components = tile["component"].to_numpy()
+    merged = components.copy()
+    for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
+        overlaps = vectors.overlaps(probe)
+        similar = overlaps >= threshold * (weights + weights[probe] - overlaps)
+        merged[np.isin(merged, merged[similar])] = merged[probe]
+    left, right = np.unique([components[components != merged], merged[components != merged]], axis=1)
+    return pa.table({"left": left, "right": right})
 
 
 def _within_reach() -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
+from notesieve.llm.blocks import offsets_of
+
 _TABLE_BITS = 12
 _ELEMENTS_AT_ONCE = 256
 
@@ -73,6 +76,22 @@ def overlap(first: bytes, second: bytes) -> float:
     return float(np.minimum(weights, other_weights[places]).sum(where=other_elements[places] == elements, dtype=float))
 
 
+class VectorBlock:
+    """Packed vectors, laid out so that one can be compared with all at once."""
+
+    def __init__(self, vectors: Sequence[bytes]):
+        elements, weights = zip(*map(_unpack_vector, vectors))
+        distinct, self._codes = np.unique(np.concatenate(elements), return_inverse=True)
+        self._weights, self._offsets = np.concatenate(weights), offsets_of([len(own) for own in elements])
+        self._n_elements = len(distinct)
+
+    def overlaps(self, index: int) -> np.ndarray:
+        """The :func:`overlap` of one vector with each."""
+        own, dense = slice(*self._offsets[index : index + 2]), np.zeros(self._n_elements, np.float32)
+        dense[self._codes[own]] = self._weights[own]
+        return np.add.reduceat(np.minimum(dense[self._codes], self._weights), self._offsets[:-1], dtype=float)
+
+
 def _unpack_vector(vector: bytes) -> tuple[np.ndarray, np.ndarray]:
     size = len(vector) // 12
     return np.frombuffer(vector, "<i8", size), np.frombuffer(vector, "<f4", size, 8 * size)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from notesieve.llm import queries
+from notesieve.llm import near_dedup, queries
 from notesieve.llm.components import connected_components
 from notesieve.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from notesieve.llm.weighted_minhash import WeightedMinHash, overlap, pack_vector
@@ -20,8 +20,9 @@ def test_query_equals_comparing_all_pairs(spark, corpus):
     assert_rows(queries.near_duplicates(spark, corpus.folder), brute_force.near_duplicate_classes(corpus.texts))
 
 
-def test_no_link_is_lost_in_buckets_that_mix_classes(spark):
+def test_no_link_is_lost_in_buckets_that_mix_classes(spark, monkeypatch):
     """Bands of one sample put a whole family into the same buckets, whose pivots are far from most members."""
+    monkeypatch.setattr(near_dedup, "TILE_WEIGHT", 10_000)
     draw, family = random.Random(1), [prose(1, 200)]
     for generation in range(120):
         places = draw.sample(range(200), draw.randint(1, 6))
@@ -35,8 +36,8 @@ def test_no_link_is_lost_in_buckets_that_mix_classes(spark):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, odd):
     docs = spark.read.parquet(f"{odd.folder}/documents.parquet")
-    classes = brute_force.near_duplicate_classes(odd.texts)
-    firsts = {tuple(row.values()) for row, (doc_id, class_id, _) in zip(odd.rows("documents"), classes) if doc_id == class_id}
+    classified = zip(odd.rows("documents"), brute_force.near_duplicate_classes(odd.texts))
+    firsts = {tuple(row.values()) for row, (doc_id, class_id, _) in classified if doc_id == class_id}
     assert_rows(drop_near_duplicates(docs), firsts)
 
 
