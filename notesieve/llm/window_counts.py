@@ -7,7 +7,9 @@ A row per window would shuffle many times the corpus. Instead:
 2. Each bucket adds up the counts, and answers only for the hashes that occur more than once.
 3. Each block gathers its answers and spreads them to all of its occurrences.
 
-Entries travel packed, in under ten bytes each. Buckets are sized by the input, so no task grows with it.
+The number of buckets follows the input, so memory does not grow with it. Entries from one block to one bucket
+share a row and take under ten bytes each. With terabytes there are few to a row, and the cost approaches that
+of a row per distinct window.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from notesieve.llm.blocks import blocks, offsets_of, ranges, run_starts
+from notesieve.llm.blocks import blocks, offsets_of, ranges, run_starts, utf8_of
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
+# Beyond this many buckets, a task works through several in turn.
+MAX_TASKS = 50_000
+
 # Odd multipliers of two independent hashes: one names a window, the other picks its bucket.
 _NAMING_BASE = 0x9E3779B97F4A7C15
 _ROUTING_BASE = 0xD1342543DE82EF95
@@ -86,15 +90,16 @@ class WindowCounter:
         if self.width < 1:
             raise ValueError("a window needs at least one word")
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_buckets = max(n_tasks, math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET))
+        configured = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = max(configured, math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET))
+        n_tasks = min(n_buckets, max(configured, MAX_TASKS))
         messages = from_arrow_schema(_MESSAGES)
         # Sorted, a task that is run again after the loss of an executor forms the very same blocks.
         ordered = texts.select("key", "text").sortWithinPartitions("key")
         sent = ordered.mapInArrow(lambda batches: self._send(batches, n_buckets), messages)
-        by_bucket = sent.repartitionById(n_buckets, "bucket").groupBy("bucket")
+        by_bucket = sent.repartitionById(n_tasks, "bucket").groupBy("bucket")
         answered = by_bucket.applyInArrow(lambda bucket: self._answer(bucket), messages)
-        by_block = answered.repartition(n_buckets, "block").groupBy("block")
+        by_block = answered.repartition(n_tasks, "block").groupBy("block")
         return by_block.applyInArrow(lambda block: finish(self._gather(block)), schema)
 
     @property
@@ -126,36 +131,37 @@ class WindowCounter:
             counted = _first_in_their_text(echoes, codes, firsts, sizes) if self.as_shingles else echoes
             counts = 1 + np.bincount(codes[counted], minlength=len(firsts))
 
-            block_id = task << 32 | number
-            roster = {"keys": block["key"].to_numpy(), "sizes": sizes, "bucket": (task + number) % n_buckets}
-            messages = [{**roster, "block": block_id, "entries": _pack(echoes, [firsts[codes[echoes]]], [_PLACE_BYTES])}]
             buckets = (routes[firsts] % n_buckets).astype(np.min_scalar_type(n_buckets))
             order = np.argsort(buckets, kind="stable")
-            for first, stop in pairwise([*run_starts(buckets[order]), len(order)]):
-                own = order[first:stop]
-                entries = _pack(firsts[own], [counts[own], hashes[firsts[own]]], self._question_bytes)
-                messages.append({"bucket": int(buckets[own[0]]), "block": block_id, "entries": entries})
-            yield pa.RecordBatch.from_pylist(messages, _MESSAGES)
+            starts, places = run_starts(buckets[order]), firsts[order]
+            block_ids = np.full(len(starts) + 1, task << 32 | number)
+            questions = _pack(starts, places, [counts[order], hashes[places]], self._question_bytes)
+            yield _messages(bucket=buckets[order[starts]], block=block_ids[1:], entries=questions)
+            yield _messages(
+                bucket=[(task + number) % n_buckets],
+                block=block_ids[:1],
+                entries=_pack(np.array([0]), echoes, [firsts[codes[echoes]]], [_PLACE_BYTES]),
+                keys=[block["key"].to_numpy()],
+                sizes=[sizes],
+            )
 
     def _answer(self, messages: pa.Table) -> pa.Table:
         rosters, questions = _rosters_and_rest(messages)
-        (places, counts, hashes), offsets = _unpack(questions, self._question_bytes)
+        senders, (places, counts, hashes) = _unpack(questions, self._question_bytes)
         codes = _codes(hashes)
         totals = np.bincount(codes, counts).astype(np.int64)[codes]
         repeated = np.flatnonzero(totals > 1)
-        answers = [
-            {"block": block, "entries": _pack(places[own], [totals[own], hashes[own]], self._answer_bytes)}
-            for block, own in zip(questions["block"].to_pylist(), np.split(repeated, repeated.searchsorted(offsets[1:])))
-            if len(own)
-        ]
-        return pa.concat_tables([rosters.cast(_MESSAGES), pa.Table.from_pylist(answers, _MESSAGES)])
+        starts = run_starts(senders[repeated])
+        entries = _pack(starts, places[repeated], [totals[repeated], hashes[repeated]], self._answer_bytes)
+        answers = _messages(block=senders[repeated[starts]], entries=entries)
+        return pa.Table.from_batches([*rosters.cast(_MESSAGES).to_batches(), answers])
 
     def _gather(self, messages: pa.Table) -> Repeats:
         roster, answers = _rosters_and_rest(messages)
         keys, sizes = (roster[name][0].values.to_numpy() for name in ("keys", "sizes"))
         offsets = offsets_of(sizes)
-        (answered, *values), _ = _unpack(answers, self._answer_bytes)
-        (echoes, originals), _ = _unpack(roster, [_PLACE_BYTES])
+        _, (answered, *values) = _unpack(answers, self._answer_bytes)
+        _, (echoes, originals) = _unpack(roster, [_PLACE_BYTES])
         known = np.zeros((2, offsets[-1]), np.int64)
         known[:, answered] = values
         known[:, echoes] = known[:, originals]
@@ -180,24 +186,43 @@ def _rosters_and_rest(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
     return messages.filter(messages["keys"].is_valid()), messages.filter(messages["keys"].is_null())
 
 
-def _pack(places: np.ndarray, columns: Sequence[np.ndarray], widths: Sequence[int]) -> bytes:
-    """Lay out the gaps between ascending places, and the low bytes of each column, byte by byte.
+def _messages(**columns: Sequence) -> pa.RecordBatch:
+    absent = {field.name: pa.nulls(len(columns["block"]), field.type) for field in _MESSAGES}
+    return pa.record_batch(absent | columns, _MESSAGES)
+
+
+def _pack(starts: np.ndarray, places: np.ndarray, columns: Sequence[np.ndarray], widths: Sequence[int]) -> pa.Array:
+    """One message from each of ``starts`` on: the gaps between its ascending places, and each column's low bytes."""
+    offsets, widths = np.append(starts, len(places)), [_PLACE_BYTES, *widths]
+    gaps, heads = np.diff(places, prepend=0), starts[starts < len(places)]
+    gaps[heads] = places[heads]
+    data, planes = np.empty(len(places) * sum(widths), np.uint8), _planes(offsets, sum(widths))
+    for values, width in zip([gaps, *columns], widths):
+        for plane in values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]:
+            data[next(planes)] = plane
+    buffers = [None, pa.py_buffer((offsets * sum(widths)).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def _unpack(messages: pa.Table, widths: Sequence[int]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For the entries of all messages in turn: their block, and their places and columns."""
+    widths = [_PLACE_BYTES, *widths]
+    data, bounds = utf8_of(messages["entries"].combine_chunks())
+    offsets = bounds // sum(widths)
+    fields, planes = np.zeros((len(widths), offsets[-1]), "<i8"), _planes(offsets, sum(widths))
+    for values, width in zip(fields, widths):
+        for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
+            plane[:] = data[next(planes)]
+    sizes, travelled = np.diff(offsets), offsets_of(fields[0])
+    fields[0] = travelled[1:] - np.repeat(travelled[offsets[:-1]], sizes)
+    return np.repeat(messages["block"].to_numpy(), sizes), list(fields)
+
+
+def _planes(offsets: np.ndarray, entry_bytes: int) -> Iterator[np.ndarray]:
+    """Where the first, second, ... byte of every entry goes. A message holds all its first bytes together, and so on.
 
     The high bytes of small numbers thus form long runs of zeros, which the shuffle compresses away.
     """
-    fields = zip([np.diff(places, prepend=0), *columns], [_PLACE_BYTES, *widths])
-    return b"".join(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :n].T.tobytes() for values, n in fields)
-
-
-def _unpack(messages: pa.Table, widths: Sequence[int]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The places and columns of all messages, one after the other, and the offset of each message."""
-    bounds = offsets_of(np.array([_PLACE_BYTES, *widths]))
-    parts = [np.frombuffer(entries, np.uint8).reshape(bounds[-1], -1) for entries in messages["entries"].to_pylist()]
-    offsets = offsets_of(np.array([part.shape[1] for part in parts], np.int64))
-    padded = np.zeros((len(bounds) - 1, offsets[-1], 8), np.uint8)
-    columns = padded.view("<i8")[:, :, 0]
-    for part, (first, stop) in zip(parts, pairwise(offsets)):
-        for field, (low, high) in enumerate(pairwise(bounds)):
-            padded[field, first:stop, : high - low] = part[low:high].T
-        np.cumsum(columns[0, first:stop], out=columns[0, first:stop])
-    return list(columns), offsets
+    sizes = np.diff(offsets)
+    firsts, strides = ranges(offsets[:-1] * entry_bytes, sizes), np.repeat(sizes, sizes)
+    return (firsts + byte * strides for byte in range(entry_bytes))
