@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from notesieve.llm.blocks import blocks, offsets_of, ranges, run_starts, utf8_of
 
-TEXT_BYTES_PER_BUCKET = 8 << 20
+TEXT_BYTES_PER_BUCKET = 6 << 20
 
 # Beyond this many buckets, a task works through several in turn.
 MAX_TASKS = 50_000
