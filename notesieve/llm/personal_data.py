@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -34,6 +35,7 @@ PROTECTED, REVEALING = "protected", "term"
 
 _TERM = re.compile(r"[^\W_]+")
 _BLOCK_BYTES = 1 << 20
+_COUNTING_BLOCK_BYTES = 16 << 20
 
 _MENTIONS = pa.schema({"key": pa.int64(), "entity": pa.int64(), "context": pa.list_(pa.int64())})
 _SANITIZED = pa.schema(
@@ -117,7 +119,8 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
     together = store(together.where(F.least("n_together", "n_wordings") >= policy.min_contexts), "co-occurrences")
     entities = mentions.groupBy("entity").agg(F.count_distinct("key").alias("n_entity"))
-    terms = sift(_terms_by_text(texts), together, "term")[0].groupBy("term").agg(F.count("*").alias("n_term"))
+    wanted, _ = sift(texts.mapInArrow(_count_terms, "term long, n_term long"), together, "term")
+    terms = wanted.groupBy("term").agg(F.sum("n_term").alias("n_term"))
 
     counted = salted_join(store(salted_join(together, terms, "term"), "term-counts"), entities, "entity")
     information = F.log(n_texts / F.col("n_entity"))
@@ -131,7 +134,16 @@ def term_hashes(terms: Iterable[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, map(str.lower, terms))), np.uint64).view(np.int64)
 
 
-def _terms_by_text(texts: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each block a term occurs, so that a common word leaves the task only a few times."""
+    for block in blocks(batches, _COUNTING_BLOCK_BYTES):
+        counts = Counter()
+        for text in block["text"]:
+            counts.update(set(map(str.lower, _TERM.findall(text.as_py()))))
+        yield pa.record_batch({"term": term_hashes(counts), "n_term": np.fromiter(counts.values(), np.int64)})
+
+
+def _terms_by_text(texts: DataFrame, policy: Policy) -> DataFrame:
     """Each ``key`` with every distinct ``term`` in its text, and with those that the policy could put there."""
 
     def distinct_terms(text: str) -> np.ndarray:
