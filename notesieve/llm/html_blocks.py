@@ -28,6 +28,14 @@ _SIDE_WORDS = frozenset(
     "replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# Whole subheadings that announce readers' comments or further reading, in English, French, German and Spanish.
+_SIDE_HEADING = re.compile(
+    r"(?:\d+ |readers?['’]? |user )?(?:comments|comentarios|commentaires|kommentare)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|replies|reply|responses?)|(?:add|leave|post) a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like",
+    re.IGNORECASE,
+)
+
 # Words that make a header the article's own, as in "post-header".
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -68,6 +76,8 @@ class Block:
     text: str
     link_density: float
     element: Element
+    # Under a subheading such as "3 comments", or that subheading itself.
+    in_side_section: bool = False
 
 
 def split_page(html: str) -> tuple[list[Block], list[Element]]:
@@ -75,9 +85,20 @@ def split_page(html: str) -> tuple[list[Block], list[Element]]:
     splitter = _Splitter()
     splitter.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     splitter.close()
+    _mark_side_sections(splitter.blocks)
     return splitter.blocks, splitter.articles
 
 
+def _mark_side_sections(blocks: list[Block]) -> None:
+    """A section ends with the element around its subheading, or at the next heading of at least that rank."""
+    rank, stop = "h1", 0
+    for place, block in enumerate(blocks):
+        tag = block.element.tag
+        if tag in HEADINGS and (place >= stop or tag <= rank):
+            rank, stop = tag, block.element.parent.stop if tag != "h1" and _SIDE_HEADING.fullmatch(block.text) else 0
+        block.in_side_section = place < stop
+
+
 class _Splitter(HTMLParser):
     """Tolerates missing and stray end tags, in time linear in the page."""
 

@@ -2,8 +2,8 @@
 
 The first pass judges each block alone, by its length, link density and stop-word density. The second
 lets the blocks that it could not decide, mostly short ones, follow their nearest decided neighbours.
-Markup narrows the field beforehand: what a page declares to be a menu, advert, form or comment is set
-aside, and so is all that lies outside its article, if it has a recognizable one.
+Markup narrows the field beforehand: what a page's tags, class names or subheadings declare to be a menu,
+advert, form or comment is set aside, and so is all that lies outside its article, if it has a recognizable one.
 """
 
 from __future__ import annotations
@@ -108,7 +108,8 @@ def _last_decided(labels: Iterable[Label], edge: Label) -> list[Label]:
 
 def _belongs(block: Block, sidelined: int = 0) -> bool:
     element = block.element
-    return element.sidelined <= sidelined and (not element.in_title_area or element.tag in HEADINGS)
+    is_beside = element.sidelined > sidelined or block.in_side_section
+    return not is_beside and (not element.in_title_area or element.tag in HEADINGS)
 
 
 def _find_article(blocks: list[Block], articles: list[Element]) -> Element | None:

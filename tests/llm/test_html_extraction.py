@@ -37,6 +37,12 @@ PAGES = {
         f"<p>{SECOND}<p>Short.</div><h3>Related</h3>{MENU}</div><div class=c3><p>{ASIDE}</div>",
         ["Title", FIRST, "Part", SECOND, "Short."],
     ),
+    "sections that only a subheading gives away": (
+        f"<article><h1>Comments</h1><p>{FIRST}<div><h3>Related posts</h3><p>{ASIDE}</div><p>Short."
+        f"<h2>2 comments</h2><h3>Ann</h3><p>{ASIDE}<h2>Comments on the plan</h2><p>{SECOND}"
+        f"<h2>Kommentare (1)</h2><p>{ASIDE}</article>",
+        ["Comments", FIRST, "Short.", "Comments on the plan", SECOND],
+    ),
     "no structure": (
         f"{MENU}<p>Welcome<p>{KEYWORDS}<h2>Part</h2><p>{FIRST}<p>Short.<p>{SECOND}<p>Share{MENU}<p>© Example",
         ["Part", FIRST, "Short.", SECOND],
