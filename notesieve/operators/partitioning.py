@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from notesieve.sources.scratch import materialize
 
 ROWS_PER_SALT = 1_000
+MIN_ROWS_PER_SALT = 100
 MAX_SALTS = 1_024
 HOT_KEY_ROWS = 5_000
 
@@ -37,14 +38,40 @@ def salted_join(
 
     ``rows`` is read twice, once to find those keys, so it should be narrow or materialized.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") > hot_key_rows)
-    hot = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hot:
+    return split_join(rows, other, key, hot_keys(rows, key, hot_key_rows), how)
+
+
+def hot_keys(rows: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> dict[Hashable, int]:
+    """The keys with more rows than ``hot_key_rows`` or than a task's even share, each with its number of salts.
+
+    That number follows the key's own size, and is a power of two so that many keys have the same.
+    """
+    counts = rows.select(key).rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+    large = counts.where(F.col("_rows") > min(hot_key_rows, MIN_ROWS_PER_SALT))
+    largest = large.orderBy(F.desc("_is_total"), F.desc("_rows")).take(1 + MAX_HOT_KEYS)
+    if not largest:
+        return {}
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(largest[0]["_rows"] // n_tasks, MIN_ROWS_PER_SALT)
+    return {
+        value: min(2 << (size // min(share, ROWS_PER_SALT)).bit_length(), MAX_SALTS)
+        for value, size, _ in largest[1:]
+        if size > min(share, hot_key_rows)
+    }
+
+
+def split_join(
+    rows: DataFrame, other: DataFrame, key: str, salts: Mapping[Hashable, int], how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_join` with ``salts`` from :func:`hot_keys`, so that several joins can share one count."""
+    if not salts:
         return rows.join(other, key, how)
-    salts = min(hot[0]["count"] // ROWS_PER_SALT + 2, MAX_SALTS)
-    is_hot = F.col(key).isNull() | F.col(key).isin([row[key] for row in hot])
-    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    cases = F.when(F.col(key).isNull(), salts.get(None, 1))
+    for count in sorted(set(salts.values())):
+        cases = cases.when(F.col(key).isin([value for value, own in salts.items() if own == count]), count)
+    n_salts = cases.otherwise(1)
+    own_salt = F.when(n_salts > 1, F.pmod(F.hash(*rows.columns), n_salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     joined = rows.withColumn("_salt", own_salt).join(other.withColumn("_salt", every_salt), [key, "_salt"], how)
     return joined.drop("_salt")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from notesieve.operators import partitioning
 from notesieve.operators.cohort import listed_texts
-from notesieve.operators.partitioning import lookup_join, number_rows, salted_join, sift
+from notesieve.operators.partitioning import hot_keys, lookup_join, number_rows, salted_join, sift
 from tests.helpers import assert_rows, physical_plan
 
 
@@ -25,6 +25,13 @@ def test_salted_join_equals_a_join_and_spreads_it(spark, plain_shuffles, how):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_a_key_is_hot_by_its_share_and_salted_by_its_own_size(spark):
+    key = F.when(F.col("id") < 2_400, -(2**63)).when(F.col("id") < 3_000, None).otherwise(F.col("id") % 5)
+    rows = spark.range(4_000).withColumn("key", key)
+    assert hot_keys(rows, "key") == {-(2**63): 16, None: 4}
+    assert hot_keys(rows, "id") == hot_keys(rows.limit(0), "key") == {}
+
+
 def test_lookup_is_broadcast_only_while_small(spark, plain_shuffles):
     rows, lookup = skewed_rows(spark), spark.range(100).select(F.col("id").cast("string").alias("key"))
     small, large = lookup_join(rows, lookup, "key"), lookup_join(rows, lookup, "key", max_bytes=100)
