@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notesieve.operators.partitioning import hot_keys, split_join
 from notesieve.sources.scratch import store
 
 # One order of the nodes collapses a star in two steps; changing it now and then shortens long chains.
@@ -15,31 +16,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the ``left`` and ``right`` links the ``component`` it is in, named by one of its nodes.
 
     Every step moves each node to the first of its neighbourhood in a random order and contracts the links,
-    so the graph shrinks geometrically. Steps are stored, and adaptive execution splits the joins of a hub.
+    so the graph shrinks geometrically. Steps are stored, and the links of a hub are salted over many tasks.
     """
-    moves: list[DataFrame] = []
+    steps: list[tuple[DataFrame, dict]] = []
     edges = links.select("left", "right")
-    while not moves or not edges.isEmpty():
-        moves.append(store(_first_neighbours(edges, len(moves) // _STEPS_PER_ORDER), "component-moves"))
-        edges = store(_contract(edges, moves[-1]), "component-edges")
-
-    components = moves.pop()
-    for earlier in reversed(moves):
-        onward = earlier.join(components.toDF("component", "final"), "component", "left")
+    while not steps or not edges.isEmpty():
+        hubs = hot_keys(edges.select(_both_ends()), "node")
+        moves = store(_first_neighbours(edges, len(steps) // _STEPS_PER_ORDER), "component-moves")
+        edges = store(_contract(edges, moves, hubs), "component-edges")
+        steps.append((moves, hubs))
+
+    components, _ = steps.pop()
+    for moves, hubs in reversed(steps):
+        onward = split_join(moves, components.toDF("component", "final"), "component", hubs, "left")
         components = onward.select("node", F.coalesce("final", "component").alias("component"))
     return store(components, "components")
 
 
+def _both_ends() -> Column:
+    return F.explode(F.array("left", "right")).alias("node")
+
+
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("node"))
 
     first = F.least(ranked("left"), ranked("right"))
-    ends = edges.select(F.explode(F.array("left", "right")).alias("node"), first.alias("first"))
+    ends = edges.select(_both_ends(), first.alias("first"))
     return ends.groupBy("node").agg(F.min_by("first.node", "first.rank").alias("component"))
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = edges.join(moves.toDF("left", "one"), "left").join(moves.toDF("right", "other"), "right")
+def _contract(edges: DataFrame, moves: DataFrame, hubs: dict) -> DataFrame:
+    moved = split_join(edges, moves.toDF("left", "one"), "left", hubs)
+    moved = split_join(moved, moves.toDF("right", "other"), "right", hubs)
     ends = F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right")
     return moved.where("one != other").select(*ends).distinct()

@@ -4,11 +4,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from notesieve.llm import near_dedup, queries
+from notesieve.llm import components, near_dedup, queries
 from notesieve.llm.components import connected_components
 from notesieve.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from notesieve.llm.weighted_minhash import WeightedMinHash, overlap, pack_vector
+from notesieve.operators.partitioning import split_join
 from notesieve.sources.frames import small_frame
 from tests.brute_force import grouped
 from tests.helpers import assert_rows
@@ -58,3 +60,16 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     found = connected_components(small_frame(spark, links, "left long, right long")).collect()
     members = sorted(sorted(row.node for row in rows) for rows in grouped(found, lambda row: row.component).values())
     assert members == [[-1], list(range(41)), [*range(100, 900), 1_000]]
+
+
+def test_no_join_brings_the_links_of_a_hub_into_one_task(spark, plain_shuffles, monkeypatch):
+    joins = []
+
+    def recorded_join(*arguments):
+        joins.append(split_join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(components, "split_join", recorded_join)
+    star = spark.range(1, 8_000).select(F.col("id").alias("left"), F.lit(0).cast("long").alias("right"))
+    assert [row["count"] for row in connected_components(star).groupBy("component").count().collect()] == [8_000]
+    assert max(row["count"] for join in joins for row in join.groupBy(F.spark_partition_id()).count().collect()) < 3_000
