@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import json
+import re
 import string
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from notesieve.llm.blocks import lists_of, offsets_of, strings_of, utf8_of
 from notesieve.llm.word_cache import WordCache
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+
+# A plain word is a space and Latin letters, which the split pattern leaves in one piece.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PLAIN_WORD = f"^ [{_LETTERS}]+$"
+_ACROSS_WORDS = re.compile(f"[{_LETTERS}\N{REPLACEMENT CHARACTER}] ")
+
+# How a byte-level vocabulary spells the space.
+_SPACE = "Ġ"
 
 
 class TextEncoder:
@@ -29,28 +39,49 @@ class TextEncoder:
         self._cuts = _safe_cuts(json.loads(definition))
         if self._cuts is not None:
             self._token_bytes = _token_lengths(self._tokenizer)
+            self._plain_tokenizer = _without_split_pattern(self._tokenizer)
             self._cache = WordCache(self._cuts, self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if self._cuts is None:
-            return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
+            return pa.array((_ids(self._tokenizer, text) for text in texts.to_pylist()), pa.list_(pa.int32()))
         return self._cache.encode(texts)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Plain words skip the split pattern, on which the library spends half of its time."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        plain_ids = self._encode_runs(self._plain_tokenizer, words.take(plain))
+        other_ids = self._encode_runs(self._tokenizer, words.take(others))
+        return pa.concat_arrays([plain_ids, other_ids]).take(np.argsort(np.concatenate([plain, others])))
+
+    def _encode_runs(self, tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
         """Encode runs of words that cannot affect each other in one call, and part them again by length."""
         data, offsets = utf8_of(words)
         starts_call = np.ones(len(offsets), bool)
         starts_call[1:-1] = ~self._cuts[data[offsets[1:-1] - 1], data[offsets[1:-1]]]
         starts_call[::_WORDS_PER_CALL] = True
         runs = strings_of(data, offsets[starts_call]).to_pylist()
-        ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), np.int32)
+        ids = np.fromiter(chain.from_iterable(_ids(tokenizer, run) for run in runs), np.int32)
         return lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _without_split_pattern(tokenizer: Tokenizer) -> Tokenizer:
+    """A tokenizer for runs of plain words. They stay apart unsplit, unless some token reaches across a space."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    spaced = [decoders.ByteLevel().decode([token]) for token in tokenizer.get_vocab() if _SPACE in token[1:]]
+    if any(map(_ACROSS_WORDS.search, spaced)) or any(" " in token or token.isalpha() for token in added):
+        return tokenizer
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return plain
+
+
 def _safe_cuts(definition: dict) -> np.ndarray | None:
     """The byte pairs at which the byte-level split pattern always starts afresh; None for other tokenizers."""
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]

@@ -8,22 +8,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from notesieve.llm.blocks import lists_of, strings_of, utf8_of
+from notesieve.llm.blocks import lists_of, ranges, strings_of, utf8_of
 
 MAX_CACHE_BYTES = 24 << 20
 
+_BYTE_MIXERS = np.random.default_rng(1).integers(1 << 63, size=256) | 1
+
 
 class WordCache:
     """Encode texts word by word, remembering words until the cache is full.
 
     ``cuts[a, b]`` says that a text may be cut between the bytes ``a`` and ``b`` without changing its
-    tokens. ``encode_words`` turns distinct non-empty words into lists of int32 ids.
+    tokens. ``encode_words`` turns distinct non-empty words into lists of ids of ``id_type``.
     """
 
-    def __init__(self, cuts: np.ndarray, encode_words: Callable[[pa.Array], pa.ListArray]):
+    def __init__(
+        self, cuts: np.ndarray, encode_words: Callable[[pa.Array], pa.ListArray], id_type: pa.DataType = pa.int32()
+    ):
         self._cuts, self._encode_words = cuts.ravel(), encode_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        # The empty word stands last among the sorted hashes, so that every search lands on some word.
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(id_type))
+        self._hashes, self._places = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -37,14 +42,26 @@ class WordCache:
         return lists_of(ids.values, ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)])
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unseen, ids = np.flatnonzero(places < 0), self._ids
+        """Hashes find each word's likely place and its spelling confirms it, so a collision only costs time."""
+        hashes = _word_hashes(words)
+        order = np.argsort(hashes)
+        slots = np.empty_like(order)
+        slots[order] = np.searchsorted(self._hashes, hashes[order])
+        places = self._places[slots]
+        is_unseen = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        unseen, ids = order[is_unseen[order]], self._ids
         if len(unseen):
             places[unseen] = len(ids) + np.arange(len(unseen))
             new_words = words.take(unseen)
             ids = pa.concat_arrays([ids, self._encode_words(new_words)])
             if ids.nbytes + self._words.nbytes + new_words.nbytes <= MAX_CACHE_BYTES:
                 self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+                self._hashes = np.insert(self._hashes, slots[unseen], hashes[unseen])
+                self._places = np.insert(self._places, slots[unseen], places[unseen])
         return ids.take(places)
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = utf8_of(words)
+    places_in_word = ranges(np.zeros(len(words), np.int64), np.diff(offsets))
+    return np.add.reduceat(data * _BYTE_MIXERS[places_in_word.astype(np.uint8)], offsets[:-1])

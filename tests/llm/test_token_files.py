@@ -1,9 +1,11 @@
 """Token files hold what the tokenizer gives for whole texts, in order, laid out for selective reads."""
 
+import json
 import struct
 import zlib
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +63,22 @@ def test_a_full_cache_changes_nothing(definition, library, monkeypatch):
         assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
 
 
+def test_colliding_word_hashes_change_nothing(definition, library, monkeypatch):
+    monkeypatch.setattr(word_cache, "_BYTE_MIXERS", np.zeros(256, np.int64))
+    encoder = TextEncoder(definition)
+    for text in prose(1, 50), prose(2, 50), prose(1, 50):
+        assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
+
+
+def test_a_merge_across_a_space_does_not_join_words(definition):
+    changed = json.loads(definition)
+    model = changed["model"]
+    changed["added_tokens"], model["vocab"]["qĠ"] = [], len(model["vocab"])
+    model["merges"].insert(0, "q Ġ" if isinstance(model["merges"][0], str) else ["q", "Ġ"])
+    changed, text = json.dumps(changed), " aq bq cq"
+    assert TextEncoder(changed).encode(pa.array([text])).to_pylist() == [Tokenizer.from_str(changed).encode(text).ids]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path, texts = tokenizer_path("word_bpe_49k.json"), ["Hello,  World", ""]
     expected = [Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids for text in texts]
