@@ -35,6 +35,20 @@ def sliding(values: Column, width: int, combine: Callable[..., Column]) -> Colum
     return let(values, windows)
 
 
+def window_hashes(values: Column, width: int) -> Column:
+    """A hash of every ``width`` consecutive elements. Each pass joins the hashes of a window's two halves."""
+    if width == 1:
+        return F.transform(values, lambda value: F.xxhash64(value))
+    shift = width // 2
+
+    def joined(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, 1 + shift, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return let(window_hashes(values, width - shift) if width > 2 else values, joined)
+
+
 def spaced(*words: Column) -> Column:
     """The words joined by single spaces."""
     return F.concat_ws(" ", *words)

@@ -17,14 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesieve.functions.expressions import let, once
-from notesieve.llm.arrays import INTERVALS, covered_length, indices, interval, merge_intervals, sliding, spaced
+from notesieve.llm.arrays import (
+    INTERVALS,
+    covered_length,
+    indices,
+    interval,
+    merge_intervals,
+    sliding,
+    spaced,
+    window_hashes,
+)
 from notesieve.llm.rows import attach, keyed_rows, keyed_texts, whole_text
 from notesieve.operators.partitioning import lookup_join, sift
 from notesieve.sources.scratch import store
 
 WINDOW_WORDS = 10
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, the separators become a bitmap in Java's engine, which would test ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(0x80) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -74,7 +85,7 @@ def winnow(words: Column, span: int) -> Column:
         width = _grams_per_window(span)
         return let(sliding(grams, width, F.least) if width > 1 else grams, lambda minima: select(grams, minima))
 
-    return let(sliding(words, span - _grams_per_window(span) + 1, F.xxhash64), from_grams)
+    return let(window_hashes(words, span - _grams_per_window(span) + 1), from_grams)
 
 
 def _grams_per_window(span: int) -> int:
