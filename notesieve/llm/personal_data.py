@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from notesieve.llm.blocks import blocks, lists_of, offsets_of
 from notesieve.llm.identifiers import Span, find_identifiers
 from notesieve.llm.rows import attach, distinct_texts, keyed_texts
+from notesieve.llm.word_cache import WordCache
 from notesieve.operators.partitioning import salted_join, sift
 from notesieve.sources.scratch import store
 
@@ -134,30 +135,50 @@ def term_hashes(terms: Iterable[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, map(str.lower, terms))), np.uint64).view(np.int64)
 
 
+class TermLister:
+    """Lists the hashes of each text's distinct terms, and of the broader terms that a policy has for them."""
+
+    def __init__(self, policy: Policy = Policy()):
+        cuts = np.zeros((256, 256), bool)
+        cuts[:, [byte for byte in range(0x80) if not chr(byte).isalnum()]] = True
+        self._policy, self._cache = policy, WordCache(cuts, self._hash_words, pa.int64())
+
+    def distinct_terms(self, texts: pa.Array) -> pa.ListArray:
+        """One ascending list per text."""
+        listed = self._cache.encode(texts)
+        hashes, offsets = listed.values.to_numpy().copy(), listed.offsets.to_numpy()
+        for first, stop in pairwise(offsets):
+            hashes[first:stop].sort()
+        is_new = np.ones(len(hashes) + 1, bool)
+        is_new[1:-1] = hashes[1:] != hashes[:-1]
+        is_new[offsets] = True
+        firsts = np.flatnonzero(is_new[:-1])
+        return lists_of(hashes[firsts], np.searchsorted(firsts, offsets))
+
+    def _hash_words(self, words: pa.Array) -> pa.ListArray:
+        terms = list(map(_TERM.findall, words.to_numpy(zero_copy_only=False)))
+        if self._policy.broader_terms:
+            for own in terms:
+                own += [broader for term in own for broader in self._policy.generalizations(term.lower())]
+        return lists_of(term_hashes(chain.from_iterable(terms)), offsets_of(list(map(len, terms))))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each block a term occurs, so that a common word leaves the task only a few times."""
+    lister = TermLister()
     for block in blocks(batches, _COUNTING_BLOCK_BYTES):
-        counts = Counter()
-        for text in block["text"]:
-            counts.update(set(map(str.lower, _TERM.findall(text.as_py()))))
-        yield pa.record_batch({"term": term_hashes(counts), "n_term": np.fromiter(counts.values(), np.int64)})
+        listed = [lister.distinct_terms(part["text"]).values.to_numpy() for part in blocks([block])]
+        terms, counts = np.unique(np.concatenate(listed), return_counts=True)
+        yield pa.record_batch({"term": terms, "n_term": counts})
 
 
 def _terms_by_text(texts: DataFrame, policy: Policy) -> DataFrame:
     """Each ``key`` with every distinct ``term`` in its text, and with those that the policy could put there."""
 
-    def distinct_terms(text: str) -> np.ndarray:
-        terms = set(_TERM.findall(text))
-        if policy.broader_terms:
-            terms.update([broader for term in terms for broader in policy.generalizations(term.lower())])
-        hashes = np.sort(term_hashes(terms))
-        return hashes[np.diff(hashes, prepend=hashes[:1] ^ 1) != 0]
-
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, _BLOCK_BYTES):
-            terms = [distinct_terms(text) for text in block["text"].to_pylist()]
-            listed = lists_of(np.concatenate(terms), offsets_of([len(own) for own in terms]))
-            yield pa.record_batch({"key": block["key"], "terms": listed})
+        lister = TermLister(policy)
+        for block in blocks(batches):
+            yield pa.record_batch({"key": block["key"], "terms": lister.distinct_terms(block["text"])})
 
     listed = texts.select("key", "text").mapInArrow(list_terms, "key long, terms array<long>")
     return listed.select("key", F.explode("terms").alias("term"))

@@ -3,13 +3,14 @@
 import math
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from notesieve.llm import queries
 from notesieve.llm.identifiers import find_identifiers
-from notesieve.llm.personal_data import Policy, revealing_terms, sanitize, term_hashes
+from notesieve.llm.personal_data import Policy, TermLister, revealing_terms, sanitize, term_hashes
 from tests.helpers import assert_rows
 from tests.llm.brute_force import span_report
 from tests.llm.corpora import docs_of
@@ -89,3 +90,12 @@ def test_one_wording_is_no_evidence_however_often_it_is_copied(spark):
 def test_a_policy_names_single_terms():
     with pytest.raises(ValueError, match="single lower-case term"):
         Policy(protected_terms=frozenset({"Two words"}))
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.text("aAbé1İΣ漢_ .\n\xa0’🙂", max_size=15), min_size=1, max_size=4), max_size=3))
+def test_cached_term_lists_equal_those_of_whole_texts(batches):
+    lister = TermLister()
+    for texts in batches:
+        expected = [sorted(set(term_hashes(re.findall(r"[^\W_]+", text)))) for text in texts]
+        assert lister.distinct_terms(pa.array(texts)).to_pylist() == expected
