@@ -5,6 +5,7 @@ Lines end at line feeds. Words are runs of anything but ASCII white space.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notesieve.functions.expressions import let, once, ratio
-from notesieve.llm.arrays import covered_length, interval, merge_intervals, sliding, spaced, split_words, total
+from notesieve.llm.arrays import covered_length, interval, merge_intervals, spaced, split_words, total, window_hashes
 from notesieve.llm.rows import plain_texts
 
 REPEAT_WINDOW = 8
@@ -55,10 +56,13 @@ BOILERPLATE_PHRASES = (
 )
 
 _SYMBOL = r"[#*$%&|<>]"
-_NOISE = r"[#*$%&<>=~^]|[!?](?<=[!?]{2})"
+_NOISE = r"[#*$%&<>=~^!?](?<=[^!?]|[!?]{2})"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?!\S)|[。！？।؟]"""
 _MENU_SEPARATOR = "[|›•·]| [>»/] "
 
+# A window's start replaces the lower bits of its hash, so that plain numbers can be sorted.
+_START_BITS = 31
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -127,7 +131,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
         F.size(failed).cast("long").alias("n_removed_lines"),
         ratio(total(failed, F.length), total(F.col("lines.text"), F.length), 0.0).alias("lost_share"),
         F.size("words").cast("long").alias("n_words"),
-        total(F.col("words"), F.length).alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
         let(worded, _n_surplus).cast("long").alias("n_dup_lines"),
         _n_repeat_words(F.col("words")).alias("n_repeat_words"),
@@ -146,17 +150,28 @@ def _n_surplus(values: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Hashes clear most documents; the others have their passages sorted and compared word for word."""
+    """Hashes clear most documents and most windows; the other windows are compared word for word."""
+
+    def with_start(code: Column, start: Column) -> Column:
+        return code.bitwiseAND(-1 << _START_BITS).bitwiseOR(start)
 
-    def with_place(passage: Column, start: Column) -> Column:
+    def spelled(start: Column) -> Column:
+        passage = spaced(*(words[start + i] for i in range(REPEAT_WINDOW)))
         return F.struct(passage.alias("passage"), interval(start, start + REPEAT_WINDOW).alias("place"))
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(one: Column, i: Column) -> Column:
-            return one["passage"].isin(F.get(ordered, i - 1)["passage"], F.get(ordered, i + 1)["passage"])
+    def count(hashes: Column) -> Column:
+        suspects = _twins(F.transform(hashes, with_start), lambda code: F.shiftright(code, _START_BITS))
+        starts = F.transform(suspects, lambda code: code.bitwiseAND((1 << _START_BITS) - 1).cast("int"))
+        repeated = _twins(F.transform(starts, spelled), lambda window: window["passage"])
+        return F.when(_n_surplus(hashes) > 0, covered_length(merge_intervals(repeated["place"]))).otherwise(0)
+
+    return let(window_hashes(words, REPEAT_WINDOW), count)
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their ``key`` with another. Sorting must bring equal keys together."""
 
-        return F.filter(ordered, has_twin)["place"]
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, i: key(one).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
-    may_repeat = let(sliding(F.transform(words, lambda word: F.xxhash64(word)), REPEAT_WINDOW, F.xxhash64), _n_surplus)
-    places = let(F.sort_array(F.transform(sliding(words, REPEAT_WINDOW, spaced), with_place)), repeated)
-    return F.when(may_repeat > 0, covered_length(merge_intervals(places))).otherwise(0)
+    return let(F.sort_array(values), among)
