@@ -12,6 +12,7 @@ Terms are runs of letters and digits, compared in lower case.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Mapping
@@ -21,7 +22,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -53,18 +54,21 @@ class Policy:
     """What to protect, and how strictly.
 
     A term goes if its disclosure of some entity reaches ``max_disclosure``. It occurs *with* the entity when
-    it is among the ``context_terms`` on either side, and it must do so in ``min_contexts`` different wordings
-    and texts, since any rare word would otherwise seem to reveal whatever it happens to stand next to.
+    it is among the ``context_terms`` on either side, and one text can be evidence enough. A pair is put down
+    to chance only if unrelated ones of the same frequencies could share as many texts with a probability over
+    ``max_chance``, as when a rare word stands once beside an address that a third of all texts give.
     ``broader_terms`` maps a term to a more general one, which replaces it unless that has to go as well.
     """
 
     max_disclosure: float = 0.9
     context_terms: int = 8
-    min_contexts: int = 3
+    max_chance: float = 0.05
     protected_terms: frozenset[str] = frozenset()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
+        if not 0 < self.max_chance <= 1:
+            raise ValueError("max_chance must be over 0 and at most 1")
         for term in (*self.protected_terms, *self.broader_terms, *self.broader_terms.values()):
             if not _TERM.fullmatch(term) or term != term.lower():
                 raise ValueError(f"{term!r} is not a single lower-case term")
@@ -114,11 +118,8 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             yield pa.RecordBatch.from_pylist(found, _MENTIONS)
 
     mentions = store(texts.mapInArrow(find_mentions, from_arrow_schema(_MENTIONS)), "entity-mentions")
-    pairs = mentions.select("key", "entity", F.xxhash64("context").alias("wording"), F.explode("context").alias("term"))
-    together = pairs.groupBy("entity", "term").agg(
-        F.count_distinct("key").alias("n_together"), F.count_distinct("wording").alias("n_wordings")
-    )
-    together = store(together.where(F.least("n_together", "n_wordings") >= policy.min_contexts), "co-occurrences")
+    pairs = mentions.select("key", "entity", F.explode("context").alias("term"))
+    together = store(pairs.groupBy("entity", "term").agg(F.count_distinct("key").alias("n_together")), "co-occurrences")
     entities = mentions.groupBy("entity").agg(F.count_distinct("key").alias("n_entity"))
     wanted, _ = sift(texts.mapInArrow(_count_terms, "term long, n_term long"), together, "term")
     terms = wanted.groupBy("term").agg(F.sum("n_term").alias("n_term"))
@@ -126,8 +127,17 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     counted = salted_join(store(salted_join(together, terms, "term"), "term-counts"), entities, "entity")
     information = F.log(n_texts / F.col("n_entity"))
     disclosure = F.try_divide(information + F.log(F.col("n_together") / F.col("n_term")), information)
-    rated = counted.select("term", "entity", disclosure.alias("disclosure"))
-    return rated.where(F.col("disclosure") >= policy.max_disclosure)
+    is_significant = _surprise(n_texts) >= -math.log(policy.max_chance)
+    revealing = counted.where((disclosure >= policy.max_disclosure) & is_significant)
+    return revealing.select("term", "entity", disclosure.alias("disclosure"))
+
+
+def _surprise(n_texts: int) -> Column:
+    """Minus the log of Chernoff's bound on the chance that ``n_together`` or more of a term's texts have the entity."""
+    together, apart = F.col("n_together"), F.col("n_term") - F.col("n_together")
+    expected = F.col("n_term") * (F.col("n_entity") / n_texts)
+    of_apart = apart * F.log(F.try_divide(apart, F.col("n_term") - expected))
+    return F.when(together > expected, together * F.log(together / expected) + F.zeroifnull(of_apart)).otherwise(0)
 
 
 def term_hashes(terms: Iterable[str]) -> np.ndarray:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from notesieve.llm import queries
 from notesieve.llm.identifiers import find_identifiers
@@ -79,14 +80,37 @@ def test_terms_are_generalized_until_they_are_harmless(spark):
     assert result[4] == "drug helps."
 
 
-def test_one_wording_is_no_evidence_however_often_it_is_copied(spark):
+def test_one_wording_in_several_texts_is_evidence(spark):
     texts = [f"n{i} a b c d e f g h rare +1 555 0100 000 and 4111111111111111@bank.example" for i in range(9)]
     assert_rows(
         sanitize(with_background(spark, *texts)).where("doc_id = 0").select("text", "spans.kind"),
-        [("n0 a b c d e f g h rare [PHONE] and [EMAIL]", ["email", "card", "phone"])],
+        [("n0 a " + "[TERM] " * 8 + "[PHONE] [TERM] [EMAIL]", ["email", "card", "phone", *["term"] * 9])],
     )
 
 
+@pytest.mark.parametrize("n_texts", [1, 2])
+def test_a_name_beside_a_rare_address_goes(spark, n_texts):
+    texts = [f"write to Quill about n{i}: q@mail.example" for i in range(n_texts)]
+    result = sanitize(with_background(spark, *texts)).where("size(spans) > 0").select("text")
+    assert_rows(result, [(f"write to [TERM] about n{i}: [EMAIL]",) for i in range(n_texts)])
+
+
+def test_a_name_goes_from_a_signature_that_thousands_of_texts_repeat(spark):
+    body = "m%d write to the clinic about the drug number, write to %s"
+    signed = F.format_string(body, "id", F.lit("Quill q@mail.example"))
+    docs = with_background(spark).select("doc_id", "text").union(spark.range(200, 2_200).select("id", signed))
+    result = sanitize(docs).where("size(spans) > 0").select("text")
+    assert_rows(result, [(body % (i, "[TERM] [EMAIL]"),) for i in range(200, 2_200)])
+
+
+def test_a_rare_word_once_beside_a_common_address_is_chance(spark):
+    texts = [f"write about n{i} to desk@mail.example" for i in range(100)]
+    docs = with_background(spark, *texts, *["write soonish to desk@mail.example"] * 5)
+    assert_rows(revealing_terms(docs), [])
+    pair = term_hashes(["soonish", "email:desk@mail.example"]).tolist()
+    assert_rows(revealing_terms(docs, Policy(max_chance=1)), [(*pair, 1.0)])
+
+
 def test_a_policy_names_single_terms():
     with pytest.raises(ValueError, match="single lower-case term"):
         Policy(protected_terms=frozenset({"Two words"}))
