@@ -2,8 +2,9 @@
 
 The first pass judges each block alone, by its length, link density and stop-word density. The second
 lets the blocks that it could not decide, mostly short ones, follow their nearest decided neighbours.
-Markup narrows the field beforehand: what a page's tags, class names or subheadings declare to be a menu,
-advert, form or comment is set aside, and so is all that lies outside its article, if it has a recognizable one.
+What a page's tags, class names or subheadings declare to be a menu, advert, form or comment is set aside
+beforehand. All other blocks are judged, those in an article more leniently. Good blocks outside the articles
+are left out only if one article has both a headline and most of the page's good text.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,17 +72,36 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks in page order, parted by blank lines, with character references decoded."""
     blocks, articles = split_page(html)
-    article = _find_article(blocks, articles)
-    if article:
-        blocks = [block for block in blocks[article.first : article.stop] if _belongs(block, article.sidelined)]
-    else:
-        blocks = [block for block in blocks if _belongs(block)]
-    labels = [rules.label(block, article is not None) for block in blocks]
-    # A page without any sure prose would otherwise come out empty, however brief its message.
-    if Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
-    verdicts = inherit_labels(labels, [block.element.tag for block in blocks], Label.GOOD if article else Label.BAD)
-    return "\n\n".join(block.text for block, is_good in zip(blocks, verdicts) if is_good)
+    articles = _find_articles(blocks, articles)
+    wrappers = _depths(_side_wrappers(articles[0]) if articles else (), len(blocks))
+    judged = {place: block for place, block in enumerate(blocks) if _belongs(block, wrappers[place])}
+    in_article = [depth > 0 for depth in _depths(articles, len(blocks))]
+    good = _good_places(judged, in_article, rules)
+
+    sizes = [*accumulate((len(block.text) * (place in good) for place, block in enumerate(blocks)), initial=0)]
+    headlines = _count_headlines(blocks)
+    headed = (one for one in articles if headlines[one.stop] > headlines[one.first])
+    if any(sizes[one.stop] - sizes[one.first] > sizes[-1] / 2 for one in headed):
+        good = {place for place in good if in_article[place]}
+    return "\n\n".join(blocks[place].text for place in sorted(good))
+
+
+def _good_places(blocks: dict[int, Block], in_article: list[bool], rules: BlockRules) -> set[int]:
+    """Run both passes over blocks given by their place in the page."""
+    labels = {place: rules.label(block, in_article[place]) for place, block in blocks.items()}
+    good: set[int] = set()
+    for inside in (True, False):
+        own = {place: label for place, label in labels.items() if in_article[place] == inside}
+        near_good = [place for place, label in own.items() if label is Label.NEAR_GOOD]
+        # Without any sure prose a brief message would be lost, so it counts unless the articles outweigh it.
+        unsure, kept = (sum(len(blocks[place].text) for place in places) for places in (near_good, good))
+        if Label.GOOD not in own.values() and unsure > kept:
+            own |= dict.fromkeys(near_good, Label.GOOD)
+        for run in (list(places) for is_own, places in groupby(blocks, own.__contains__) if is_own):
+            tags = [blocks[place].element.tag for place in run]
+            verdicts = inherit_labels([own[place] for place in run], tags, Label.GOOD if inside else Label.BAD)
+            good.update(place for place, is_good in zip(run, verdicts) if is_good)
+    return good
 
 
 def inherit_labels(labels: list[Label], tags: list[str], edge: Label) -> Iterator[bool]:
@@ -112,15 +132,37 @@ def _belongs(block: Block, sidelined: int = 0) -> bool:
     return not is_beside and (not element.in_title_area or element.tag in HEADINGS)
 
 
-def _find_article(blocks: list[Block], articles: list[Element]) -> Element | None:
-    """The declared article with the most text; failing that, the element that joins the headline to its text.
+def _depths(elements: Iterable[Element], n_blocks: int) -> list[int]:
+    """In how many of the elements each block lies."""
+    steps = [0] * (n_blocks + 1)
+    for element in elements:
+        steps[element.first] += 1
+        steps[element.stop] -= 1
+    return [*accumulate(steps)]
+
+
+def _side_wrappers(element: Element) -> Iterator[Element]:
+    """Those among an element and its ancestors that are declared to be side matter."""
+    while element.sidelined:
+        if element.sidelined > element.parent.sidelined:
+            yield element
+        element = element.parent
+
+
+def _count_headlines(blocks: list[Block]) -> list[int]:
+    """The number of headlines before each place."""
+    return [*accumulate((block.element.tag == "h1" for block in blocks), initial=0)]
+
+
+def _find_articles(blocks: list[Block], articles: list[Element]) -> list[Element]:
+    """The declared articles, the leading one first, and the element that joins a headline beside it to its text.
 
     A main part yields to an article inside it that has its headline or most of its text. Articles within
     side matter, such as comments, count only if they hold the page's headline, as when a form wraps the page.
     """
     sizes = (len(block.text) * (1 - block.link_density) if _belongs(block) else 0 for block in blocks)
     running = [*accumulate(sizes, initial=0)]
-    headlines = [*accumulate((block.element.tag == "h1" for block in blocks), initial=0)]
+    headlines = _count_headlines(blocks)
 
     def size(element: Element) -> float:
         return running[element.stop] - running[element.first]
@@ -128,16 +170,23 @@ def _find_article(blocks: list[Block], articles: list[Element]) -> Element | Non
     def has_headline(element: Element) -> bool:
         return headlines[element.stop] > headlines[element.first]
 
+    def is_beside(element: Element, other: Element) -> bool:
+        return element.stop <= other.first or other.stop <= element.first
+
+    found = []
     if declared := [element for element in articles if size(element) or has_headline(element)]:
         outer = max(declared, key=lambda element: (has_headline(element), size(element)))
         inner = (one for one in declared if one is not outer and outer.first <= one.first <= one.stop <= outer.stop)
         leading = [one for one in inner if one.tag == "article" and (has_headline(one) or size(one) > size(outer) / 2)]
-        return leading[0] if len(leading) == 1 and outer.tag != "article" else outer
+        lead = leading[0] if len(leading) == 1 and outer.tag != "article" else outer
+        found = [lead, *(one for one in articles if is_beside(one, lead))]
 
     for block in blocks:
         if block.element.tag == "h1" and _belongs(block) and not block.link_density:
             element = block.element
             while element.parent and size(element) - len(block.text) <= (running[-1] - len(block.text)) / 4:
                 element = element.parent
-            return None if element.tag in ("html", "body") else element
-    return None
+            if element.tag not in ("html", "body") and (not found or is_beside(element, found[0])):
+                found.append(element)
+            break
+    return found

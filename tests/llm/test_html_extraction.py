@@ -17,6 +17,7 @@ FIRST, SECOND, ASIDE = (
 )
 MENU = "<ul>" + "<li><a href='/x'>Some section</a>" * 4 + "</ul>"
 KEYWORDS = "shoes boots sandals slippers sneakers loafers clogs moccasins pumps wedges mules"
+BRIEF = "The ferry is back in service, and it is said that it will run all through the winter."
 
 PAGES = {
     "semantic markup": (
@@ -57,6 +58,31 @@ PAGES = {
         "<br> <br>Two</i></div>",
         ["One bold <b>é link line", "Two"],
     ),
+    "a story beside a teaser": (
+        f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>Short.</div>{MENU}<article><p>Teaser.</article>",
+        ["Title", FIRST, SECOND, "Short.", "Teaser."],
+    ),
+    "a story beside a teaser that has the only headline": (
+        f"<article><h1>Teaser</h1></article><div><p>{FIRST}<p>{SECOND}</div><p>{KEYWORDS}{MENU}",
+        ["Teaser", FIRST, SECOND],
+    ),
+    "brief paragraphs beside a teaser": (
+        f"<div><p>{BRIEF} One.<p>{BRIEF} Two.</div><article><p>{BRIEF}</article>",
+        [f"{BRIEF} One.", f"{BRIEF} Two.", BRIEF],
+    ),
+    "a brief remark beside an article": (f"<article><p>{FIRST}</article><div><p>{BRIEF}</div>", [FIRST]),
+    "prose beside a larger article without a headline": (
+        f"<article><p>{FIRST}<p>{BRIEF}</article><div><p>{SECOND}</div>",
+        [FIRST, BRIEF, SECOND],
+    ),
+    "sibling articles": (
+        f"<main><article><h1>One</h1><p>{FIRST}<p>{SECOND}</article><article><h2>Two</h2><p>{BRIEF}</article></main>",
+        ["One", FIRST, SECOND, "Two", BRIEF],
+    ),
+    "a form around sibling articles": (
+        f"<form><article><h1>One</h1><p>{FIRST}</article><article><p>{BRIEF}</article><aside>{ASIDE}</aside></form>",
+        ["One", FIRST, BRIEF],
+    ),
     "only a menu": (MENU, []),
     "deep nesting": ("<div>" * 20_000 + FIRST + "</b>" * 20_000, [FIRST]),
 }
