@@ -75,9 +75,11 @@ def train_language_model(
     """
     labelled = docs.select(whole_text().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    sizes = dict(collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    by_language = labelled.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
+    counts = collect_bounded(by_language, MAX_LANGUAGES, "languages")
+    sizes, n_labelled = {lang: n_texts for lang, _, n_texts in counts}, sum(n_rows for _, n_rows, _ in counts)
     languages = tuple(sorted(sizes))
-    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled)))).astype(np.float32)
+    idf = (1 + np.log((1 + n_labelled) / (1 + _document_frequencies(labelled)))).astype(np.float32)
 
     fitted, held_out = _examples(_sample(labelled, sizes, max_sample_rows), idf, languages) if sizes else ([], [])
     weights = optimizer.fit(fitted, N_FEATURES, len(languages))
@@ -125,7 +127,10 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], max_rows: int) -> DataFrame:
-    """Draw by a hash of the text, scaled so that a row's draw is about its rank within its language."""
+    """Draw by a hash of the text, scaled so that a text's draw is about its rank within its language.
+
+    Copies share one draw, so ``sizes`` must count each language's distinct texts and not its rows.
+    """
     size_of = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))
     rank = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53) * size_of[F.col("lang")]
     drawn = labelled.where(rank < max_rows / len(sizes)).distinct().withColumn("digest", F.xxhash64("text"))

@@ -59,6 +59,15 @@ def test_frequencies_cover_all_rows_and_partitioning_does_not_matter(spark, odd)
     assert_rows(keep_identified(docs_of(spark, prose(1, 40), "漢字"), model, min_score=0.8).select("doc_id"), [(0,)])
 
 
+def test_copies_do_not_crowd_a_language_out_of_the_sample(spark):
+    rows = [(prose(i, 30), "aa") for i in range(40)] + [(prose(i, 30, "bb"), "bb") for i in range(40)]
+    copies = spark.range(20_000).select(F.lit(prose(0, 3, "bb")), F.lit("bb"))
+    docs = spark.createDataFrame(rows, "text string, lang string").union(copies)
+    model = train_language_model(docs, max_sample_rows=60)
+    found = model.predict([prose(i, 30, "bb") for i in range(100, 120)]).to_pylist()
+    assert sum(one["lang_pred"] == "bb" and one["score"] > 0.8 for one in found) == 20
+
+
 def test_a_model_without_labels_rejects_only_texts_without_letters(spark):
     docs = docs_of(spark, "word", "42", None)
     model = train_language_model(docs.withColumn("lang", F.lit(None)))
