@@ -1,13 +1,18 @@
 """Models behave alike at every size of data and cluster, and refuse what they cannot do."""
 
+import time
+
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from notesieve.classes import CLASSES
 from notesieve.models import vocabulary
 from notesieve.models.features import fit_tfidf
 from notesieve.models.saved import ModelChoice, load_classifier
+from notesieve.models.trainers import side_by_side, train_mlp, train_softmax_head, train_svm
 from notesieve.models.word_vectors import WordVectors
 from notesieve.operators import usage
 from notesieve.operators.scoring import predict
@@ -34,6 +39,23 @@ def test_word_vectors_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
         WordVectors.fit(texts, "id", max_model_bytes=1_000)
 
 
+def test_fits_on_many_examples_run_two_at_a_time(spark, monkeypatch):
+    running, at_once = [], []
+
+    def fit(learner, examples):
+        running.append(learner)
+        at_once.append(len(running))
+        time.sleep(1)
+        running.remove(learner)
+
+    for learner in LinearSVC, LogisticRegression, MultilayerPerceptronClassifier:
+        monkeypatch.setattr(learner, "fit", fit)
+    columns = {"label": F.lit(CLASSES[0]), "features": array_to_vector(F.array(F.lit(1.0)))}
+    examples = spark.range(250_000).toDF("example_id").withColumns(columns)
+    side_by_side(spark, lambda train: train(examples), [train_svm, train_mlp, train_softmax_head])
+    assert (len(at_once), max(at_once)) == (7, 2)
+
+
 def test_texts_without_an_id_are_scored_apart_and_repeats_once(spark, awkward):
     model, texts = Study(spark, awkward.folder).model(), ["quit", "denies today", "uses"]
     contexts = small_frame(spark, [(text,) for text in texts + texts[:1] * 2], "text string")
